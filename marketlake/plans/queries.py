@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import parsing as P
-from marketlake.operators import audit, insights, rollups
+from marketlake.operators import audit, insights, rollups, serving
 from marketlake.operators.quotes import moving_average
 from marketlake.plans.study import Study, as_date
 from marketlake.sources.feeds import Feeds
@@ -233,3 +233,99 @@ def late_quote_revisions(spark: SparkSession, base_dir: str, run_date: RunDate =
 def load_audit(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Rows read, filtered, deduplicated, kept and rejected per feed, and rejects per rule."""
     return study(spark, base_dir, run_date).load_audit
+
+
+# -- serving -----------------------------------------------------------------------------------------
+# The marts are the refined aggregates of the run date, stamped with it as the publishing date.  The
+# default arguments below are example requests a dashboard makes.
+
+def marts(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> dict[str, DataFrame]:
+    return study(spark, base_dir, run_date).marts()
+
+
+def mart_catalog(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Registry of the five marts with their keys, year column, category support and row counts."""
+    return serving.mart_catalog(marts(spark, base_dir, run_date))
+
+
+def mart_filter(spark: SparkSession, base_dir: str, mart: str = "dm_top_products", year: int | None = 2023,
+                category: str | None = "iPhone", run_date: RunDate = None) -> DataFrame:
+    """Rows of a mart matching optional year and category filters."""
+    spec = serving.mart_spec(mart)
+    return serving.filter_mart(marts(spark, base_dir, run_date)[mart], spec, year, category)
+
+
+def mart_sort(spark: SparkSession, base_dir: str, mart: str = "dm_stock_performance_monthly",
+              sort_by: str | None = "avg_close", order: str = "desc", year: int | None = None,
+              category: str | None = None, run_date: RunDate = None) -> DataFrame:
+    """A mart ordered by a chosen column with a stable tie-break, rows numbered."""
+    spec = serving.mart_spec(mart)
+    return serving.sort_mart(marts(spark, base_dir, run_date)[mart], spec, sort_by, order, year, category)
+
+
+def mart_page(spark: SparkSession, base_dir: str, mart: str = "dm_stock_performance_monthly", page: int = 1,
+              page_size: int = 20, sort_by: str | None = None, order: str = "asc", year: int | None = 2020,
+              category: str | None = None, run_date: RunDate = None) -> DataFrame:
+    """One page of a filtered, sorted mart."""
+    spec = serving.mart_spec(mart)
+    return serving.page_mart(marts(spark, base_dir, run_date)[mart], spec, page, page_size, sort_by, order, year,
+                             category)
+
+
+def page_totals(spark: SparkSession, base_dir: str, mart: str = "dm_product_pricing_strategy", page: int = 1,
+                page_size: int = 10, year: int | None = None, category: str | None = "iPhone",
+                run_date: RunDate = None) -> DataFrame:
+    """Paging totals of a filtered mart."""
+    spec = serving.mart_spec(mart)
+    return serving.page_totals(marts(spark, base_dir, run_date)[mart], spec, page, page_size, year, category)
+
+
+def export_all_pages(spark: SparkSession, base_dir: str, mart: str = "dm_top_products", page_size: int = 100,
+                     sort_by: str | None = "price", order: str = "desc", year: int | None = None,
+                     category: str | None = None, run_date: RunDate = None) -> DataFrame:
+    """Every page of a mart, each row once with its position."""
+    spec = serving.mart_spec(mart)
+    return serving.export_all_pages(marts(spark, base_dir, run_date)[mart], spec, page_size, sort_by, order, year,
+                                    category)
+
+
+def pricing_series(spark: SparkSession, base_dir: str, year: int | None = None, category: str | None = None,
+                   run_date: RunDate = None) -> DataFrame:
+    """Chart series of mean and median price per year and category."""
+    return serving.pricing_series(marts(spark, base_dir, run_date)["dm_product_pricing_strategy"], year, category)
+
+
+def monthly_series(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """The monthly stock mart in time order with each month's first day."""
+    return serving.monthly_series(marts(spark, base_dir, run_date)["dm_stock_performance_monthly"])
+
+
+def price_vs_close(spark: SparkSession, base_dir: str, year: int | None = None, category: str | None = None,
+                   run_date: RunDate = None) -> DataFrame:
+    """Chart series of mean price beside the stock's yearly close and volatility."""
+    return serving.price_vs_close(marts(spark, base_dir, run_date)["dm_product_stock_correlation_yearly"], year,
+                                  category)
+
+
+def top_products_overall(spark: SparkSession, base_dir: str, year: int | None = None, category: str | None = None,
+                         run_date: RunDate = None) -> DataFrame:
+    """The 200 dearest rows of the filtered top-products mart."""
+    return serving.top_products_overall(marts(spark, base_dir, run_date)["dm_top_products"], year, category)
+
+
+def mart_row_counts(spark: SparkSession, base_dir: str, year: int | None = 2023, category: str | None = None,
+                    run_date: RunDate = None) -> DataFrame:
+    """Dashboard row counts of the marts under the chosen filters."""
+    return serving.mart_row_counts(marts(spark, base_dir, run_date), year, category)
+
+
+def mart_facets(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Sorted distinct years and categories of the pricing mart."""
+    return serving.mart_facets(marts(spark, base_dir, run_date)["dm_product_pricing_strategy"])
+
+
+def latest_year_slice(spark: SparkSession, base_dir: str, year: int | None = None, category: str | None = "MacBook",
+                      run_date: RunDate = None) -> DataFrame:
+    """Pricing rows of the chosen year, or of the latest year left after the category filter."""
+    return serving.latest_year_slice(marts(spark, base_dir, run_date)["dm_product_pricing_strategy"], year,
+                                     category)

@@ -499,6 +499,105 @@ rows AS (
 SELECT feed, measure, CAST(code AS VARCHAR) AS code, CAST(value AS BIGINT) AS value FROM rows
 """
 
+# Serving queries over the marts, with the example requests of the serving functions.
+_DM_PRICING = PRICING_YEARLY_SQL
+_DM_MONTHLY = STOCK_MONTHLY_SQL
+_DM_JOINED = PRODUCT_STOCK_YEARLY_SQL
+_DM_TOP = TOP_PRODUCTS_SQL
+
+MART_CATALOG_SQL = f"""
+SELECT 'dm_product_pricing_strategy' AS mart_name, 'year_event' AS year_column, TRUE AS has_category,
+       ['year_event', 'category'] AS key_columns, (SELECT count(*) FROM ({_DM_PRICING}) a) AS row_count
+UNION ALL SELECT 'dm_stock_performance_monthly', 'year_event', FALSE, ['ticker', 'year_event', 'month_event'],
+       (SELECT count(*) FROM ({_DM_MONTHLY}) b)
+UNION ALL SELECT 'dm_stock_performance_yearly', 'year_event', FALSE, ['ticker', 'year_event'],
+       (SELECT count(*) FROM ({STOCK_YEARLY_SQL}) c)
+UNION ALL SELECT 'dm_product_stock_correlation_yearly', 'year_event', TRUE, ['year_event', 'category', 'ticker'],
+       (SELECT count(*) FROM ({_DM_JOINED}) d)
+UNION ALL SELECT 'dm_top_products', 'release_year', TRUE, ['product_id'], (SELECT count(*) FROM ({_DM_TOP}) e)
+"""
+
+MART_FILTER_SQL = f"SELECT * FROM ({_DM_TOP}) t WHERE release_year = 2023 AND category = 'iPhone'"
+
+MART_SORT_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY avg_close DESC NULLS FIRST, ticker NULLS LAST, year_event NULLS LAST,
+                                      month_event NULLS LAST) AS position
+FROM ({_DM_MONTHLY}) m
+"""
+
+MART_PAGE_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (ORDER BY ticker NULLS LAST, year_event NULLS LAST, month_event NULLS LAST)
+    AS position
+  FROM ({_DM_MONTHLY}) m WHERE year_event = 2020) p
+WHERE position BETWEEN 1 AND 20
+"""
+
+PAGE_TOTALS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(greatest(1, ceil(count(*) / 10.0)) AS BIGINT) AS total_pages,
+       CAST(1 AS INTEGER) AS page, CAST(10 AS INTEGER) AS page_size,
+       1 < greatest(1, ceil(count(*) / 10.0)) AS has_next, FALSE AS has_previous
+FROM ({_DM_PRICING}) p WHERE category = 'iPhone'
+"""
+
+EXPORT_ALL_PAGES_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY price DESC NULLS FIRST, product_id NULLS LAST) AS position
+FROM ({_DM_TOP}) t
+"""
+
+PRICING_SERIES_SQL = f"""
+SELECT year_event, category, avg_price, median_price, products_count,
+       row_number() OVER (ORDER BY year_event NULLS LAST, avg_price DESC NULLS FIRST, category NULLS LAST)
+         AS position
+FROM ({_DM_PRICING}) p
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT ticker, year_event, month_event, make_date(year_event, month_event, 1) AS month_start, avg_close,
+       sum_volume, avg_volatility_7d,
+       row_number() OVER (ORDER BY ticker NULLS LAST, year_event, month_event) AS position
+FROM ({_DM_MONTHLY}) m
+"""
+
+PRICE_VS_CLOSE_SQL = f"""
+SELECT year_event, category, avg_price, ticker, avg_close_year, avg_volatility_7d_year,
+       row_number() OVER (ORDER BY year_event NULLS LAST, avg_price DESC NULLS FIRST, category NULLS LAST,
+                                   ticker NULLS LAST) AS position
+FROM ({_DM_JOINED}) j
+"""
+
+TOP_PRODUCTS_OVERALL_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (ORDER BY price DESC NULLS FIRST, product_id NULLS LAST) AS position
+  FROM ({_DM_TOP}) t) r
+WHERE position <= 200
+"""
+
+MART_ROW_COUNTS_SQL = f"""
+SELECT 'dm_product_pricing_strategy' AS mart_name,
+       (SELECT count(*) FROM ({_DM_PRICING}) a WHERE year_event = 2023) AS row_count
+UNION ALL SELECT 'dm_product_stock_correlation_yearly', (SELECT count(*) FROM ({_DM_JOINED}) b WHERE year_event = 2023)
+UNION ALL SELECT 'dm_top_products', (SELECT count(*) FROM ({_DM_TOP}) c WHERE release_year = 2023)
+UNION ALL SELECT 'dm_stock_performance_monthly', (SELECT count(*) FROM ({_DM_MONTHLY}) d)
+"""
+
+MART_FACETS_SQL = f"""
+WITH p AS ({_DM_PRICING})
+SELECT 'year' AS facet, CAST(year_event AS VARCHAR) AS value,
+       row_number() OVER (ORDER BY year_event) AS position
+FROM (SELECT DISTINCT year_event FROM p WHERE year_event IS NOT NULL) y
+UNION ALL
+SELECT 'category', category, row_number() OVER (ORDER BY category) FROM (SELECT DISTINCT category FROM p
+                                                                        WHERE category IS NOT NULL) c
+"""
+
+LATEST_YEAR_SLICE_SQL = f"""
+WITH p AS (SELECT * FROM ({_DM_PRICING}) x WHERE category = 'MacBook')
+SELECT * FROM p WHERE year_event = (SELECT max(year_event) FROM p)
+"""
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "typed_products": TYPED_PRODUCTS_SQL,
@@ -539,4 +638,17 @@ REFERENCE_SQL = {
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
     "late_quote_revisions": LATE_QUOTE_REVISIONS_SQL,
     "load_audit": LOAD_AUDIT_SQL,
+    "mart_catalog": MART_CATALOG_SQL,
+    "mart_filter": MART_FILTER_SQL,
+    "mart_sort": MART_SORT_SQL,
+    "mart_page": MART_PAGE_SQL,
+    "page_totals": PAGE_TOTALS_SQL,
+    "export_all_pages": EXPORT_ALL_PAGES_SQL,
+    "pricing_series": PRICING_SERIES_SQL,
+    "monthly_series": MONTHLY_SERIES_SQL,
+    "price_vs_close": PRICE_VS_CLOSE_SQL,
+    "top_products_overall": TOP_PRODUCTS_OVERALL_SQL,
+    "mart_row_counts": MART_ROW_COUNTS_SQL,
+    "mart_facets": MART_FACETS_SQL,
+    "latest_year_slice": LATEST_YEAR_SLICE_SQL,
 }

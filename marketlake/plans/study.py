@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from marketlake.operators import audit, insights, products, quotes, rollups
+from marketlake.operators import audit, insights, products, quotes, rollups, serving
 from marketlake.sources.feeds import Feeds
 
 DEFAULT_RUN_DATE = dt.date(2025, 1, 15)
@@ -135,6 +135,12 @@ class Study:
         return audit.load_audit(self.feeds.products, self.product_verdicts, self.feeds.quotes, self.quote_verdicts,
                                 self.feeds.tracked, self.as_of)
 
+    def marts(self, published: dt.date | None = None) -> dict[str, DataFrame]:
+        """The five serving marts built from this run date's refined tables, stamped with ``published``."""
+        refined = self.refined_tables()
+        stamp = published or self.as_of
+        return {name: serving.stamp_publish_date(refined[spec.source], stamp) for name, spec in serving.MARTS.items()}
+
     def refined_tables(self) -> dict[str, DataFrame]:
         """The nine tables the refining job writes for the run date, by name."""
         return {
