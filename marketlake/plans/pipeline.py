@@ -1,0 +1,213 @@
+"""Batch jobs: land deliveries (bronze), refine a run date (silver), publish marts (gold).
+
+Every job is idempotent per run date: it replaces whole run-date partitions
+(or whole marts), so rerunning after a stop at any point converges to the
+result of one clean run.  Within the refining job the validated frames are
+persisted only while both of their outputs are written; downstream
+aggregates read the written refined tables back, which cuts the lineage at
+durable storage rather than in executor memory.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake.operators import rollups
+from marketlake.functions.parsing import run_date as run_date_col
+from marketlake.operators.products import enrich_products, raw_loads_until
+from marketlake.operators.quotes import with_quote_windows
+from marketlake.operators.serving import MARTS, stamp_publish_date
+from marketlake.plans.study import Study
+from marketlake.sources.feeds import PRODUCT_SOURCE_COLUMNS, QUOTE_SOURCE_COLUMNS, Feeds
+from marketlake.sources.files import base_name, date_in_name, read_delivery, with_lineage
+from marketlake.sources.lake import Lake, list_files
+
+RAW, REFINED, GOLD = "raw", "silver", "gold"
+# Raw table of each feed.
+RAW_TABLES = {"products": "raw_products", "quotes": "raw_quotes"}
+SOURCE_COLUMNS = {"products": PRODUCT_SOURCE_COLUMNS, "quotes": QUOTE_SOURCE_COLUMNS}
+REFINED_TABLES = ("silver_products", "silver_quotes", "reject_products", "reject_quotes", "pricing_yearly",
+                  "stock_monthly", "stock_yearly", "product_stock_yearly", "top_products")
+
+_RESULT_LANDED = "feed string, run_date date, rows_written bigint"
+
+
+# -- bronze ------------------------------------------------------------------------------------------
+
+def land_file(lake: Lake, feed: str, path: str, run_date: dt.date | None = None,
+              loaded_at: dt.datetime | None = None) -> int:
+    """Land one delivered CSV file into the feed's raw table; returns the rows written.
+
+    The run date defaults to the date in the file name and the load time to
+    now (UTC).  The run date's partition is replaced, so landing a file again
+    never doubles its rows.
+    """
+    if feed not in RAW_TABLES:
+        raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(RAW_TABLES)}")
+    run_date = run_date or date_in_name(path)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    raw = with_lineage(read_delivery(lake.spark, path), run_date, loaded_at, base_name(path))
+    return lake.write_partition(raw, RAW, RAW_TABLES[feed], run_date)
+
+
+def bronze_ingest(lake: Lake, deliveries: Sequence[tuple[str, str]], run_date: dt.date | None = None,
+                  loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Land (feed, path) deliveries and report rows written per feed and run date."""
+    rows = []
+    for feed, path in deliveries:
+        d = run_date or date_in_name(path)
+        rows.append((feed, d, land_file(lake, feed, path, d, loaded_at)))
+    return lake.spark.createDataFrame(rows, _RESULT_LANDED)
+
+
+def landed_dates(lake: Lake, feed: str) -> set[dt.date]:
+    """Run dates whose raw partition of ``feed`` was completely written."""
+    out = set()
+    base = lake.path(RAW, RAW_TABLES[feed])
+    for y in list_files(lake.spark, base):
+        for m in list_files(lake.spark, y):
+            for d in list_files(lake.spark, m):
+                try:
+                    date = dt.date(int(base_name(y).split("=")[1]), int(base_name(m).split("=")[1]),
+                                   int(base_name(d).split("=")[1]))
+                except (IndexError, ValueError):
+                    continue
+                if lake.has_partition(RAW, RAW_TABLES[feed], date):
+                    out.add(date)
+    return out
+
+
+# -- silver ------------------------------------------------------------------------------------------
+
+def _write(lake: Lake, df: DataFrame, table: str, run_date: dt.date, counts: dict[str, int]) -> None:
+    counts[table] = lake.write_partition(df, REFINED, table, run_date)
+
+
+def silver_refine(lake: Lake, feeds: Feeds, run_date: dt.date) -> DataFrame:
+    """Refine raw loads up to ``run_date`` into the nine refined tables of that run date.
+
+    Returns one row per table with the rows written.  Only run-date
+    partitions of ``run_date`` are replaced.
+    """
+    spark = lake.spark
+    feeds = Feeds(products=raw_loads_until(feeds.products, run_date), quotes=raw_loads_until(feeds.quotes, run_date),
+                  categories=feeds.categories, tracked=feeds.tracked, primary=feeds.primary)
+    study = Study(feeds, run_date)
+    counts: dict[str, int] = {}
+
+    product_verdicts = study.product_verdicts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write(lake, enrich_products(product_verdicts.where(F.col("is_valid"))), "silver_products", run_date, counts)
+        _write(lake, product_verdicts.where(~F.col("is_valid")), "reject_products", run_date, counts)
+    finally:
+        product_verdicts.unpersist()
+
+    quote_verdicts = study.quote_verdicts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write(lake, with_quote_windows(quote_verdicts.where(F.col("is_valid"))), "silver_quotes", run_date, counts)
+        _write(lake, quote_verdicts.where(~F.col("is_valid")), "reject_quotes", run_date, counts)
+    finally:
+        quote_verdicts.unpersist()
+
+    products = lake.read_partition(REFINED, "silver_products", run_date).drop("year", "month", "day")
+    quotes = lake.read_partition(REFINED, "silver_quotes", run_date).drop("year", "month", "day")
+    _write(lake, rollups.pricing_yearly(products), "pricing_yearly", run_date, counts)
+    _write(lake, rollups.stock_monthly(quotes), "stock_monthly", run_date, counts)
+    _write(lake, rollups.stock_yearly(quotes), "stock_yearly", run_date, counts)
+    _write(lake, rollups.top_products(products), "top_products", run_date, counts)
+    pricing = lake.read_partition(REFINED, "pricing_yearly", run_date).drop("year", "month", "day")
+    stock = lake.read_partition(REFINED, "stock_yearly", run_date).drop("year", "month", "day")
+    _write(lake, rollups.product_stock_yearly(pricing, stock), "product_stock_yearly", run_date, counts)
+    return spark.createDataFrame([(t, counts[t]) for t in REFINED_TABLES], "table_name string, rows_written bigint")
+
+
+def refined_table(lake: Lake, table: str, run_date: dt.date) -> DataFrame:
+    """A refined table's rows at ``run_date`` without the partition columns."""
+    return lake.read_partition(REFINED, table, run_date).drop("year", "month", "day")
+
+
+# -- gold --------------------------------------------------------------------------------------------
+
+def gold_publish(lake: Lake, run_date: dt.date, published: dt.date | None = None) -> DataFrame:
+    """Publish the run date's five refined aggregates as marts, each fully replaced."""
+    published = published or run_date
+    rows = []
+    for name, spec in MARTS.items():
+        source = refined_table(lake, spec.source, run_date)
+        rows.append((name, lake.replace_table(stamp_publish_date(source, published), GOLD, name)))
+    return lake.spark.createDataFrame(rows, "mart_name string, rows_published bigint")
+
+
+def read_mart(lake: Lake, name: str) -> DataFrame:
+    if name not in MARTS:
+        raise ValueError(f"unknown mart {name!r}")
+    return lake.spark.read.parquet(lake.path(GOLD, name))
+
+
+def published_marts(lake: Lake) -> dict[str, DataFrame]:
+    return {name: read_mart(lake, name) for name in MARTS}
+
+
+# -- orchestration -----------------------------------------------------------------------------------
+
+def raw_feeds(lake: Lake, categories: Sequence[str], tracked: Sequence[str], primary: Sequence[str]) -> Feeds:
+    """The landed raw tables as the refining job's input."""
+    return Feeds(products=lake.read(RAW, RAW_TABLES["products"]), quotes=lake.read(RAW, RAW_TABLES["quotes"]),
+                 categories=tuple(categories), tracked=tuple(tracked), primary=tuple(primary))
+
+
+def daily_refresh(lake: Lake, drops: dict[str, str], run_date: dt.date, categories: Sequence[str],
+                  tracked: Sequence[str], primary: Sequence[str],
+                  loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Land every delivery up to ``run_date`` not landed yet, refine and publish ``run_date``.
+
+    ``drops`` maps each feed to the folder its files arrive in.  Returns the
+    published product-stock mart without its publish stamp.  Each step
+    replaces whole partitions or marts, so a rerun after a stop completes
+    the work without duplicates.
+    """
+    for feed, folder in drops.items():
+        done = landed_dates(lake, feed)
+        for path in list_files(lake.spark, folder):
+            d = date_in_name(path)
+            if d <= run_date and d not in done:
+                land_file(lake, feed, path, d, loaded_at)
+    silver_refine(lake, raw_feeds(lake, categories, tracked, primary), run_date)
+    gold_publish(lake, run_date)
+    return read_mart(lake, "dm_product_stock_correlation_yearly").drop("year", "month", "day")
+
+
+def run_dates(feeds: Feeds) -> list[dt.date]:
+    """Distinct run dates of both feeds, ascending (one small aggregate per feed)."""
+    dates = set()
+    for df in (feeds.products, feeds.quotes):
+        dates.update(r[0] for r in df.select(run_date_col().alias("d")).distinct().collect())
+    return sorted(dates)
+
+
+_BACKFILL = "run_date date, products_valid bigint, products_rejected bigint, quotes_valid bigint, " \
+            "quotes_rejected bigint, catalogue_size bigint"
+
+
+def backfill_run_dates(lake: Lake, feeds: Feeds) -> DataFrame:
+    """Refine every run date in ascending order against the loads up to it, resuming after a stop.
+
+    A date counts as finished once its outcome row is written to the
+    ``backfill_status`` table, after all of its refined tables; a rerun skips
+    finished dates and redoes an unfinished one from scratch.
+    """
+    spark = lake.spark
+    for d in run_dates(feeds):
+        if lake.has_partition(REFINED, "backfill_status", d):
+            continue
+        counts = {r["table_name"]: r["rows_written"] for r in silver_refine(lake, feeds, d).collect()}
+        snapshot = Study(feeds, d).latest_product_snapshot.count()
+        status = spark.createDataFrame([(d, counts["silver_products"], counts["reject_products"],
+                                         counts["silver_quotes"], counts["reject_quotes"], snapshot)], _BACKFILL)
+        lake.write_partition(status, REFINED, "backfill_status", d)
+    return lake.read(REFINED, "backfill_status").drop("year", "month", "day")

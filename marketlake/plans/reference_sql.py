@@ -598,6 +598,41 @@ SELECT * FROM p WHERE year_event = (SELECT max(year_event) FROM p)
 """
 
 
+# Jobs and sinks: what they report or read back.
+SILVER_REFINE_SQL = f"""
+SELECT 'silver_products' AS table_name, (SELECT count(*) FROM ({SILVER_PRODUCTS_SQL}) a) AS rows_written
+UNION ALL SELECT 'silver_quotes', (SELECT count(*) FROM ({SILVER_QUOTES_SQL}) b)
+UNION ALL SELECT 'reject_products', (SELECT count(*) FROM ({REJECT_PRODUCTS_SQL}) c)
+UNION ALL SELECT 'reject_quotes', (SELECT count(*) FROM ({REJECT_QUOTES_SQL}) d)
+UNION ALL SELECT 'pricing_yearly', (SELECT count(*) FROM ({PRICING_YEARLY_SQL}) e)
+UNION ALL SELECT 'stock_monthly', (SELECT count(*) FROM ({STOCK_MONTHLY_SQL}) f)
+UNION ALL SELECT 'stock_yearly', (SELECT count(*) FROM ({STOCK_YEARLY_SQL}) g)
+UNION ALL SELECT 'product_stock_yearly', (SELECT count(*) FROM ({PRODUCT_STOCK_YEARLY_SQL}) h)
+UNION ALL SELECT 'top_products', (SELECT count(*) FROM ({TOP_PRODUCTS_SQL}) i)
+"""
+
+
+def _mart_counts(column: str) -> str:
+    return f"""
+SELECT 'dm_product_pricing_strategy' AS mart_name, (SELECT count(*) FROM ({PRICING_YEARLY_SQL}) a) AS {column}
+UNION ALL SELECT 'dm_stock_performance_monthly', (SELECT count(*) FROM ({STOCK_MONTHLY_SQL}) b)
+UNION ALL SELECT 'dm_stock_performance_yearly', (SELECT count(*) FROM ({STOCK_YEARLY_SQL}) c)
+UNION ALL SELECT 'dm_product_stock_correlation_yearly', (SELECT count(*) FROM ({PRODUCT_STOCK_YEARLY_SQL}) d)
+UNION ALL SELECT 'dm_top_products', (SELECT count(*) FROM ({TOP_PRODUCTS_SQL}) e)
+"""
+
+
+GOLD_PUBLISH_SQL = _mart_counts("rows_published")
+JDBC_PUBLISH_SQL = _mart_counts("rows_in_store")
+JDBC_READ_MARTS_SQL = TOP_PRODUCTS_SQL
+CSV_EXPORT_SQL = STOCK_MONTHLY_SQL
+PARQUET_EXPORT_SQL = f"""
+SELECT *, CAST(year({RUN_DATE}) AS INTEGER) AS year, CAST(month({RUN_DATE}) AS INTEGER) AS month,
+       CAST(day({RUN_DATE}) AS INTEGER) AS day
+FROM ({SILVER_PRODUCTS_SQL}) s
+"""
+
+
 # Reference SQL by query name.
 REFERENCE_SQL = {
     "typed_products": TYPED_PRODUCTS_SQL,
@@ -651,4 +686,10 @@ REFERENCE_SQL = {
     "mart_row_counts": MART_ROW_COUNTS_SQL,
     "mart_facets": MART_FACETS_SQL,
     "latest_year_slice": LATEST_YEAR_SLICE_SQL,
+    "silver_refine": SILVER_REFINE_SQL,
+    "gold_publish": GOLD_PUBLISH_SQL,
+    "jdbc_publish": JDBC_PUBLISH_SQL,
+    "jdbc_read_marts": JDBC_READ_MARTS_SQL,
+    "csv_export": CSV_EXPORT_SQL,
+    "parquet_export": PARQUET_EXPORT_SQL,
 }
