@@ -57,8 +57,15 @@ def loads_until(df: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 
 def raw_loads_until(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Raw rows of loads dated on or before ``as_of``, filtered on the partition columns."""
-    return raw.where(P.run_date() <= F.lit(as_of).cast("date"))
+    """Raw rows of loads dated on or before ``as_of``.
+
+    The condition is spelled on the integer ``year, month, day`` columns so
+    that Parquet scans push it down and partitioned tables prune whole run
+    dates.
+    """
+    d = _as_date(as_of)
+    y, m, day = F.col("year"), F.col("month"), F.col("day")
+    return raw.where((y < d.year) | ((y == d.year) & ((m < d.month) | ((m == d.month) & (day <= d.day)))))
 
 
 def latest_load_key(row_columns: Sequence[str], tie_column: str) -> Column:

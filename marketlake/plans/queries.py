@@ -221,13 +221,13 @@ def category_spellings(spark: SparkSession, base_dir: str, run_date: RunDate = N
 def product_price_changes(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Products whose price changed across loads."""
     s = study(spark, base_dir, run_date)
-    return audit.product_price_changes(s.typed_products, s.as_of)
+    return audit.product_price_changes(s.typed_products_until, s.as_of)
 
 
 def late_quote_revisions(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Tracked trading days re-sent with a different close."""
     s = study(spark, base_dir, run_date)
-    return audit.late_quote_revisions(s.typed_quotes, s.feeds.tracked, s.as_of)
+    return audit.late_quote_revisions(s.typed_quotes_until, s.feeds.tracked, s.as_of)
 
 
 def load_audit(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:

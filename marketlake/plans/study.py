@@ -41,13 +41,19 @@ class Study:
     def typed_products(self) -> DataFrame:
         return products.type_products(self.feeds.products, self.feeds.categories)
 
+    @cached_property
+    def typed_products_until(self) -> DataFrame:
+        """Typed rows of the loads up to the run date, filtered before typing so the scan skips the rest."""
+        return products.type_products(products.raw_loads_until(self.feeds.products, self.as_of),
+                                      self.feeds.categories)
+
     @cached_property
     def latest_product_snapshot(self) -> DataFrame:
-        return products.latest_product_snapshot(self.typed_products, self.as_of)
+        return products.latest_product_snapshot(self.typed_products_until, self.as_of)
 
     @cached_property
     def product_verdicts(self) -> DataFrame:
-        return products.product_verdicts(self.typed_products, self.feeds.categories, self.as_of)
+        return products.product_verdicts(self.typed_products_until, self.feeds.categories, self.as_of)
 
     @cached_property
     def silver_products(self) -> DataFrame:
@@ -66,9 +72,13 @@ class Study:
     def typed_quotes(self) -> DataFrame:
         return quotes.type_quotes(self.feeds.quotes)
 
+    @cached_property
+    def typed_quotes_until(self) -> DataFrame:
+        return quotes.type_quotes(products.raw_loads_until(self.feeds.quotes, self.as_of))
+
     @cached_property
     def quote_verdicts(self) -> DataFrame:
-        return quotes.quote_verdicts(self.typed_quotes, self.ticker_filter, self.as_of)
+        return quotes.quote_verdicts(self.typed_quotes_until, self.ticker_filter, self.as_of)
 
     @cached_property
     def silver_quotes(self) -> DataFrame:

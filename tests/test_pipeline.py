@@ -1,0 +1,145 @@
+"""Batch jobs and sinks: landing CSV, rerunning run dates, publishing, exports and the database copy."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
+from builders import CATEGORIES, feeds, product, quote
+from marketlake.plans import pipeline
+from marketlake.sources import files, jdbc
+from marketlake.sources.lake import Lake
+from marketlake.streaming import jobs as streams
+
+R = dt.date(2025, 1, 15)
+LOADED = dt.datetime(2025, 1, 15, 1, 0)
+
+
+def write_text(path: str, text: str) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+# Made-up delivery with awkward text: commas, doubled quotes, a line break, padding and a column named year.
+DELIVERY = (
+    'product_id,category,price,description,year\n'
+    'P1,iPhone,999,"plain",1999\n'
+    'P2," iPad ","1,299.00","says ""hi"", then\nbreaks",1999\n'
+    'P3,,,,\n'
+)
+
+
+def test_landing_round_trips_text_and_replaces_the_run_date(spark, scratch):
+    path = f"{scratch}/drop/catalog_export_20250115.csv"
+    write_text(path, DELIVERY)
+    lake = Lake(spark, f"{scratch}/lake", "landing_test")
+    for _ in range(2):
+        report = pipeline.bronze_ingest(lake, [("products", path)], loaded_at=LOADED).collect()
+        assert [(r.feed, r.run_date, r.rows_written) for r in report] == [("products", R, 3)]
+    raw = lake.read(pipeline.RAW, "raw_products").orderBy("product_id").collect()
+    assert len(raw) == 3
+    assert raw[1].price == "1,299.00" and raw[1].category == " iPad "
+    assert raw[1].description == 'says "hi", then\nbreaks'
+    assert raw[2].category is None
+    assert {(r.year, r.month, r.day, r.source_file) for r in raw} == {(2025, 1, 15, "catalog_export_20250115.csv")}
+    assert raw[0].ingestion_ts == LOADED
+    assert spark.catalog.tableExists("raw_products", "landing_test")
+
+
+def small_feeds(spark):
+    products = [product("P1", price="100"), product("P2", price="2500", category="macbook"),
+                product("P3", price="free"), product(None)]
+    quotes = [quote("2020-01-02", close="100"), quote("2020-01-03", close="110"), quote(None)]
+    return feeds(spark, products, quotes)
+
+
+def test_refine_rerun_and_empty_rejects_replace_partitions(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake", "refine_test")
+    f = small_feeds(spark)
+    first = {r.table_name: r.rows_written for r in pipeline.silver_refine(lake, f, R).collect()}
+    again = {r.table_name: r.rows_written for r in pipeline.silver_refine(lake, f, R).collect()}
+    assert first == again
+    assert first["silver_products"] == 2 and first["reject_products"] == 2 and first["reject_quotes"] == 1
+    assert pipeline.refined_table(lake, "silver_products", R).count() == 2
+    clean = feeds(spark, [product("P1", price="100")], [quote("2020-01-02", close="100")])
+    counts = {r.table_name: r.rows_written for r in pipeline.silver_refine(lake, clean, R).collect()}
+    assert counts["reject_products"] == 0 and pipeline.refined_table(lake, "reject_products", R).count() == 0
+    published = {r.mart_name: r.rows_published for r in pipeline.gold_publish(lake, R).collect()}
+    assert published == {r.mart_name: r.rows_published for r in pipeline.gold_publish(lake, R).collect()}
+    top = pipeline.read_mart(lake, "dm_top_products").collect()
+    assert [(r.product_id, r.year, r.month, r.day) for r in top] == [("P1", 2025, 1, 15)]
+
+
+def test_backfill_resumes_without_redoing_finished_dates(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake", "backfill_test")
+    f = feeds(spark, [product("P1", price="100", run_date="2024-12-02"),
+                      product("P1", price="150", run_date="2024-12-09", release_year="2025")],
+              [quote("2020-01-02", close="100", run_date="2024-12-02")])
+    partial = feeds(spark, [product("P1", price="100", run_date="2024-12-02")],
+                    [quote("2020-01-02", close="100", run_date="2024-12-02")])
+    pipeline.backfill_run_dates(lake, partial)
+    out = {r.run_date: r for r in pipeline.backfill_run_dates(lake, f).collect()}
+    assert sorted(out) == [dt.date(2024, 12, 2), dt.date(2024, 12, 9)]
+    assert out[dt.date(2024, 12, 9)].products_rejected == 1 and out[dt.date(2024, 12, 9)].catalogue_size == 1
+    assert out[dt.date(2024, 12, 2)].products_valid == 1
+
+
+def test_parquet_export_append_doubles_overwrite_keeps_one(spark, scratch):
+    df = spark.createDataFrame([("P1", 1.0, 1999), ("P2", 2.0, 1999)], "product_id string, price double, year int")
+    target = f"{scratch}/export"
+    assert files.export_parquet(df, target, R).count() == 2
+    assert files.export_parquet(df, target, R, "append").count() == 4
+    back = files.export_parquet(df, target, R, "overwrite")
+    assert back.count() == 2 and back.select("year").distinct().collect()[0].year == 2025
+    assert files.export_parquet(df, target, dt.date(2025, 1, 16), "overwrite").count() == 2
+    assert spark.read.parquet(target).count() == 4
+
+
+def test_csv_export_reads_back_exactly(spark, scratch):
+    values = [1.0, 0.1, 1e-9, 123456789.125, 1.2345678901234567e-5, -2.5, None, 3.0e20]
+    df = spark.createDataFrame([(f"t{i}", v, i) for i, v in enumerate(values)], "ticker string, x double, n bigint")
+    target = f"{scratch}/csv"
+    files.export_csv(df, target)
+    text = "".join(open(os.path.join(target, f)).read() for f in sorted(os.listdir(target)) if f.endswith(".csv"))
+    assert "E" not in text.replace("ticker", "")
+    back = files.read_csv_export(spark, target, df.schema)
+    assert sorted(back.collect(), key=lambda r: r.ticker) == sorted(df.collect(), key=lambda r: r.ticker)
+
+
+def test_database_copy_and_filtered_parallel_read(spark):
+    url = "jdbc:derby:memory:marketlake_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = [("P1", "iPhone", None, 2023, 10.0, "Budget", 4.0, 1), ("P2", "iPad", "M", 2022, 20.0, "Budget", 4.0, 2),
+            ("P3", "iPhone", "M", 2015, 30.0, "Budget", None, 3)]
+    top = spark.createDataFrame(rows, "product_id string, category string, model_name string, release_year int, "
+                                      "price double, price_tier string, rating double, review_count bigint")
+    marts = {"dm_top_products": top.withColumn("year", F.lit(2025))}
+    counts = jdbc.publish_marts(marts, url, "marts", props).collect()
+    assert [(r.mart_name, r.rows_in_store) for r in counts] == [("dm_top_products", 3)]
+    assert jdbc.publish_marts(marts, url, "marts", props, "append").collect()[0].rows_in_store == 6
+    jdbc.publish_marts(marts, url, "marts", props, "overwrite")
+    read = jdbc.read_mart(spark, url, "marts", "dm_top_products", props, category="iPhone", partitions=3)
+    assert sorted(r.product_id for r in read.collect()) == ["P1", "P3"]
+    assert read.rdd.getNumPartitions() == 3
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "iPhone" in plan
+    everything = jdbc.read_mart(spark, url, "marts", "dm_top_products", props, partitions=4)
+    assert sorted(everything.collect()) == sorted(top.collect())
+
+
+def test_streaming_landing_survives_a_restart(spark, scratch):
+    drop = f"{scratch}/drop"
+    write_text(f"{drop}/catalog_export_20241202.csv", "product_id,price\nP1,1\nP2,2\n")
+    write_text(f"{drop}/catalog_export_20241209.csv", "product_id,price\nP3,3\n")
+    lake = Lake(spark, f"{scratch}/lake", "stream_landing_test")
+    cols = ["product_id", "price"]
+    streams.land_deliveries(lake, "products", drop, cols, f"{scratch}/ckpt", LOADED).awaitTermination()
+    write_text(f"{drop}/catalog_export_20241216.csv", "product_id,price\nP4,4\nP5,5\nP6,6\n")
+    streams.land_deliveries(lake, "products", drop, cols, f"{scratch}/ckpt", LOADED).awaitTermination()
+    got = {(r.run_date, r.rows_written) for r in lake.read(pipeline.RAW, "raw_products")
+           .groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(F.count(F.lit(1)).alias("rows_written"))
+           .collect()}
+    assert got == {(dt.date(2024, 12, 2), 2), (dt.date(2024, 12, 9), 1), (dt.date(2024, 12, 16), 3)}
