@@ -88,13 +88,14 @@ def first_number(c: Column | str) -> Column:
 
 
 def title_words(c: Column | str) -> Column:
-    """Upper-case the first letter of every space-separated word and lower-case the rest.
+    """Capitalize the first letter of every space-separated word and lower-case the rest.
 
-    Runs of spaces are kept as they are, so ``'apple  watch'`` becomes ``'Apple  Watch'``.
+    Runs of spaces are kept as they are, so ``'apple  watch'`` becomes
+    ``'Apple  Watch'``.  This is Spark's ``initcap``, which has generated code;
+    for the few Unicode letters whose title case differs from their upper
+    case (digraphs such as ``ǆ``, ``ß``, ligatures) it uses the title case.
     """
-    words = F.split(_col(c), " ", -1)
-    titled = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))))
-    return F.array_join(titled, " ")
+    return F.initcap(_col(c))
 
 
 def standardize_category(c: Column | str, allowed: Sequence[str]) -> Column:

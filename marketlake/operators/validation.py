@@ -23,8 +23,13 @@ class Rule:
 
 def with_verdict(df: DataFrame, rules: Sequence[Rule], errors_col: str = "validation_errors",
                  valid_col: str = "is_valid") -> DataFrame:
-    """Add the array of broken rule codes, in rule order, and a validity flag."""
-    codes = F.array_compact(F.array(*[F.when(r.fires, F.lit(r.code)) for r in rules]))
+    """Add the array of broken rule codes, in rule order, and a validity flag.
+
+    The list is a concatenation of one-element arrays, one per broken rule,
+    which keeps the projection inside generated code (no lambda functions).
+    """
+    none = F.array().cast("array<string>")
+    codes = F.concat(*[F.when(r.fires, F.array(F.lit(r.code))).otherwise(none) for r in rules])
     return df.withColumn(errors_col, codes).withColumn(valid_col, F.size(F.col(errors_col)) == 0)
 
 

@@ -1,6 +1,7 @@
 """Every query with reference SQL returns the same rows as DuckDB on two inputs.
 
-``sf0.01`` is ordinary delivered data; ``odd`` adds NULLs, repeated rows and
+Jobs that write are run in fresh folders and compared on what they report
+or read back.  ``sf0.01`` is ordinary delivered data; ``odd`` adds NULLs, repeated rows and
 repeated keys.
 """
 
@@ -8,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import queries
+from marketlake.plans import jobs, queries
 from marketlake.plans.reference_sql import REFERENCE_SQL
 from oracle import assert_same_rows, duck
 
@@ -22,5 +23,6 @@ def tables(request, data_dir):
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference(spark, tables, name):
     base, con = tables
-    df = getattr(queries, name)(spark, base)
+    df = getattr(queries, name, None) or getattr(jobs, name)
+    df = df(spark, base)
     assert_same_rows(df, con, REFERENCE_SQL[name])
