@@ -84,34 +84,38 @@ def load_audit(raw_products: DataFrame, product_verdicts: DataFrame, raw_quotes:
     read add to duplicates removed; filtered, valid and rejected rows
     subtract), and one final aggregation adds them up, so
     ``rows_read = rows_filtered_out + duplicates_removed + rows_valid + rows_rejected``
-    holds by construction.
+    holds by construction.  Each verdict frame is aggregated once: its error
+    lists are exploded with positions, a valid row giving one row without a
+    code, so per-code counts, valid rows and (first positions) rejected rows
+    come out of one small aggregate.
     """
     n = F.count(F.lit(1))
+    zero = F.lit(0)
     p_read = raw_loads_until(raw_products, as_of).agg(n.alias("read")).select(
         _measures("products", ("rows_read", None, F.col("read")), ("duplicates_removed", None, F.col("read")),
-                  ("rows_filtered_out", None, 0)).alias("m"))
+                  ("rows_filtered_out", None, 0), ("rows_valid", None, zero), ("rows_rejected", None, zero)
+                  ).alias("m"))
     untracked = F.col("Ticker").isNotNull() & ~F.col("Ticker").isin(list(tracked))
     q_read = raw_loads_until(raw_quotes, as_of).agg(n.alias("read"), F.count_if(untracked).alias("out")).select(
         _measures("quotes", ("rows_read", None, F.col("read")), ("rows_filtered_out", None, F.col("out")),
-                  ("duplicates_removed", None, F.col("read") - F.col("out"))).alias("m"))
+                  ("duplicates_removed", None, F.col("read") - F.col("out")), ("rows_valid", None, zero),
+                  ("rows_rejected", None, zero)).alias("m"))
 
     def verdict_counts(verdicts: DataFrame, feed: str) -> DataFrame:
-        valid = F.count_if(F.col("is_valid"))
-        rejected = F.count_if(~F.col("is_valid"))
-        return verdicts.agg(valid.alias("v"), rejected.alias("r")).select(
-            _measures(feed, ("rows_valid", None, F.col("v")), ("rows_rejected", None, F.col("r")),
-                      ("duplicates_removed", None, -(F.col("v") + F.col("r")))).alias("m"))
-
-    def rule_counts(verdicts: DataFrame, feed: str) -> DataFrame:
-        fired = verdicts.where(~F.col("is_valid")).select(F.explode("validation_errors").alias("code"))
-        return fired.groupBy("code").agg(n.alias("value")).select(
-            F.struct(F.lit(feed).alias("feed"), F.lit("rule_fired").alias("measure"), "code",
-                     F.col("value").cast("bigint").alias("value")).alias("m"))
-
-    parts = [p_read, q_read, verdict_counts(product_verdicts, "products"), verdict_counts(quote_verdicts, "quotes"),
-             rule_counts(product_verdicts, "products"), rule_counts(quote_verdicts, "quotes")]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+        per_code = (verdicts.select(F.posexplode_outer("validation_errors").alias("pos", "code"))
+                    .groupBy("code").agg(n.alias("rows"), F.count_if(F.col("pos") == 0).alias("firsts")))
+        valid = F.col("code").isNull()
+        entered = F.when(valid, F.col("rows")).otherwise(F.col("firsts"))
+        return per_code.select(F.explode(F.array(
+            F.struct(F.lit(feed).alias("feed"), F.when(valid, "rows_valid").otherwise("rule_fired").alias("measure"),
+                     F.col("code"), F.col("rows").cast("bigint").alias("value")),
+            F.struct(F.lit(feed).alias("feed"), F.lit("rows_rejected").alias("measure"),
+                     F.lit(None).cast("string").alias("code"), F.col("firsts").cast("bigint").alias("value")),
+            F.struct(F.lit(feed).alias("feed"), F.lit("duplicates_removed").alias("measure"),
+                     F.lit(None).cast("string").alias("code"), (-entered).cast("bigint").alias("value")),
+        )).alias("m"))
+
+    long = (p_read.unionByName(q_read).unionByName(verdict_counts(product_verdicts, "products"))
+            .unionByName(verdict_counts(quote_verdicts, "quotes")))
     return (long.select("m.*").groupBy("feed", "measure", "code")
             .agg(F.sum("value").cast("bigint").alias("value")))

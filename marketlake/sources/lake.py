@@ -14,7 +14,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("year", "month", "day")
@@ -58,6 +58,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p))
 
 
+def _write_counted(df: DataFrame, target: str) -> int:
+    """Overwrite ``target`` with ``df`` as Snappy Parquet; the rows written, counted during the write."""
+    seen = Observation()
+    (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "snappy")
+     .parquet(target))
+    return int(seen.get["rows"])
+
+
 @dataclass(frozen=True)
 class Lake:
     """Tables of one study under ``root``, registered in catalog database ``database``."""
@@ -80,8 +88,10 @@ class Lake:
     def _register(self, layer: str, table: str) -> None:
         name = f"`{self.database}`.`{table}`"
         self.ensure_database()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.path(layer, table)}'")
-        self.spark.sql(f"REFRESH TABLE {name}")
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            self.spark.sql(f"REFRESH TABLE {name}")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'")
 
     def write_partition(self, df: DataFrame, layer: str, table: str, run_date: dt.date) -> int:
         """Replace the run date's partition of ``table`` with ``df`` and return its row count.
@@ -91,9 +101,9 @@ class Lake:
         partition, leaving it empty.
         """
         target = f"{self.path(layer, table)}/{partition_suffix(run_date)}"
-        (df.drop(*PARTITION_COLUMNS).write.mode("overwrite").option("compression", "snappy").parquet(target))
+        rows = _write_counted(df.drop(*PARTITION_COLUMNS), target)
         self._register(layer, table)
-        return self.spark.read.parquet(target).count()
+        return rows
 
     def read(self, layer: str, table: str) -> DataFrame:
         """All partitions of a run-date partitioned table."""
@@ -110,7 +120,6 @@ class Lake:
 
     def replace_table(self, df: DataFrame, layer: str, table: str) -> int:
         """Overwrite a whole table (used for marts) and return its row count."""
-        target = self.path(layer, table)
-        df.write.mode("overwrite").option("compression", "snappy").parquet(target)
+        rows = _write_counted(df, self.path(layer, table))
         self._register(layer, table)
-        return self.spark.read.parquet(target).count()
+        return rows
