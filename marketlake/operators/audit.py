@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import parsing as P
@@ -52,6 +52,31 @@ def product_price_changes(typed_products: DataFrame, as_of: dt.date | str) -> Da
             .withColumn("change_pct", pct_change(F.col("final_price"), F.col("first_price"))))
 
 
+def catalogue_history(typed_products: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Every version of each product: the row standing after each load that contained it.
+
+    Within one load the usual survivor order applies (latest load time, then
+    lowest price, then the remaining columns).  A version is valid from its
+    load's run date until the next load containing the product
+    (``valid_to`` NULL for the current one); ``previous_price`` is the price
+    of the version before and ``price_changed`` is true when it differs (NULL
+    and a number count as different).  The window per product holds one row
+    per load, so it is bounded by the number of loads, not by copies.
+    """
+    rows = loads_until(typed_products, as_of).where(F.col("product_id").isNotNull())
+    versions = (rows.groupBy("product_id", "run_date")
+                .agg(F.min(latest_load_key(TYPED_PRODUCT_COLUMNS, "price")).alias("best"))
+                .select("best.row.*"))
+    w = Window.partitionBy("product_id").orderBy("run_date")
+    previous = F.lag("price").over(w)
+    first = F.row_number().over(w) == 1
+    return versions.select(
+        "product_id", F.col("run_date").alias("valid_from"), F.lead("run_date").over(w).alias("valid_to"),
+        "category", "model_name", "release_year", "price", previous.alias("previous_price"),
+        F.when(first, F.lit(False)).otherwise(~F.col("price").eqNullSafe(previous)).alias("price_changed"),
+        F.lead("run_date").over(w).isNull().alias("is_current"))
+
+
 def late_quote_revisions(typed_quotes: DataFrame, tracked: Sequence[str], as_of: dt.date | str) -> DataFrame:
     """Tracked trading days re-sent with a different close, and the close that finally stands."""
     rows = (loads_until(typed_quotes, as_of)

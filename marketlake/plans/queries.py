@@ -224,6 +224,12 @@ def product_price_changes(spark: SparkSession, base_dir: str, run_date: RunDate
     return audit.product_price_changes(s.typed_products_until, s.as_of)
 
 
+def catalogue_history(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Every version of each product across loads, with validity dates and price change."""
+    s = study(spark, base_dir, run_date)
+    return audit.catalogue_history(s.typed_products_until, s.as_of)
+
+
 def late_quote_revisions(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Tracked trading days re-sent with a different close."""
     s = study(spark, base_dir, run_date)

@@ -459,6 +459,22 @@ SELECT a.product_id, a.versions, f.first_price, s.price AS final_price, a.first_
 FROM agg a JOIN firsts f USING (product_id) JOIN snap s USING (product_id)
 """
 
+CATALOGUE_HISTORY_SQL = f"""
+WITH t AS (SELECT * FROM ({TYPED_PRODUCTS_SQL}) x WHERE run_date <= {RUN_DATE} AND product_id IS NOT NULL),
+v AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id, run_date ORDER BY {_SNAPSHOT_ORDER}) AS rn FROM t) y
+      WHERE rn = 1)
+SELECT product_id, run_date AS valid_from,
+       lead(run_date) OVER (PARTITION BY product_id ORDER BY run_date) AS valid_to,
+       category, model_name, release_year, price,
+       lag(price) OVER (PARTITION BY product_id ORDER BY run_date) AS previous_price,
+       CASE WHEN row_number() OVER (PARTITION BY product_id ORDER BY run_date) = 1 THEN FALSE
+            ELSE price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY run_date) END
+         AS price_changed,
+       lead(run_date) OVER (PARTITION BY product_id ORDER BY run_date) IS NULL AS is_current
+FROM v
+"""
+
 LATE_QUOTE_REVISIONS_SQL = f"""
 WITH t AS (SELECT * FROM ({TYPED_QUOTES_SQL}) x
            WHERE run_date <= {RUN_DATE} AND "Ticker" IN (SELECT ticker FROM tracked_tickers) AND "Date" IS NOT NULL),
@@ -672,6 +688,7 @@ REFERENCE_SQL = {
     "category_spellings": CATEGORY_SPELLINGS_SQL,
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
     "late_quote_revisions": LATE_QUOTE_REVISIONS_SQL,
+    "catalogue_history": CATALOGUE_HISTORY_SQL,
     "load_audit": LOAD_AUDIT_SQL,
     "mart_catalog": MART_CATALOG_SQL,
     "mart_filter": MART_FILTER_SQL,

@@ -104,3 +104,17 @@ def test_snapshot_aggregates_before_the_shuffle(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
     assert df.collect()[0].price == 119.0
+
+
+def test_catalogue_history_versions(spark):
+    from marketlake.operators.audit import catalogue_history
+    rows = [product("P1", price="100", run_date="2024-12-02"), product("P1", price="90", run_date="2024-12-02", hour=5),
+            product("P1", price="90", run_date="2024-12-09"), product("P1", price=None, run_date="2025-01-06"),
+            product("P2", price="10", run_date="2025-01-06"), product(None, price="1")]
+    s = study(spark, rows)
+    got = [(r.product_id, str(r.valid_from), str(r.valid_to), r.price, r.previous_price, r.price_changed, r.is_current)
+           for r in catalogue_history(s.typed_products_until, R).orderBy("product_id", "valid_from").collect()]
+    assert got == [("P1", "2024-12-02", "2024-12-09", 90.0, None, False, False),
+                   ("P1", "2024-12-09", "2025-01-06", 90.0, 90.0, False, False),
+                   ("P1", "2025-01-06", "None", None, 90.0, True, True),
+                   ("P2", "2025-01-06", "None", 10.0, None, False, True)]
