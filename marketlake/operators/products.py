@@ -27,8 +27,20 @@ VERDICT_COLUMNS = ["validation_errors", "is_valid"]
 ENRICHED_COLUMNS = ["price_tier", "is_premium", "is_luxury"]
 
 
+# Source columns the typing reads; a delivery without some of them has them as NULL text.
+PRODUCT_SOURCE_COLUMNS = ["product_id", "category", "model_name", "release_year", "release_month", "price", "rating",
+                          "review_count", "storage", "ram", "screen_size", "cpu"]
+
+
+def with_source_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add any of ``columns`` the raw rows lack as NULL text, so older or slimmer deliveries type cleanly."""
+    missing = [c for c in columns if c not in raw.columns]
+    return raw.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else raw
+
+
 def type_products(raw: DataFrame, allowed_categories: Sequence[str]) -> DataFrame:
     """One typed row per raw catalogue row, copies included; the description is dropped."""
+    raw = with_source_columns(raw, PRODUCT_SOURCE_COLUMNS)
     return raw.select(
         F.col("product_id"),
         P.standardize_category("category", allowed_categories).alias("category"),

@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import parsing as P
-from marketlake.operators.products import latest_load_key, loads_until
+from marketlake.operators.products import latest_load_key, loads_until, with_source_columns
 from marketlake.operators.validation import quote_rules, with_verdict
 
 # Typed quote columns in output order.
 TYPED_QUOTE_COLUMNS = ["Date", "Ticker", "Open", "High", "Low", "Close", "Volume", "run_date", "ingestion_ts",
                        "source_file"]
+QUOTE_SOURCE_COLUMNS = ["Date", "Ticker", "Open", "High", "Low", "Close", "Volume"]
 WINDOW_COLUMNS = ["prev_close", "daily_return", "ma_close_7d", "volatility_7d", "year_event", "month_event"]
 
 
 def type_quotes(raw: DataFrame) -> DataFrame:
     """One typed row per raw quote row; the ticker text passes through untouched."""
+    raw = with_source_columns(raw, QUOTE_SOURCE_COLUMNS)
     return raw.select(
         P.trading_day("Date").alias("Date"),
         F.col("Ticker"),

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from builders import CATEGORIES, feeds, product, quote
+from builders import feeds, product, quote
 from marketlake.plans import pipeline
 from marketlake.sources import files, jdbc
 from marketlake.sources.lake import Lake
@@ -143,3 +143,27 @@ def test_streaming_landing_survives_a_restart(spark, scratch):
            .groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(F.count(F.lit(1)).alias("rows_written"))
            .collect()}
     assert got == {(dt.date(2024, 12, 2), 2), (dt.date(2024, 12, 9), 1), (dt.date(2024, 12, 16), 3)}
+
+
+def test_daily_refresh_resumes_after_a_stop_and_reruns_identically(spark, scratch):
+    from builders import CATEGORIES
+    header = "product_id,category,model_name,release_year,release_month,price,rating,review_count\n"
+    write_text(f"{scratch}/p/catalog_export_20241202.csv", header + "P1,iPhone,A,2020,9,100,4,1\nP2,iPad,B,2020,9,200,4,1\n")
+    write_text(f"{scratch}/p/catalog_export_20250115.csv", header + "P1,iPhone,A,2020,9,150,4,1\n")
+    qh = "Date,Ticker,Open,High,Low,Close,Volume\n"
+    write_text(f"{scratch}/q/market_quotes_20241202.csv", qh + "2020-01-02,AAPL,1,12,8,10,5\n2020-01-03,AAPL,1,12,8,11,5\n")
+    drops = {"products": f"{scratch}/p", "quotes": f"{scratch}/q"}
+
+    def refresh(lake):
+        return sorted(pipeline.daily_refresh(lake, drops, R, CATEGORIES, ("AAPL",), ("AAPL",), LOADED).collect(),
+                      key=str)
+
+    stopped = Lake(spark, f"{scratch}/lake1", "refresh_a")
+    pipeline.land_file(stopped, "products", f"{scratch}/p/catalog_export_20241202.csv", loaded_at=LOADED)
+    resumed = refresh(stopped)
+    rerun = refresh(stopped)
+    clean = refresh(Lake(spark, f"{scratch}/lake2", "refresh_b"))
+    assert resumed == rerun == clean
+    assert [(r.category, r.products_count, r.avg_price, r.ticker) for r in clean] == [("iPad", 1, 200.0, "AAPL"),
+                                                                                     ("iPhone", 1, 150.0, "AAPL")]
+    assert stopped.read(pipeline.RAW, "raw_products").count() == 3

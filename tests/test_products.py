@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from builders import CATEGORIES, feeds, product, products_df
 from marketlake.operators import products as ops
