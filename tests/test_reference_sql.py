@@ -26,3 +26,15 @@ def test_matches_reference(spark, tables, name):
     df = getattr(queries, name, None) or getattr(jobs, name)
     df = df(spark, base)
     assert_same_rows(df, con, REFERENCE_SQL[name])
+
+
+AS_OF_QUERIES = ["latest_product_snapshot", "product_verdicts", "silver_products", "reject_products", "quote_verdicts",
+                 "silver_quotes", "pricing_yearly_exact", "product_stock_yearly", "load_audit", "catalogue_history",
+                 "product_price_changes", "late_quote_revisions", "category_spellings", "top_products"]
+
+
+@pytest.mark.parametrize("name", AS_OF_QUERIES)
+def test_matches_reference_at_an_earlier_run_date(spark, data_dir, name):
+    base = f"{data_dir}/sf0.01"
+    df = getattr(queries, name)(spark, base, run_date="2024-12-16")
+    assert_same_rows(df, duck(base), REFERENCE_SQL[name].replace("DATE '2025-01-15'", "DATE '2024-12-16'"))
