@@ -12,6 +12,7 @@ from marketlake.functions import parsing as P
 from marketlake.operators.products import (TYPED_PRODUCT_COLUMNS, latest_load_key, loads_until,
                                            raw_loads_until)
 from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS
+from marketlake.operators.ranking import number_rows
 from marketlake.operators.rollups import pct_change
 from marketlake.operators.validation import quote_rules, with_verdict
 
@@ -77,6 +78,29 @@ def catalogue_history(typed_products: DataFrame, as_of: dt.date | str) -> DataFr
         F.lead("run_date").over(w).isNull().alias("is_current"))
 
 
+def ticker_coverage(quotes: DataFrame, primary: Sequence[str]) -> DataFrame:
+    """Per ticker: trading days, and gaps against the primary tickers' trading calendar.
+
+    The calendar is the distinct days with a valid quote of a primary ticker,
+    numbered in order.  ``shared_days`` counts the ticker's days on the
+    calendar; ``calendar_days`` is the number of calendar days from its first
+    to its last shared day; ``missing_days`` the calendar days in that span it
+    lacks; ``extra_days`` its days that are not on the calendar.  The calendar
+    is bounded by the number of trading days, so the join to it stays small.
+    """
+    days = quotes.select(F.col("Ticker").alias("ticker"), "Date")
+    calendar = number_rows(days.where(F.col("ticker").isin(list(primary))).select("Date").distinct(), [],
+                           [F.col("Date")], position_col="pos")
+    placed = days.join(calendar, "Date", "left")
+    g = placed.groupBy("ticker").agg(
+        F.min("Date").alias("first_day"), F.max("Date").alias("last_day"),
+        F.count(F.lit(1)).alias("trading_days"), F.count("pos").alias("shared_days"),
+        (F.max("pos") - F.min("pos") + 1).alias("calendar_days"))
+    return g.select("ticker", "first_day", "last_day", "trading_days", "shared_days", "calendar_days",
+                    (F.col("calendar_days") - F.col("shared_days")).alias("missing_days"),
+                    (F.col("trading_days") - F.col("shared_days")).alias("extra_days"))
+
+
 def late_quote_revisions(typed_quotes: DataFrame, tracked: Sequence[str], as_of: dt.date | str) -> DataFrame:
     """Tracked trading days re-sent with a different close, and the close that finally stands."""
     rows = (loads_until(typed_quotes, as_of)

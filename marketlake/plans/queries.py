@@ -230,6 +230,12 @@ def catalogue_history(spark: SparkSession, base_dir: str, run_date: RunDate = No
     return audit.catalogue_history(s.typed_products_until, s.as_of)
 
 
+def ticker_coverage(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Trading days of every ticker and its gaps against the primary ticker's calendar."""
+    s = study(spark, base_dir, run_date, universe=True)
+    return audit.ticker_coverage(s.silver_quotes, s.feeds.primary)
+
+
 def late_quote_revisions(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Tracked trading days re-sent with a different close."""
     s = study(spark, base_dir, run_date)

@@ -475,6 +475,16 @@ SELECT product_id, run_date AS valid_from,
 FROM v
 """
 
+TICKER_COVERAGE_SQL = f"""
+WITH u AS (SELECT "Ticker" AS ticker, "Date" FROM ({UNIVERSE_QUOTES_SQL}) q),
+cal AS (SELECT "Date", dense_rank() OVER (ORDER BY "Date") AS pos
+        FROM (SELECT DISTINCT "Date" FROM u WHERE ticker IN {_PRIMARY}) d)
+SELECT ticker, min(u."Date") AS first_day, max(u."Date") AS last_day, count(*) AS trading_days,
+       count(pos) AS shared_days, max(pos) - min(pos) + 1 AS calendar_days,
+       max(pos) - min(pos) + 1 - count(pos) AS missing_days, count(*) - count(pos) AS extra_days
+FROM u LEFT JOIN cal USING ("Date") GROUP BY ticker
+"""
+
 LATE_QUOTE_REVISIONS_SQL = f"""
 WITH t AS (SELECT * FROM ({TYPED_QUOTES_SQL}) x
            WHERE run_date <= {RUN_DATE} AND "Ticker" IN (SELECT ticker FROM tracked_tickers) AND "Date" IS NOT NULL),
@@ -689,6 +699,7 @@ REFERENCE_SQL = {
     "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
     "late_quote_revisions": LATE_QUOTE_REVISIONS_SQL,
     "catalogue_history": CATALOGUE_HISTORY_SQL,
+    "ticker_coverage": TICKER_COVERAGE_SQL,
     "load_audit": LOAD_AUDIT_SQL,
     "mart_catalog": MART_CATALOG_SQL,
     "mart_filter": MART_FILTER_SQL,

@@ -77,3 +77,14 @@ def test_latest_load_wins_per_day_and_keyless_rows_are_each_kept(spark):
     assert len(kept) == 5
     assert [r.Close for r in kept if r.Date == dt.date(2020, 1, 2) and r.Ticker == "AAPL"] == [104.0]
     assert s.silver_quotes.count() + s.reject_quotes.count() == s.quote_verdicts.count()
+
+
+def test_ticker_coverage_counts_gaps_against_the_primary_calendar(spark):
+    from marketlake.operators.audit import ticker_coverage
+    days = [f"2020-01-{d:02d}" for d in (2, 3, 6, 7, 8, 9)]
+    rows = [quote(d, ticker="AAPL") for d in days]
+    rows += [quote(d, ticker="ZZZZZ") for d in ("2020-01-03", "2020-01-08", "2020-01-04")]
+    s = study(spark, rows, universe=True)
+    got = {r.ticker: (r.trading_days, r.shared_days, r.calendar_days, r.missing_days, r.extra_days)
+           for r in ticker_coverage(s.silver_quotes, ["AAPL"]).collect()}
+    assert got == {"AAPL": (6, 6, 6, 0, 0), "ZZZZZ": (3, 2, 4, 2, 1)}
