@@ -25,6 +25,15 @@ def study(spark: SparkSession, base_dir: str, run_date: RunDate = None, universe
     return Study(Feeds.load(spark, base_dir), as_date(run_date), universe)
 
 
+REFINED = ("silver_products", "silver_quotes")
+
+
+def branching_study(spark: SparkSession, base_dir: str, run_date: RunDate = None, universe: bool = False,
+                    tables: tuple[str, ...] = REFINED) -> Study:
+    """A study whose refined tables are computed once, for queries that read them along several branches."""
+    return study(spark, base_dir, run_date, universe).materialized(*tables)
+
+
 # -- typing, deduplication, validation ---------------------------------------------------------------
 
 def typed_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +125,7 @@ def universe_monthly(spark: SparkSession, base_dir: str, run_date: RunDate = Non
 
 def universe_yearly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Yearly close, volatility, volume and return of every ticker in the feed."""
-    s = study(spark, base_dir, run_date, universe=True)
+    s = branching_study(spark, base_dir, run_date, universe=True, tables=("silver_quotes",))
     returns = s.yearly_return.select("ticker", "year_event", "yearly_return_pct")
     return s.stock_yearly.join(returns, ["ticker", "year_event"], "left")
 
@@ -163,7 +172,7 @@ def pricing_monthly(spark: SparkSession, base_dir: str, run_date: RunDate = None
 
 def product_stock_monthly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Monthly launches and pricing beside the tracked stock's monthly close, return and volatility."""
-    return study(spark, base_dir, run_date).product_stock_monthly
+    return branching_study(spark, base_dir, run_date, tables=("silver_quotes",)).product_stock_monthly
 
 
 def category_evolution(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
@@ -180,12 +189,12 @@ def top_products_quarterly(spark: SparkSession, base_dir: str, run_date: RunDate
 
 def price_stock_correlation(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Correlation across years of pricing with the primary stock, overall and per category."""
-    return study(spark, base_dir, run_date).price_stock_correlation
+    return branching_study(spark, base_dir, run_date).price_stock_correlation
 
 
 def headline_kpis(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """One-row dashboard headline per primary ticker."""
-    return study(spark, base_dir, run_date).headline_kpis
+    return branching_study(spark, base_dir, run_date).headline_kpis
 
 
 def tier_mix(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
@@ -255,9 +264,14 @@ def marts(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> dict[
     return study(spark, base_dir, run_date).marts()
 
 
+def all_marts(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> dict[str, DataFrame]:
+    """The marts for requests that read several of them, over refined tables computed once."""
+    return branching_study(spark, base_dir, run_date).marts()
+
+
 def mart_catalog(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Registry of the five marts with their keys, year column, category support and row counts."""
-    return serving.mart_catalog(marts(spark, base_dir, run_date))
+    return serving.mart_catalog(all_marts(spark, base_dir, run_date))
 
 
 def mart_filter(spark: SparkSession, base_dir: str, mart: str = "dm_top_products", year: int | None = 2023,
@@ -328,7 +342,7 @@ def top_products_overall(spark: SparkSession, base_dir: str, year: int | None =
 def mart_row_counts(spark: SparkSession, base_dir: str, year: int | None = 2023, category: str | None = None,
                     run_date: RunDate = None) -> DataFrame:
     """Dashboard row counts of the marts under the chosen filters."""
-    return serving.mart_row_counts(marts(spark, base_dir, run_date), year, category)
+    return serving.mart_row_counts(all_marts(spark, base_dir, run_date), year, category)
 
 
 def mart_facets(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:

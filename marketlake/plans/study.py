@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from marketlake.operators import audit, insights, products, quotes, rollups, serving
 from marketlake.sources.feeds import Feeds
+from marketlake.sources.lake import checkpointed
 
 DEFAULT_RUN_DATE = dt.date(2025, 1, 15)
 
@@ -145,6 +146,12 @@ class Study:
         return audit.load_audit(self.feeds.products, self.product_verdicts, self.feeds.quotes, self.quote_verdicts,
                                 self.feeds.tracked, self.as_of)
 
+    def materialized(self, *names: str) -> "Study":
+        """This study with the named tables computed once and checkpointed, for queries that branch."""
+        for name in names:
+            self.__dict__[name] = checkpointed(getattr(self, name))
+        return self
+
     def marts(self, published: dt.date | None = None) -> dict[str, DataFrame]:
         """The five serving marts built from this run date's refined tables, stamped with ``published``."""
         refined = self.refined_tables()

@@ -34,6 +34,19 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the session's shared work folder and read it back.
+
+    Used where one query reads the same refined rows along several branches:
+    the deduplication shuffles run once instead of once per branch, a lost
+    executor costs a re-read rather than a recomputation, and every branch
+    still gets column pruning and filter pushdown on the written table.
+    """
+    target = fresh_folder(df.sparkSession, "marketlake-stage")
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def partition_suffix(run_date: dt.date) -> str:
     return f"year={run_date.year}/month={run_date.month}/day={run_date.day}"
 
