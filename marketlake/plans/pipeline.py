@@ -17,15 +17,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators import rollups
 from marketlake.functions.parsing import run_date as run_date_col
-from marketlake.operators.products import enrich_products, raw_loads_until
+from marketlake.operators import rollups
+from marketlake.operators.products import (TYPED_PRODUCT_COLUMNS, enrich_products, latest_load_key, raw_loads_until,
+                                           type_products)
 from marketlake.operators.quotes import with_quote_windows
 from marketlake.operators.serving import MARTS, stamp_publish_date
 from marketlake.plans.study import Study
 from marketlake.sources.feeds import PRODUCT_SOURCE_COLUMNS, QUOTE_SOURCE_COLUMNS, Feeds
 from marketlake.sources.files import base_name, date_in_name, read_delivery, with_lineage
-from marketlake.sources.lake import Lake, list_files
+from marketlake.sources.lake import Lake, fresh_folder, list_files, path_exists
 
 RAW, REFINED, GOLD = "raw", "silver", "gold"
 # Raw table of each feed.
@@ -82,6 +83,97 @@ def landed_dates(lake: Lake, feed: str) -> set[dt.date]:
     return out
 
 
+# -- catalogue ---------------------------------------------------------------------------------------
+
+CATALOGUE = "catalogue"
+CATALOGUE_BUCKETS = 64
+
+
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
+
+
+def upsert_catalogue(lake: Lake, typed: DataFrame, run_date: dt.date, buckets: int = CATALOGUE_BUCKETS) -> int:
+    """Merge typed catalogue rows into the catalogue table: one row per product id, latest load winning.
+
+    The table is partitioned by a hash bucket of the product id; only the
+    buckets the new rows touch are read, merged and replaced, so a load
+    rewrites the part of the catalogue it changes and never appends
+    duplicates.  The merged buckets are first written as a staged table and
+    logged for ``run_date``; if a run stops while replacing buckets, the next
+    run for that date replaces them from the staged table instead of merging
+    again.  Returns the catalogue's row count.
+    """
+    spark = lake.spark
+    target = lake.path(REFINED, CATALOGUE)
+    log = lake.path(REFINED, "catalogue_merges")
+    staged = _unfinished_merge(lake, log, run_date)
+    if staged is None:
+        incoming = (typed.where(F.col("product_id").isNotNull()).select(*TYPED_PRODUCT_COLUMNS)
+                    .withColumn("bucket", _bucket(buckets)))
+        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+        rows = incoming
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
+            rows = current.select(*TYPED_PRODUCT_COLUMNS, "bucket").unionByName(incoming)
+        merged = (rows.groupBy("bucket", "product_id")
+                  .agg(F.min(latest_load_key(TYPED_PRODUCT_COLUMNS, "price")).alias("best"))
+                  .select("best.row.*", "bucket"))
+        staged = fresh_folder(spark, "marketlake-catalogue-merge")
+        merged.write.option("compression", "snappy").parquet(staged)
+        _log_merge(spark, log, run_date, "staged", staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy("bucket").parquet(target))
+    _log_merge(spark, log, run_date, "done", staged)
+    return spark.read.parquet(target).count()
+
+
+def _log_merge(spark, log: str, run_date: dt.date, state: str, staged: str) -> None:
+    (spark.createDataFrame([(run_date, state, staged)], "run_date date, state string, staged string")
+     .withColumn("at", F.current_timestamp()).write.mode("append").parquet(log))
+
+
+def _unfinished_merge(lake: Lake, log: str, run_date: dt.date) -> str | None:
+    """The staged table of a merge for ``run_date`` that was staged but not finished, if any."""
+    if not path_exists(lake.spark, log):
+        return None
+    last = (lake.spark.read.parquet(log).where(F.col("run_date") == F.lit(run_date))
+            .orderBy(F.col("at").desc(), F.col("state").desc()).limit(1).collect())
+    return last[0].staged if last and last[0].state == "staged" else None
+
+
+def merged_dates(lake: Lake) -> set[dt.date]:
+    """Run dates whose load has been merged into the catalogue."""
+    log = lake.path(REFINED, "catalogue_merges")
+    if not path_exists(lake.spark, log):
+        return set()
+    return {r[0] for r in lake.spark.read.parquet(log).where(F.col("state") == "done")
+            .select("run_date").distinct().collect()}
+
+
+def sync_catalogue(lake: Lake, feeds: Feeds, run_date: dt.date) -> int:
+    """Merge every load up to ``run_date`` not merged yet into the catalogue; returns its size.
+
+    Merging is order-independent (the latest load wins whatever order loads
+    arrive in), so late or re-delivered loads can be merged whenever they land.
+    """
+    done = merged_dates(lake)
+    size = None
+    for d in run_dates(feeds):
+        if d <= run_date and d not in done:
+            load = feeds.products.where((F.col("year") == d.year) & (F.col("month") == d.month)
+                                        & (F.col("day") == d.day))
+            size = upsert_catalogue(lake, type_products(load, feeds.categories), d)
+    if size is None:
+        size = read_catalogue(lake).count() if path_exists(lake.spark, lake.path(REFINED, CATALOGUE)) else 0
+    return size
+
+
+def read_catalogue(lake: Lake) -> DataFrame:
+    """The current catalogue table, one row per product id."""
+    return lake.spark.read.parquet(lake.path(REFINED, CATALOGUE)).select(*TYPED_PRODUCT_COLUMNS)
+
+
 # -- silver ------------------------------------------------------------------------------------------
 
 def _write(lake: Lake, df: DataFrame, table: str, run_date: dt.date, counts: dict[str, int]) -> None:
@@ -164,7 +256,8 @@ def raw_feeds(lake: Lake, categories: Sequence[str], tracked: Sequence[str], pri
 def daily_refresh(lake: Lake, drops: dict[str, str], run_date: dt.date, categories: Sequence[str],
                   tracked: Sequence[str], primary: Sequence[str],
                   loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Land every delivery up to ``run_date`` not landed yet, refine and publish ``run_date``.
+    """Land every delivery up to ``run_date`` not landed yet, merge new loads into the catalogue,
+    refine and publish ``run_date``.
 
     ``drops`` maps each feed to the folder its files arrive in.  Returns the
     published product-stock mart without its publish stamp.  Each step
@@ -177,7 +270,9 @@ def daily_refresh(lake: Lake, drops: dict[str, str], run_date: dt.date, categori
             d = date_in_name(path)
             if d <= run_date and d not in done:
                 land_file(lake, feed, path, d, loaded_at)
-    silver_refine(lake, raw_feeds(lake, categories, tracked, primary), run_date)
+    raw = raw_feeds(lake, categories, tracked, primary)
+    sync_catalogue(lake, raw, run_date)
+    silver_refine(lake, raw, run_date)
     gold_publish(lake, run_date)
     return read_mart(lake, "dm_product_stock_correlation_yearly").drop("year", "month", "day")
 
@@ -197,15 +292,17 @@ _BACKFILL = "run_date date, products_valid bigint, products_rejected bigint, quo
 def backfill_run_dates(lake: Lake, feeds: Feeds) -> DataFrame:
     """Refine every run date in ascending order against the loads up to it, resuming after a stop.
 
-    A date counts as finished once its outcome row is written to the
-    ``backfill_status`` table, after all of its refined tables; a rerun skips
-    finished dates and redoes an unfinished one from scratch.
+    Each date also merges its load into the catalogue table;
+    ``catalogue_size`` is the size of the catalogue as of that date.  A date counts as finished once its
+    outcome row is written to the ``backfill_status`` table, after all of its
+    tables; a rerun skips finished dates and redoes an unfinished one.
     """
     spark = lake.spark
     for d in run_dates(feeds):
         if lake.has_partition(REFINED, "backfill_status", d):
             continue
         counts = {r["table_name"]: r["rows_written"] for r in silver_refine(lake, feeds, d).collect()}
+        sync_catalogue(lake, feeds, d)
         snapshot = Study(feeds, d).latest_product_snapshot.count()
         status = spark.createDataFrame([(d, counts["silver_products"], counts["reject_products"],
                                          counts["silver_quotes"], counts["reject_quotes"], snapshot)], _BACKFILL)

@@ -167,3 +167,43 @@ def test_daily_refresh_resumes_after_a_stop_and_reruns_identically(spark, scratc
     assert [(r.category, r.products_count, r.avg_price, r.ticker) for r in clean] == [("iPad", 1, 200.0, "AAPL"),
                                                                                      ("iPhone", 1, 150.0, "AAPL")]
     assert stopped.read(pipeline.RAW, "raw_products").count() == 3
+
+
+def test_catalogue_upserts_each_load_in_place(spark, scratch):
+    from builders import CATEGORIES, products_df
+    from marketlake.operators.products import type_products
+    from marketlake.plans.study import Study
+    loads = {"2024-12-02": [product("P1", price="100", run_date="2024-12-02"),
+                            product("P2", price="50", run_date="2024-12-02")],
+             "2024-12-09": [product("P1", price="120", run_date="2024-12-09"),
+                            product("P3", price="70", run_date="2024-12-09"), product(None, run_date="2024-12-09")],
+             "2025-01-15": [product("P2", price="40", run_date="2025-01-15"),
+                            product("P2", price="45", run_date="2025-01-15", hour=5)]}
+    lake = Lake(spark, f"{scratch}/lake", "catalogue_test")
+    everything = []
+    for day, rows in loads.items():
+        everything += rows
+        typed = type_products(products_df(spark, rows), CATEGORIES)
+        for _ in range(2):
+            size = pipeline.upsert_catalogue(lake, typed, dt.date.fromisoformat(day), buckets=4)
+        want = Study(feeds(spark, everything, []), dt.date.fromisoformat(day)).latest_product_snapshot
+        got = pipeline.read_catalogue(lake)
+        assert size == want.count()
+        assert sorted(got.collect()) == sorted(want.collect())
+    assert {r.product_id: r.price for r in pipeline.read_catalogue(lake).collect()} == {"P1": 120.0, "P2": 45.0,
+                                                                                         "P3": 70.0}
+
+
+def test_catalogue_merge_resumes_from_its_staged_table(spark, scratch):
+    from builders import CATEGORIES, products_df
+    from marketlake.operators.products import type_products
+    lake = Lake(spark, f"{scratch}/lake", "catalogue_resume")
+    first = type_products(products_df(spark, [product("P1", price="100", run_date="2024-12-02")]), CATEGORIES)
+    pipeline.upsert_catalogue(lake, first, dt.date(2024, 12, 2), buckets=4)
+    staged = f"{scratch}/staged"
+    spark.createDataFrame([], pipeline.read_catalogue(lake).schema).withColumn("bucket", F.lit(0)).write.parquet(staged)
+    rows = type_products(products_df(spark, [product("P1", price="90", run_date="2024-12-09")]), CATEGORIES)
+    rows.withColumn("bucket", pipeline._bucket(4)).write.mode("overwrite").parquet(staged)
+    pipeline._log_merge(spark, lake.path(pipeline.REFINED, "catalogue_merges"), dt.date(2024, 12, 9), "staged", staged)
+    pipeline.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 9), buckets=4)
+    assert [r.price for r in pipeline.read_catalogue(lake).collect()] == [90.0]
