@@ -93,21 +93,24 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
 
 
-def upsert_catalogue(lake: Lake, typed: DataFrame, run_date: dt.date, buckets: int = CATALOGUE_BUCKETS) -> int:
+def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str,
+                     buckets: int = CATALOGUE_BUCKETS) -> int:
     """Merge typed catalogue rows into the catalogue table: one row per product id, latest load winning.
 
     The table is partitioned by a hash bucket of the product id; only the
     buckets the new rows touch are read, merged and replaced, so a load
     rewrites the part of the catalogue it changes and never appends
     duplicates.  The merged buckets are first written as a staged table and
-    logged for ``run_date``; if a run stops while replacing buckets, the next
-    run for that date replaces them from the staged table instead of merging
-    again.  Returns the catalogue's row count.
+    logged under ``merge_id`` (the load's run date, or a stream's batch); if
+    a run stops while replacing buckets, the next run with the same id
+    replaces them from the staged table instead of merging again.  Returns
+    the catalogue's row count.
     """
     spark = lake.spark
     target = lake.path(REFINED, CATALOGUE)
     log = lake.path(REFINED, "catalogue_merges")
-    staged = _unfinished_merge(lake, log, run_date)
+    merge_id = str(merge_id)
+    staged = _unfinished_merge(lake, log, merge_id)
     if staged is None:
         incoming = (typed.where(F.col("product_id").isNotNull()).select(*TYPED_PRODUCT_COLUMNS)
                     .withColumn("bucket", _bucket(buckets)))
@@ -121,23 +124,23 @@ def upsert_catalogue(lake: Lake, typed: DataFrame, run_date: dt.date, buckets: i
                   .select("best.row.*", "bucket"))
         staged = fresh_folder(spark, "marketlake-catalogue-merge")
         merged.write.option("compression", "snappy").parquet(staged)
-        _log_merge(spark, log, run_date, "staged", staged)
+        _log_merge(spark, log, merge_id, "staged", staged)
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy("bucket").parquet(target))
-    _log_merge(spark, log, run_date, "done", staged)
+    _log_merge(spark, log, merge_id, "done", staged)
     return spark.read.parquet(target).count()
 
 
-def _log_merge(spark, log: str, run_date: dt.date, state: str, staged: str) -> None:
-    (spark.createDataFrame([(run_date, state, staged)], "run_date date, state string, staged string")
+def _log_merge(spark, log: str, merge_id: str, state: str, staged: str) -> None:
+    (spark.createDataFrame([(str(merge_id), state, staged)], "merge_id string, state string, staged string")
      .withColumn("at", F.current_timestamp()).write.mode("append").parquet(log))
 
 
-def _unfinished_merge(lake: Lake, log: str, run_date: dt.date) -> str | None:
-    """The staged table of a merge for ``run_date`` that was staged but not finished, if any."""
+def _unfinished_merge(lake: Lake, log: str, merge_id: str) -> str | None:
+    """The staged table of a merge with ``merge_id`` that was staged but not finished, if any."""
     if not path_exists(lake.spark, log):
         return None
-    last = (lake.spark.read.parquet(log).where(F.col("run_date") == F.lit(run_date))
+    last = (lake.spark.read.parquet(log).where(F.col("merge_id") == F.lit(merge_id))
             .orderBy(F.col("at").desc(), F.col("state").desc()).limit(1).collect())
     return last[0].staged if last and last[0].state == "staged" else None
 
@@ -147,8 +150,9 @@ def merged_dates(lake: Lake) -> set[dt.date]:
     log = lake.path(REFINED, "catalogue_merges")
     if not path_exists(lake.spark, log):
         return set()
-    return {r[0] for r in lake.spark.read.parquet(log).where(F.col("state") == "done")
-            .select("run_date").distinct().collect()}
+    ids = {r[0] for r in lake.spark.read.parquet(log).where(F.col("state") == "done")
+           .select("merge_id").distinct().collect()}
+    return {dt.date.fromisoformat(i) for i in ids if len(i) == 10 and i[4] == "-"}
 
 
 def sync_catalogue(lake: Lake, feeds: Feeds, run_date: dt.date) -> int:

@@ -11,10 +11,12 @@ stateful aggregations keep their state in the state store.
 * The catalogue (:func:`catalogue_snapshot`) and the refined quotes
   (:func:`refine_quotes`) keep, per key, the minimum of the latest-load-wins
   survivor key as streaming state; a late row from an older load never beats
-  a newer version.  Each trigger writes the complete result table, which
-  makes every batch idempotent; the refined quotes' windows and the monthly
-  rollup are recomputed from the deduplicated days in the same batch, so a
-  late correction revises every window value it affects.
+  a newer version.  The catalogue runs in update mode and upserts only the
+  products that changed into the bucketed catalogue table.  The refined
+  quotes write their complete tables each trigger, which makes every batch
+  idempotent; windows and the monthly rollup are recomputed from the
+  deduplicated days in the same batch, so a late correction revises every
+  window value it affects.
 * Load arrivals (:func:`load_arrivals`) is a running aggregate per feed and
   run date; late rows are counted, never dropped.
 """
@@ -34,7 +36,7 @@ from marketlake.operators.products import TYPED_PRODUCT_COLUMNS, latest_load_key
 from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS, select_tickers, type_quotes, with_quote_windows
 from marketlake.operators.rollups import stock_monthly
 from marketlake.operators.validation import quote_rules, with_verdict
-from marketlake.plans.pipeline import RAW, RAW_TABLES
+from marketlake.plans.pipeline import CATALOGUE_BUCKETS, RAW, RAW_TABLES, upsert_catalogue
 from marketlake.sources.files import base_name, date_in_name, text_schema, with_lineage
 from marketlake.sources.lake import Lake
 
@@ -120,16 +122,24 @@ def load_arrivals(products: DataFrame, quotes: DataFrame, output: str, checkpoin
 
 # -- catalogue ------------------------------------------------------------------------------------------
 
-def catalogue_snapshot(products: DataFrame, categories: Sequence[str], output: str,
-                       checkpoint: str) -> StreamingQuery:
-    """Keep the current catalogue (latest load wins per product id) in ``output``."""
+def catalogue_snapshot(products: DataFrame, categories: Sequence[str], lake: Lake, checkpoint: str,
+                       buckets: int = CATALOGUE_BUCKETS) -> StreamingQuery:
+    """Keep the lake's catalogue table current (latest load wins per product id) as rows arrive.
+
+    The state store keeps each product's best version; every micro-batch
+    emits only the products whose version changed, and those are upserted
+    into the bucketed catalogue table, rewriting only the buckets they touch.
+    A replayed batch merges the same rows under the same id, so it changes
+    nothing more.
+    """
     typed = type_products(products, categories).where(F.col("product_id").isNotNull())
     best = typed.groupBy("product_id").agg(F.min(latest_load_key(TYPED_PRODUCT_COLUMNS, "price")).alias("best"))
+    stream_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.select("best.row.*").write.mode("overwrite").parquet(output)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        upsert_catalogue(lake, batch.select("best.row.*"), f"stream-{stream_id}-{epoch}", buckets)
 
-    return _start(best, checkpoint, write, "complete")
+    return _start(best, checkpoint, merge, "update")
 
 
 # -- quotes ---------------------------------------------------------------------------------------------

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sources.feeds import PRODUCT_FEED, QUOTE_FEED, Feeds, read_table
-from marketlake.sources.lake import fresh_folder
+from marketlake.plans.pipeline import read_catalogue
+from marketlake.sources.lake import Lake, fresh_folder
 from marketlake.streaming import jobs
 
 
@@ -33,10 +34,10 @@ def stream_product_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current catalogue maintained from the product feed read as a stream."""
     work = fresh_folder(spark, "marketlake-stream")
     feeds = Feeds.load(spark, base_dir)
-    q = jobs.catalogue_snapshot(_stream(spark, base_dir, PRODUCT_FEED), feeds.categories, f"{work}/catalogue",
-                                f"{work}/checkpoint")
+    lake = Lake(spark, f"{work}/lake")
+    q = jobs.catalogue_snapshot(_stream(spark, base_dir, PRODUCT_FEED), feeds.categories, lake, f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/catalogue")
+    return read_catalogue(lake)
 
 
 def _refined_quotes(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

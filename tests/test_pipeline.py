@@ -204,6 +204,6 @@ def test_catalogue_merge_resumes_from_its_staged_table(spark, scratch):
     spark.createDataFrame([], pipeline.read_catalogue(lake).schema).withColumn("bucket", F.lit(0)).write.parquet(staged)
     rows = type_products(products_df(spark, [product("P1", price="90", run_date="2024-12-09")]), CATEGORIES)
     rows.withColumn("bucket", pipeline._bucket(4)).write.mode("overwrite").parquet(staged)
-    pipeline._log_merge(spark, lake.path(pipeline.REFINED, "catalogue_merges"), dt.date(2024, 12, 9), "staged", staged)
+    pipeline._log_merge(spark, lake.path(pipeline.REFINED, "catalogue_merges"), "2024-12-09", "staged", staged)
     pipeline.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 9), buckets=4)
     assert [r.price for r in pipeline.read_catalogue(lake).collect()] == [90.0]

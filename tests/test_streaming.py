@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import CATEGORIES, feeds, product, products_df, quote, quotes_df
+from marketlake.plans.pipeline import read_catalogue
 from marketlake.plans.study import Study
+from marketlake.sources.lake import Lake
 from marketlake.streaming import jobs
 
 R = dt.date(2025, 1, 15)
@@ -26,14 +28,15 @@ def test_catalogue_from_late_and_reordered_loads_across_a_restart(spark, scratch
             product("P2", price="50", run_date="2024-12-02"), product("P2", price="60", run_date="2025-01-15"),
             product("P3", price="70", run_date="2025-01-06"), product(None, price="1", run_date="2025-01-06")]
     df = products_df(spark, rows)
-    folder, out, ckpt = f"{scratch}/in", f"{scratch}/catalogue", f"{scratch}/ckpt"
+    folder, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    lake = Lake(spark, f"{scratch}/lake", "stream_catalogue")
     deliver(df, folder, ["2025-01-15", "2025-01-06"])
-    jobs.catalogue_snapshot(jobs.table_stream(spark, folder, df.schema, max_files=1), CATEGORIES, out,
-                            ckpt).awaitTermination()
+    jobs.catalogue_snapshot(jobs.table_stream(spark, folder, df.schema, max_files=1), CATEGORIES, lake,
+                            ckpt, buckets=4).awaitTermination()
     deliver(df, folder, ["2024-12-02"])
-    jobs.catalogue_snapshot(jobs.table_stream(spark, folder, df.schema, max_files=1), CATEGORIES, out,
-                            ckpt).awaitTermination()
-    got = sorted(spark.read.parquet(out).collect())
+    jobs.catalogue_snapshot(jobs.table_stream(spark, folder, df.schema, max_files=1), CATEGORIES, lake,
+                            ckpt, buckets=4).awaitTermination()
+    got = sorted(read_catalogue(lake).collect())
     want = sorted(Study(feeds(spark, rows, []), R).latest_product_snapshot.collect())
     assert got == want
     assert {r.product_id: r.price for r in got} == {"P1": 300.0, "P2": 60.0, "P3": 70.0}
