@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.serving import MARTS, filter_mart
-from marketlake.plans import pipeline
+from marketlake.plans import layers
 from marketlake.plans.queries import RunDate, study
 from marketlake.plans.study import as_date
 from marketlake.sources import files, jdbc
@@ -28,20 +28,20 @@ def new_lake(spark: SparkSession) -> Lake:
 
 def silver_refine(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Refine the raw feeds for a run date into the nine refined tables; rows written per table."""
-    return pipeline.silver_refine(new_lake(spark), Feeds.load(spark, base_dir), as_date(run_date))
+    return layers.silver_refine(new_lake(spark), Feeds.load(spark, base_dir), as_date(run_date))
 
 
 def gold_publish(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Refine a run date and publish its five marts; rows published per mart."""
     lake = new_lake(spark)
     d = as_date(run_date)
-    pipeline.silver_refine(lake, Feeds.load(spark, base_dir), d)
-    return pipeline.gold_publish(lake, d)
+    layers.silver_refine(lake, Feeds.load(spark, base_dir), d)
+    return layers.gold_publish(lake, d)
 
 
 def backfill_run_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refine every run date of the feeds in ascending order; the outcome of each date."""
-    return pipeline.backfill_run_dates(new_lake(spark), Feeds.load(spark, base_dir))
+    return layers.backfill_run_dates(new_lake(spark), Feeds.load(spark, base_dir))
 
 
 def parquet_export(spark: SparkSession, base_dir: str, run_date: RunDate = None, mode: str = "append",

@@ -36,7 +36,7 @@ from marketlake.operators.products import TYPED_PRODUCT_COLUMNS, latest_load_key
 from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS, select_tickers, type_quotes, with_quote_windows
 from marketlake.operators.rollups import stock_monthly
 from marketlake.operators.validation import quote_rules, with_verdict
-from marketlake.plans.pipeline import CATALOGUE_BUCKETS, RAW, RAW_TABLES, upsert_catalogue
+from marketlake.plans.layers import CATALOGUE_BUCKETS, RAW, RAW_TABLES, upsert_catalogue
 from marketlake.sources.files import base_name, date_in_name, text_schema, with_lineage
 from marketlake.sources.lake import Lake
 

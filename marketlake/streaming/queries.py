@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sources.feeds import PRODUCT_FEED, QUOTE_FEED, Feeds, read_table
-from marketlake.plans.pipeline import read_catalogue
+from marketlake.plans.layers import read_catalogue
 from marketlake.sources.lake import Lake, fresh_folder
 from marketlake.streaming import jobs
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from builders import feeds, product, quote
-from marketlake.plans import pipeline
+from marketlake.plans import layers
 from marketlake.sources import files, jdbc
 from marketlake.sources.lake import Lake
 from marketlake.streaming import jobs as streams
@@ -37,9 +37,9 @@ def test_landing_round_trips_text_and_replaces_the_run_date(spark, scratch):
     write_text(path, DELIVERY)
     lake = Lake(spark, f"{scratch}/lake", "landing_test")
     for _ in range(2):
-        report = pipeline.bronze_ingest(lake, [("products", path)], loaded_at=LOADED).collect()
+        report = layers.bronze_ingest(lake, [("products", path)], loaded_at=LOADED).collect()
         assert [(r.feed, r.run_date, r.rows_written) for r in report] == [("products", R, 3)]
-    raw = lake.read(pipeline.RAW, "raw_products").orderBy("product_id").collect()
+    raw = lake.read(layers.RAW, "raw_products").orderBy("product_id").collect()
     assert len(raw) == 3
     assert raw[1].price == "1,299.00" and raw[1].category == " iPad "
     assert raw[1].description == 'says "hi", then\nbreaks'
@@ -59,17 +59,17 @@ def small_feeds(spark):
 def test_refine_rerun_and_empty_rejects_replace_partitions(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake", "refine_test")
     f = small_feeds(spark)
-    first = {r.table_name: r.rows_written for r in pipeline.silver_refine(lake, f, R).collect()}
-    again = {r.table_name: r.rows_written for r in pipeline.silver_refine(lake, f, R).collect()}
+    first = {r.table_name: r.rows_written for r in layers.silver_refine(lake, f, R).collect()}
+    again = {r.table_name: r.rows_written for r in layers.silver_refine(lake, f, R).collect()}
     assert first == again
     assert first["silver_products"] == 2 and first["reject_products"] == 2 and first["reject_quotes"] == 1
-    assert pipeline.refined_table(lake, "silver_products", R).count() == 2
+    assert layers.refined_table(lake, "silver_products", R).count() == 2
     clean = feeds(spark, [product("P1", price="100")], [quote("2020-01-02", close="100")])
-    counts = {r.table_name: r.rows_written for r in pipeline.silver_refine(lake, clean, R).collect()}
-    assert counts["reject_products"] == 0 and pipeline.refined_table(lake, "reject_products", R).count() == 0
-    published = {r.mart_name: r.rows_published for r in pipeline.gold_publish(lake, R).collect()}
-    assert published == {r.mart_name: r.rows_published for r in pipeline.gold_publish(lake, R).collect()}
-    top = pipeline.read_mart(lake, "dm_top_products").collect()
+    counts = {r.table_name: r.rows_written for r in layers.silver_refine(lake, clean, R).collect()}
+    assert counts["reject_products"] == 0 and layers.refined_table(lake, "reject_products", R).count() == 0
+    published = {r.mart_name: r.rows_published for r in layers.gold_publish(lake, R).collect()}
+    assert published == {r.mart_name: r.rows_published for r in layers.gold_publish(lake, R).collect()}
+    top = layers.read_mart(lake, "dm_top_products").collect()
     assert [(r.product_id, r.year, r.month, r.day) for r in top] == [("P1", 2025, 1, 15)]
 
 
@@ -80,8 +80,8 @@ def test_backfill_resumes_without_redoing_finished_dates(spark, scratch):
               [quote("2020-01-02", close="100", run_date="2024-12-02")])
     partial = feeds(spark, [product("P1", price="100", run_date="2024-12-02")],
                     [quote("2020-01-02", close="100", run_date="2024-12-02")])
-    pipeline.backfill_run_dates(lake, partial)
-    out = {r.run_date: r for r in pipeline.backfill_run_dates(lake, f).collect()}
+    layers.backfill_run_dates(lake, partial)
+    out = {r.run_date: r for r in layers.backfill_run_dates(lake, f).collect()}
     assert sorted(out) == [dt.date(2024, 12, 2), dt.date(2024, 12, 9)]
     assert out[dt.date(2024, 12, 9)].products_rejected == 1 and out[dt.date(2024, 12, 9)].catalogue_size == 1
     assert out[dt.date(2024, 12, 2)].products_valid == 1
@@ -139,7 +139,7 @@ def test_streaming_landing_survives_a_restart(spark, scratch):
     streams.land_deliveries(lake, "products", drop, cols, f"{scratch}/ckpt", LOADED).awaitTermination()
     write_text(f"{drop}/catalog_export_20241216.csv", "product_id,price\nP4,4\nP5,5\nP6,6\n")
     streams.land_deliveries(lake, "products", drop, cols, f"{scratch}/ckpt", LOADED).awaitTermination()
-    got = {(r.run_date, r.rows_written) for r in lake.read(pipeline.RAW, "raw_products")
+    got = {(r.run_date, r.rows_written) for r in lake.read(layers.RAW, "raw_products")
            .groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(F.count(F.lit(1)).alias("rows_written"))
            .collect()}
     assert got == {(dt.date(2024, 12, 2), 2), (dt.date(2024, 12, 9), 1), (dt.date(2024, 12, 16), 3)}
@@ -155,18 +155,18 @@ def test_daily_refresh_resumes_after_a_stop_and_reruns_identically(spark, scratc
     drops = {"products": f"{scratch}/p", "quotes": f"{scratch}/q"}
 
     def refresh(lake):
-        return sorted(pipeline.daily_refresh(lake, drops, R, CATEGORIES, ("AAPL",), ("AAPL",), LOADED).collect(),
+        return sorted(layers.daily_refresh(lake, drops, R, CATEGORIES, ("AAPL",), ("AAPL",), LOADED).collect(),
                       key=str)
 
     stopped = Lake(spark, f"{scratch}/lake1", "refresh_a")
-    pipeline.land_file(stopped, "products", f"{scratch}/p/catalog_export_20241202.csv", loaded_at=LOADED)
+    layers.land_file(stopped, "products", f"{scratch}/p/catalog_export_20241202.csv", loaded_at=LOADED)
     resumed = refresh(stopped)
     rerun = refresh(stopped)
     clean = refresh(Lake(spark, f"{scratch}/lake2", "refresh_b"))
     assert resumed == rerun == clean
     assert [(r.category, r.products_count, r.avg_price, r.ticker) for r in clean] == [("iPad", 1, 200.0, "AAPL"),
                                                                                      ("iPhone", 1, 150.0, "AAPL")]
-    assert stopped.read(pipeline.RAW, "raw_products").count() == 3
+    assert stopped.read(layers.RAW, "raw_products").count() == 3
 
 
 def test_catalogue_upserts_each_load_in_place(spark, scratch):
@@ -185,12 +185,12 @@ def test_catalogue_upserts_each_load_in_place(spark, scratch):
         everything += rows
         typed = type_products(products_df(spark, rows), CATEGORIES)
         for _ in range(2):
-            size = pipeline.upsert_catalogue(lake, typed, dt.date.fromisoformat(day), buckets=4)
+            size = layers.upsert_catalogue(lake, typed, dt.date.fromisoformat(day), buckets=4)
         want = Study(feeds(spark, everything, []), dt.date.fromisoformat(day)).latest_product_snapshot
-        got = pipeline.read_catalogue(lake)
+        got = layers.read_catalogue(lake)
         assert size == want.count()
         assert sorted(got.collect()) == sorted(want.collect())
-    assert {r.product_id: r.price for r in pipeline.read_catalogue(lake).collect()} == {"P1": 120.0, "P2": 45.0,
+    assert {r.product_id: r.price for r in layers.read_catalogue(lake).collect()} == {"P1": 120.0, "P2": 45.0,
                                                                                          "P3": 70.0}
 
 
@@ -199,11 +199,11 @@ def test_catalogue_merge_resumes_from_its_staged_table(spark, scratch):
     from marketlake.operators.products import type_products
     lake = Lake(spark, f"{scratch}/lake", "catalogue_resume")
     first = type_products(products_df(spark, [product("P1", price="100", run_date="2024-12-02")]), CATEGORIES)
-    pipeline.upsert_catalogue(lake, first, dt.date(2024, 12, 2), buckets=4)
+    layers.upsert_catalogue(lake, first, dt.date(2024, 12, 2), buckets=4)
     staged = f"{scratch}/staged"
-    spark.createDataFrame([], pipeline.read_catalogue(lake).schema).withColumn("bucket", F.lit(0)).write.parquet(staged)
+    spark.createDataFrame([], layers.read_catalogue(lake).schema).withColumn("bucket", F.lit(0)).write.parquet(staged)
     rows = type_products(products_df(spark, [product("P1", price="90", run_date="2024-12-09")]), CATEGORIES)
-    rows.withColumn("bucket", pipeline._bucket(4)).write.mode("overwrite").parquet(staged)
-    pipeline._log_merge(spark, lake.path(pipeline.REFINED, "catalogue_merges"), "2024-12-09", "staged", staged)
-    pipeline.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 9), buckets=4)
-    assert [r.price for r in pipeline.read_catalogue(lake).collect()] == [90.0]
+    rows.withColumn("bucket", layers._bucket(4)).write.mode("overwrite").parquet(staged)
+    layers._log_merge(spark, lake.path(layers.REFINED, "catalogue_merges"), "2024-12-09", "staged", staged)
+    layers.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 9), buckets=4)
+    assert [r.price for r in layers.read_catalogue(lake).collect()] == [90.0]

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import CATEGORIES, feeds, product, products_df, quote, quotes_df
-from marketlake.plans.pipeline import read_catalogue
+from marketlake.plans.layers import read_catalogue
 from marketlake.plans.study import Study
 from marketlake.sources.lake import Lake
 from marketlake.streaming import jobs
