@@ -103,7 +103,11 @@ def test_csv_export_reads_back_exactly(spark, scratch):
     df = spark.createDataFrame([(f"t{i}", v, i) for i, v in enumerate(values)], "ticker string, x double, n bigint")
     target = f"{scratch}/csv"
     files.export_csv(df, target)
-    text = "".join(open(os.path.join(target, f)).read() for f in sorted(os.listdir(target)) if f.endswith(".csv"))
+    text = ""
+    for name in sorted(os.listdir(target)):
+        if name.endswith(".csv"):
+            with open(os.path.join(target, name), encoding="utf-8") as f:
+                text += f.read()
     assert "E" not in text.replace("ticker", "")
     back = files.read_csv_export(spark, target, df.schema)
     assert sorted(back.collect(), key=lambda r: r.ticker) == sorted(df.collect(), key=lambda r: r.ticker)
