@@ -26,12 +26,19 @@ def study(spark: SparkSession, base_dir: str, run_date: RunDate = None, universe
 
 
 REFINED = ("silver_products", "silver_quotes")
+# Columns the analyses and marts read from the refined tables; only these are staged.
+ANALYSIS_COLUMNS = {
+    "silver_products": ["product_id", "category", "model_name", "release_year", "release_month", "price", "rating",
+                        "review_count", "price_tier", "is_premium", "is_luxury"],
+    "silver_quotes": ["Ticker", "Date", "Close", "Volume", "daily_return", "volatility_7d", "year_event",
+                      "month_event"],
+}
 
 
 def branching_study(spark: SparkSession, base_dir: str, run_date: RunDate = None, universe: bool = False,
                     tables: tuple[str, ...] = REFINED) -> Study:
     """A study whose refined tables are computed once, for queries that read them along several branches."""
-    return study(spark, base_dir, run_date, universe).materialized(*tables)
+    return study(spark, base_dir, run_date, universe).materialized(*tables, columns=ANALYSIS_COLUMNS)
 
 
 # -- typing, deduplication, validation ---------------------------------------------------------------

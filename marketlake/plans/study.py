@@ -146,10 +146,16 @@ class Study:
         return audit.load_audit(self.feeds.products, self.product_verdicts, self.feeds.quotes, self.quote_verdicts,
                                 self.feeds.tracked, self.as_of)
 
-    def materialized(self, *names: str) -> "Study":
-        """This study with the named tables computed once and checkpointed, for queries that branch."""
+    def materialized(self, *names: str, columns: dict[str, list[str]] | None = None) -> "Study":
+        """This study with the named tables computed once and staged, for queries that branch.
+
+        ``columns`` may restrict what is staged per table to the columns the
+        branches read.
+        """
         for name in names:
-            self.__dict__[name] = checkpointed(getattr(self, name))
+            df = getattr(self, name)
+            keep = (columns or {}).get(name)
+            self.__dict__[name] = checkpointed(df.select(*keep) if keep else df)
         return self
 
     def marts(self, published: dt.date | None = None) -> dict[str, DataFrame]:
