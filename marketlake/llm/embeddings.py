@@ -139,7 +139,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 12, h
                          .mapInArrow(compare, "a long, b long, links long"))
     groups = connected(found)
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
-    known = (classes.join(counts, F.col("first") == F.col("a"), "left").join(groups, F.col("first") == F.col("node"), "left")
+    # Written before the join, so that Spark can deal the copies of a very common vector to several tasks.
+    known = checkpointed(classes.join(counts, F.col("first") == F.col("a"), "left").join(groups, F.col("first") == F.col("node"), "left")
              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "first").alias("component_id")))
     return (rows.join(known, "vector", "left")

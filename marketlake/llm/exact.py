@@ -129,6 +129,9 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Where different texts share a fingerprint, their digests part them.
     part: Column = F.when(F.col("_disputed"), F.col("text_sha256")).otherwise("").alias("_part")
     parted = prints.join(disputed, text, "left").select(*prints.columns, part)
-    groups = parted.groupBy(*text, "_part").agg(F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return (parted.join(groups, [*text, "_part"])
+    # Written before the join, so that Spark can deal the rows of a very large group to several tasks.
+    groups = checkpointed(parted.groupBy(*text, "_part")
+                          .agg(F.min(id_col).alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1"))
+    return (parted.join(groups, [*text, "_part"], "left")
+            .withColumn("keep_id", F.coalesce("_first", id_col)).withColumn("group_size", F.coalesce("_rows", F.lit(1)))
             .select(id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))

@@ -129,5 +129,6 @@ def group_near(prints: DataFrame, radius: int = 3, id_col: str = "doc_id", block
     member = (classes.join(groups, classes["fingerprint"] == groups["node"], "left")
               .select("fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_group")))
     named = member.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    return (prints.join(member.join(named, "_group").select("fingerprint", "component_id"), "fingerprint")
-            .select(id_col, "fingerprint", "component_id"))
+    # Written before the join, so that Spark can deal the documents of a very common fingerprint to several tasks.
+    names = checkpointed(member.join(named, "_group").select("fingerprint", "component_id"))
+    return prints.join(names, "fingerprint").select(id_col, "fingerprint", "component_id")
