@@ -1,7 +1,7 @@
 """Language identification by the nearest centroid.
 
 A text is a vector of character n-gram counts, hashed to a fixed width,
-damped, weighted by how rare each n-gram is and scaled to length one.  Every
+weighted by how rare each n-gram is and scaled to length one.  Every
 language has several centroids, found by clustering, since one average can't
 stand for prose, lists and headlines alike.  A text takes the language of the
 centroid with the largest cosine and is rejected if even that one is far.
@@ -26,7 +26,7 @@ CENTROIDS = 4
 # Documents per language that the centroids are clustered from.
 SAMPLE = 1000
 # Cosine below which no language is near.
-NEAR = 0.05
+NEAR = 0.1
 UNKNOWN = "und"
 
 
@@ -71,7 +71,7 @@ class LanguageModel:
 
 
 def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    x = np.log1p(counts) * rarity
+    x = counts * rarity
     return (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)).astype("f4")
 
 
@@ -111,7 +111,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     sums = (known.select("text").mapInArrow(presence, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))).toArrow()
     held = np.zeros(WIDTH + 1)
     held[sums.column("cell").to_numpy() + 1] = sums.column("n").to_numpy()
-    rarity = np.log((1 + held[0]) / (1 + held[1:])) + 0.1
+    rarity = np.log((1 + held[0]) / (1 + held[1:])) + 1
 
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(SAMPLE / n)) for k, n in sizes.items()], F.lit(0.0))
