@@ -82,7 +82,7 @@ def _first_meeting(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: np.n
     return first
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 12, hashes: int = 2, id_col: str = "vec_id",
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8, hashes: int = 2, id_col: str = "vec_id",
                  vector_col: str = "embedding", block_rows: int = 4096) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold``: ``n_links, component_id, kept`` beside each id.
 
