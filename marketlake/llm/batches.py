@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Rows that a task works on at a time; texts are long, so Spark's own batches are cut up.
+ROWS = 1000
 # A place where every tokenizer used here starts a new token: a space after a visible character.
 _CUT = re.compile(r"\S(?= )")
 
@@ -28,9 +30,10 @@ def with_columns(df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], It
         current: list[pa.RecordBatch] = []
 
         def handed() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                current[:] = [batch]
-                yield batch
+            for whole in batches:
+                for at in range(0, whole.num_rows, ROWS):
+                    current[:] = [whole.slice(at, ROWS)]
+                    yield current[0]
 
         for columns in compute(handed()):
             batch = current[0]

@@ -147,13 +147,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            texts, langs, scores = batch.column(text_col), [], []
-            for at in range(0, len(texts), 500):
-                lang, cosine = model.judge(np.array([ngrams(t.as_py()) for t in texts.slice(at, 500)]).reshape(-1, WIDTH))
-                langs += lang
-                scores.append(cosine)
-            cosine = np.concatenate([*scores, np.zeros(0)]).astype("f8")
-            yield [pa.array(langs, pa.string()), pa.array(cosine), pa.array(cosine >= NEAR)]
+            langs, cosine = model.judge(np.array([ngrams(t.as_py()) for t in batch.column(text_col)]))
+            yield [pa.array(langs, pa.string()), pa.array(cosine.astype("f8")), pa.array(cosine >= NEAR)]
 
     return with_columns(docs, compute, [T.StructField(lang_col, T.StringType()), T.StructField(score_col, T.DoubleType()),
                                         T.StructField(near_col, T.BooleanType())])

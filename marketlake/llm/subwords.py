@@ -25,7 +25,7 @@ from marketlake.llm.batches import slices, with_columns
 MARK = "▁"
 _MARKED_WORD = re.compile(" +[^ ]*")
 # The table is emptied beyond this many words, which bounds a worker's memory and changes no result.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
 
 
 def read_model(path: str | None = None) -> bytes:
