@@ -170,15 +170,18 @@ class Page(HTMLParser):
             holds[self.blocks[i].parent] = max(holds[self.blocks[i].parent], holds[i])
         return holds
 
-    def choose(self, trees: BoostedTrees) -> list[str]:
-        """Texts of the kept blocks: of all choices in which kept blocks have kept parents, the likeliest."""
-        chance = np.clip(trees.chance(self.features()), 1e-6, 1 - 1e-6)
-        keep, drop = np.log(chance), np.log(1 - chance)
+    def choose(self, chance: np.ndarray) -> list[str]:
+        """Texts of the kept blocks: of all choices in which kept blocks have kept parents, the likeliest.
+
+        ``chance`` is each block's chance of holding main text.
+        """
+        chance = np.clip(chance, 1e-6, 1 - 1e-6)
+        keep, drop = np.log(chance).tolist(), np.log(1 - chance).tolist()
         for i in range(len(keep) - 1, 0, -1):
             parent = self.blocks[i].parent
             keep[parent] += max(keep[i], drop[i])
             drop[parent] += drop[i]
-        kept = np.ones(len(keep), dtype=bool)
+        kept = [True] * len(keep)
         for i in range(1, len(keep)):
             kept[i] = kept[self.blocks[i].parent] and keep[i] > drop[i]
         return [b.text for b, k in zip(self.blocks, kept) if k and b.text]
@@ -212,6 +215,8 @@ def extract(pages: DataFrame, trees: BoostedTrees, html_col: str = "html", text_
     """``pages`` with each page's main text, blocks joined by an empty line; NULL and empty pages give an empty text."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
         for batch in batches:
-            yield [pa.array(["\n\n".join(Page(h.as_py() or "").choose(trees)) for h in batch.column(html_col)], pa.string())]
+            read = [Page(h.as_py() or "") for h in batch.column(html_col)]
+            chances = np.split(trees.chance(np.concatenate([p.features() for p in read])), np.cumsum([len(p.blocks) for p in read])[:-1])
+            yield [pa.array(["\n\n".join(p.choose(c)) for p, c in zip(read, chances)], pa.string())]
 
     return with_columns(pages, compute, [T.StructField(text_col, T.StringType())])
