@@ -44,11 +44,13 @@ class WordTable:
         self.by_word = (rules.name == "identity" and rules.add_dummy_prefix and rules.escape_whitespaces
                         and not rules.remove_extra_whitespaces and not spec.trainer_spec.treat_whitespace_as_suffix
                         and not any(re.search(f"[^{MARK}]{MARK}", p.piece) for p in spec.pieces))
+        self.mark = self.library.piece_to_id(MARK)
+        self.by_word = self.by_word and self.mark != self.library.unk_id()
         self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
-        if not self.by_word:
+        if not text or not self.by_word:
             return np.array(self.library.encode(text, num_threads=1), dtype="<i4").tobytes()
         return b"".join(self._encode_part(part) for part in slices(" " + text.replace(MARK, " ")))
 
@@ -59,9 +61,9 @@ class WordTable:
             if len(self.words) + len(new) > TABLE_WORDS:
                 self.words.clear()
                 new = list(set(marked))
-            # The library puts one space mark before what it is given.
+            # The library puts one space mark before what it is given, unless that is nothing.
             for word, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1)):
-                self.words[word] = np.array(ids, dtype="<i4").tobytes()
+                self.words[word] = np.array(ids or [self.mark], dtype="<i4").tobytes()
         return b"".join(map(self.words.__getitem__, marked))
 
 
