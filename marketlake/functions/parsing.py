@@ -8,23 +8,24 @@ that does not have the expected shape becomes NULL.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A trading day written year-month-day with a four-digit year.
-YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # First number directly followed (after optional spaces) by a capacity unit.
 CAPACITY = r"(?i)([0-9]+(\.[0-9]+)?) *(TB|GB)"
 # First run of digits with an optional fractional part.
 FIRST_NUMBER = r"([0-9]+(\.[0-9]+)?)"
 # An Apple M-series processor name: M and a digit, then the end or a space.
-M_SERIES = r"(?s)^[Mm][0-9]( .*)?$"
+M_SERIES = r"(?s)^[Mm][0-9]( .*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -103,17 +104,12 @@ def standardize_category(c: Column | str, allowed: Sequence[str]) -> Column:
 
     The text is trimmed of spaces; when it equals an allowed category ignoring
     case it takes that spelling, otherwise every word is title-cased.  The
-    allowed list is a small parameter, so the lookup is a literal ``CASE``
-    expression rather than a join.
+    allowed spellings are one constant map, whatever their number.
     """
     s = trimmed(c)
-    key = F.lower(s)
-    expr = None
-    for name in allowed:
-        cond = key == F.lit(name.lower())
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    titled = title_words(s)
-    return titled if expr is None else expr.otherwise(titled)
+    spelling = {name.lower(): name for name in reversed(allowed)}
+    known = F.from_json(F.lit(json.dumps(spelling)), "map<string,string>")
+    return F.coalesce(F.try_element_at(known, F.lower(s)), title_words(s))
 
 
 # Price tier bounds and labels: Budget below 500, Mid-Range below 1000,

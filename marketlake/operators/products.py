@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,17 +98,27 @@ def latest_load_key(row_columns: Sequence[str], tie_column: str) -> Column:
     )
 
 
+def latest_versions(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], tie_column: str) -> DataFrame:
+    """One row per key, the latest load winning; a row in which a key is NULL stands for itself.
+
+    Such rows get a number of their own beside the keys, so one scan and one
+    shuffle serve both kinds.
+    """
+    missing = reduce(or_, [F.col(k).isNull() for k in keys])
+    best = (rows.withColumn("_own", F.when(missing, F.monotonically_increasing_id()))
+            .groupBy(*keys, "_own").agg(F.min(latest_load_key(columns, tie_column)).alias("best")))
+    return best.select("best.row.*")
+
+
 def latest_product_snapshot(typed: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Current catalogue at ``as_of``: one row per exact product id, latest load winning."""
     rows = loads_until(typed, as_of).where(F.col("product_id").isNotNull())
-    best = rows.groupBy("product_id").agg(F.min(latest_load_key(TYPED_PRODUCT_COLUMNS, "price")).alias("best"))
-    return best.select("best.row.*")
+    return latest_versions(rows, ["product_id"], TYPED_PRODUCT_COLUMNS, "price")
 
 
 def validation_input(typed: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Rows that enter validation: the snapshot plus every NULL-id row, each kept."""
-    orphans = loads_until(typed, as_of).where(F.col("product_id").isNull()).select(*TYPED_PRODUCT_COLUMNS)
-    return latest_product_snapshot(typed, as_of).unionByName(orphans)
+    return latest_versions(loads_until(typed, as_of), ["product_id"], TYPED_PRODUCT_COLUMNS, "price")
 
 
 def product_verdicts(typed: DataFrame, allowed_categories: Sequence[str], as_of: dt.date | str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import parsing as P
-from marketlake.operators.products import latest_load_key, loads_until, with_source_columns
+from marketlake.operators.products import latest_versions, loads_until, with_source_columns
 from marketlake.operators.validation import quote_rules, with_verdict
 
 # Typed quote columns in output order.
@@ -50,12 +50,7 @@ def select_tickers(typed: DataFrame, tickers: Sequence[str] | None) -> DataFrame
 
 def dedup_quotes(quotes: DataFrame) -> DataFrame:
     """One row per (Ticker, Date), latest load winning; rows missing either key are each kept."""
-    keyed = quotes.where(F.col("Ticker").isNotNull() & F.col("Date").isNotNull())
-    loose = quotes.where(F.col("Ticker").isNull() | F.col("Date").isNull())
-    best = (keyed.groupBy("Ticker", "Date")
-            .agg(F.min(latest_load_key(TYPED_QUOTE_COLUMNS, "Close")).alias("best"))
-            .select("best.row.*"))
-    return best.unionByName(loose.select(*TYPED_QUOTE_COLUMNS))
+    return latest_versions(quotes, ["Ticker", "Date"], TYPED_QUOTE_COLUMNS, "Close")
 
 
 def quote_verdicts(typed: DataFrame, tickers: Sequence[str] | None, as_of: dt.date | str) -> DataFrame:

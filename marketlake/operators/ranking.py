@@ -11,7 +11,8 @@ Two strategies:
   sorted mart.  A window over the whole group would sort it in a single task;
   instead the rows are range-partitioned on (group, order) so that a hot group
   is spread over many tasks, each task numbers its slice locally, and a small
-  table of per-slice counts supplies the offset of each slice.
+  table of per-slice counts supplies the offset of each slice.  The slices are
+  written once, so that rows and counts see the same borders.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.sources.lake import checkpointed
+
 
 def top_n(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], n: int,
           rank_col: str | None = None) -> DataFrame:
@@ -44,10 +47,10 @@ def number_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[C
     group_cols = list(group_cols)
     keys = [F.col(c) for c in group_cols] + list(order_cols)
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(parts, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_row_id", F.monotonically_increasing_id()))
+    sliced = checkpointed(df.repartitionByRange(parts, *keys)
+                          .sortWithinPartitions(*keys)
+                          .withColumn("_slice", F.spark_partition_id())
+                          .withColumn("_row_id", F.monotonically_increasing_id()))
     counts = sliced.groupBy("_slice", *group_cols).agg(F.min("_row_id").alias("_first_id"),
                                                        F.count(F.lit(1)).alias("_slice_rows"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -47,10 +47,16 @@ def stock_monthly(quotes: DataFrame) -> DataFrame:
 
 def stock_yearly(quotes: DataFrame) -> DataFrame:
     """Per ticker and calendar year, from daily rows: mean close and volatility, total volume."""
+    return stock_yearly_with_return(quotes).drop("yearly_return_pct")
+
+
+def stock_yearly_with_return(quotes: DataFrame) -> DataFrame:
+    """The yearly stock table with each year's return, in one aggregation."""
     return (quotes.groupBy(F.col("Ticker").alias("ticker"), "year_event")
             .agg(F.avg("Close").alias("avg_close_year"),
                  F.avg("volatility_7d").alias("avg_volatility_7d_year"),
-                 F.sum("Volume").alias("sum_volume_year")))
+                 F.sum("Volume").alias("sum_volume_year"),
+                 pct_change(F.max_by("Close", "Date"), F.min_by("Close", "Date")).alias("yearly_return_pct")))
 
 
 def period_returns(quotes: DataFrame, by: list[str]) -> DataFrame:

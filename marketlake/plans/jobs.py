@@ -12,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators.serving import MARTS, filter_mart
 from marketlake.plans import layers
 from marketlake.plans.queries import RunDate, study
-from marketlake.plans.study import as_date
+from marketlake.plans.study import Study, as_date
 from marketlake.sources import files, jdbc
 from marketlake.sources.feeds import Feeds
-from marketlake.sources.lake import Lake, fresh_folder
+from marketlake.sources.lake import Lake, checkpointed, fresh_folder
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -69,22 +70,47 @@ def in_process_database(spark: SparkSession) -> str:
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
+def published_lake(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> Lake:
+    """A new lake with the run date refined and its marts published."""
+    lake, d = new_lake(spark), as_date(run_date)
+    layers.silver_refine(lake, Feeds.load(spark, base_dir), d)
+    layers.gold_publish(lake, d)
+    return lake
+
+
 def jdbc_publish(spark: SparkSession, base_dir: str, url: str | None = None, schema: str = "marts",
                  properties: dict[str, str] | None = None, mode: str = "overwrite",
                  run_date: RunDate = None) -> DataFrame:
-    """Copy the five marts into a database schema; rows in the store per mart."""
-    marts = study(spark, base_dir, run_date).marts()
+    """Publish the five marts and copy them into a database schema; rows in the store per mart."""
+    marts = layers.published_marts(published_lake(spark, base_dir, run_date))
     return jdbc.publish_marts(marts, url or in_process_database(spark), schema, properties or DERBY, mode)
 
 
 def jdbc_read_marts(spark: SparkSession, base_dir: str, year: int | None = None, category: str | None = None,
                     url: str | None = None, schema: str = "marts", properties: dict[str, str] | None = None,
                     run_date: RunDate = None) -> DataFrame:
-    """Publish the marts to a database and read the top-products mart back with filters pushed down."""
-    url = url or in_process_database(spark)
-    props = properties or DERBY
-    jdbc_publish(spark, base_dir, url, schema, props, "overwrite", run_date).collect()
-    return jdbc.read_mart(spark, url, schema, "dm_top_products", props, year, category)
+    """Copy the top-products mart to a database and read it back with filters applied there."""
+    url, props, name = url or in_process_database(spark), properties or DERBY, "dm_top_products"
+    jdbc.publish_marts({name: study(spark, base_dir, run_date).marts()[name]}, url, schema, props)
+    return jdbc.read_mart(spark, url, schema, name, props, year, category)
+
+
+def mart_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each publication of the pricing mart changed its figures, read from the mart by its catalog name."""
+    feeds, lake, name = Feeds.load(spark, base_dir), new_lake(spark), "dm_product_pricing_strategy"
+    days = sorted(r.d for r in feeds.products.select(F.make_date("year", "month", "day").alias("d")).distinct().collect())
+    key, shown = ["run_date", "year_event", "category"], None
+    for day in days:
+        layers.publish_mart(lake, name, Study(feeds, day).pricing_yearly, day)
+        # The next publication replaces the mart, so its figures are kept now.
+        mart = checkpointed(lake.table(name).select(F.lit(day).alias("run_date"), *key[1:], "products_count", "avg_price"))
+        shown = mart if shown is None else shown.unionByName(mart)
+    following = F.coalesce(*[F.when(F.col("run_date") == a, F.lit(b)) for a, b in zip(days, days[1:])], F.lit(None).cast("date"))
+    before = (shown.withColumn("run_date", following).where("run_date IS NOT NULL")
+              .withColumnsRenamed({"products_count": "previous_count", "avg_price": "previous_avg_price"}))
+    change = (F.when(F.col("previous_count").isNull(), "added").when(F.col("products_count").isNull(), "removed").otherwise("kept"))
+    return (shown.join(before, key, "full")
+            .select(*key, "products_count", "previous_count", "avg_price", "previous_avg_price", change.alias("change")))
 
 
 def default_load_time(run_date: dt.date) -> dt.datetime:

@@ -16,10 +16,12 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.parsing import run_date as run_date_col
 from marketlake.operators import rollups
-from marketlake.operators.products import (TYPED_PRODUCT_COLUMNS, enrich_products, latest_load_key, raw_loads_until,
+from marketlake.operators.audit import load_audit
+from marketlake.operators.products import (TYPED_PRODUCT_COLUMNS, enrich_products, latest_versions, raw_loads_until,
                                            type_products)
 from marketlake.operators.quotes import with_quote_windows
 from marketlake.operators.serving import MARTS, stamp_publish_date
@@ -45,15 +47,16 @@ def land_file(lake: Lake, feed: str, path: str, run_date: dt.date | None = None,
     """Land one delivered CSV file into the feed's raw table; returns the rows written.
 
     The run date defaults to the date in the file name and the load time to
-    now (UTC).  The run date's partition is replaced, so landing a file again
-    never doubles its rows.
+    now.  Only this file's rows of the run date are replaced, so landing it
+    again never doubles them and other files of the same date stay.
     """
     if feed not in RAW_TABLES:
         raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(RAW_TABLES)}")
     run_date = run_date or date_in_name(path)
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     raw = with_lineage(read_delivery(lake.spark, path), run_date, loaded_at, base_name(path))
-    return lake.write_partition(raw, RAW, RAW_TABLES[feed], run_date)
+    # One task may have parsed the file; the hint spreads a large one over many before it is written.
+    return lake.write_partition(raw.hint("rebalance"), RAW, RAW_TABLES[feed], run_date, base_name(path))
 
 
 def bronze_ingest(lake: Lake, deliveries: Sequence[tuple[str, str]], run_date: dt.date | None = None,
@@ -63,24 +66,8 @@ def bronze_ingest(lake: Lake, deliveries: Sequence[tuple[str, str]], run_date: d
     for feed, path in deliveries:
         d = run_date or date_in_name(path)
         rows.append((feed, d, land_file(lake, feed, path, d, loaded_at)))
-    return lake.spark.createDataFrame(rows, _RESULT_LANDED)
-
-
-def landed_dates(lake: Lake, feed: str) -> set[dt.date]:
-    """Run dates whose raw partition of ``feed`` was completely written."""
-    out = set()
-    base = lake.path(RAW, RAW_TABLES[feed])
-    for y in list_files(lake.spark, base):
-        for m in list_files(lake.spark, y):
-            for d in list_files(lake.spark, m):
-                try:
-                    date = dt.date(int(base_name(y).split("=")[1]), int(base_name(m).split("=")[1]),
-                                   int(base_name(d).split("=")[1]))
-                except (IndexError, ValueError):
-                    continue
-                if lake.has_partition(RAW, RAW_TABLES[feed], date):
-                    out.add(date)
-    return out
+    return (lake.spark.createDataFrame(rows, _RESULT_LANDED).groupBy("feed", "run_date")
+            .agg(F.sum("rows_written").alias("rows_written")))
 
 
 # -- catalogue ---------------------------------------------------------------------------------------
@@ -93,81 +80,86 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
 
 
-def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str,
-                     buckets: int = CATALOGUE_BUCKETS) -> int:
+def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, buckets: int = CATALOGUE_BUCKETS) -> int:
     """Merge typed catalogue rows into the catalogue table: one row per product id, latest load winning.
 
     The table is partitioned by a hash bucket of the product id; only the
     buckets the new rows touch are read, merged and replaced, so a load
     rewrites the part of the catalogue it changes and never appends
     duplicates.  The merged buckets are first written as a staged table and
-    logged under ``merge_id`` (the load's run date, or a stream's batch); if
-    a run stops while replacing buckets, the next run with the same id
-    replaces them from the staged table instead of merging again.  Returns
-    the catalogue's row count.
+    logged under ``merge_id``.  If a run stops while replacing buckets, the
+    next merge, whatever it brings, first replaces them from the staged table,
+    so no product is lost in between.  Returns the catalogue's row count.
     """
     spark = lake.spark
     target = lake.path(REFINED, CATALOGUE)
     log = lake.path(REFINED, "catalogue_merges")
     merge_id = str(merge_id)
-    staged = _unfinished_merge(lake, log, merge_id)
-    if staged is None:
+    resumed = _unfinished_merges(lake, log)
+    for earlier, staged in resumed:
+        _replace_buckets(spark, target, log, earlier, staged)
+    if merge_id not in dict(resumed):
         incoming = (typed.where(F.col("product_id").isNotNull()).select(*TYPED_PRODUCT_COLUMNS)
                     .withColumn("bucket", _bucket(buckets)))
         touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
         rows = incoming
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        if path_exists(spark, target):
             current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
             rows = current.select(*TYPED_PRODUCT_COLUMNS, "bucket").unionByName(incoming)
-        merged = (rows.groupBy("bucket", "product_id")
-                  .agg(F.min(latest_load_key(TYPED_PRODUCT_COLUMNS, "price")).alias("best"))
-                  .select("best.row.*", "bucket"))
+        merged = latest_versions(rows, ["bucket", "product_id"], TYPED_PRODUCT_COLUMNS, "price").withColumn("bucket", _bucket(buckets))
         staged = fresh_folder(spark, "marketlake-catalogue-merge")
         merged.write.option("compression", "snappy").parquet(staged)
         _log_merge(spark, log, merge_id, "staged", staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy").partitionBy("bucket").parquet(target))
+        _replace_buckets(spark, target, log, merge_id, staged)
+    return spark.read.parquet(target).count() if path_exists(spark, target) else 0
+
+
+def _replace_buckets(spark, target: str, log: str, merge_id: str, staged: str) -> None:
+    rows = spark.read.parquet(staged)
+    if not rows.isEmpty():
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("compression", "snappy").partitionBy("bucket").parquet(target))
     _log_merge(spark, log, merge_id, "done", staged)
-    return spark.read.parquet(target).count()
 
 
 def _log_merge(spark, log: str, merge_id: str, state: str, staged: str) -> None:
-    (spark.createDataFrame([(str(merge_id), state, staged)], "merge_id string, state string, staged string")
-     .withColumn("at", F.current_timestamp()).write.mode("append").parquet(log))
+    (spark.createDataFrame([(merge_id, state, staged)], "merge_id string, state string, staged string")
+     .withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log))
 
 
-def _unfinished_merge(lake: Lake, log: str, merge_id: str) -> str | None:
-    """The staged table of a merge with ``merge_id`` that was staged but not finished, if any."""
+def _unfinished_merges(lake: Lake, log: str) -> list[tuple[str, str]]:
+    """Id and staged table of every merge that was staged but not finished, oldest first."""
     if not path_exists(lake.spark, log):
-        return None
-    last = (lake.spark.read.parquet(log).where(F.col("merge_id") == F.lit(merge_id))
-            .orderBy(F.col("at").desc(), F.col("state").desc()).limit(1).collect())
-    return last[0].staged if last and last[0].state == "staged" else None
+        return []
+    open_ = (lake.spark.read.parquet(log).groupBy("merge_id", "staged")
+             .agg(F.min("at").alias("at"), F.count_if(F.col("state") == "done").alias("done")).where("done = 0"))
+    return [(r.merge_id, r.staged) for r in open_.orderBy("at").collect()]
 
 
-def merged_dates(lake: Lake) -> set[dt.date]:
-    """Run dates whose load has been merged into the catalogue."""
+def _merged(lake: Lake) -> set[str]:
+    """Ids of the finished merges."""
     log = lake.path(REFINED, "catalogue_merges")
     if not path_exists(lake.spark, log):
         return set()
-    ids = {r[0] for r in lake.spark.read.parquet(log).where(F.col("state") == "done")
-           .select("merge_id").distinct().collect()}
-    return {dt.date.fromisoformat(i) for i in ids if len(i) == 10 and i[4] == "-"}
+    return {r[0] for r in lake.spark.read.parquet(log).where("state = 'done'").select("merge_id").distinct().collect()}
 
 
 def sync_catalogue(lake: Lake, feeds: Feeds, run_date: dt.date) -> int:
     """Merge every load up to ``run_date`` not merged yet into the catalogue; returns its size.
 
     Merging is order-independent (the latest load wins whatever order loads
-    arrive in), so late or re-delivered loads can be merged whenever they land.
+    arrive in), so late loads can be merged whenever they land.  A load is
+    known by its date, rows and last load time: one that was landed again or
+    has grown is merged again.
     """
-    done = merged_dates(lake)
-    size = None
-    for d in run_dates(feeds):
-        if d <= run_date and d not in done:
-            load = feeds.products.where((F.col("year") == d.year) & (F.col("month") == d.month)
-                                        & (F.col("day") == d.day))
-            size = upsert_catalogue(lake, type_products(load, feeds.categories), d)
+    loads = (raw_loads_until(feeds.products, run_date).groupBy("year", "month", "day")
+             .agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_ts").cast("string").alias("at")).collect())
+    done, size = _merged(lake), None
+    for y, m, d, n, at in sorted(loads):
+        merge_id = f"{dt.date(y, m, d)} {n} {at}"
+        if merge_id not in done:
+            load = feeds.products.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+            size = upsert_catalogue(lake, type_products(load, feeds.categories), merge_id)
     if size is None:
         size = read_catalogue(lake).count() if path_exists(lake.spark, lake.path(REFINED, CATALOGUE)) else 0
     return size
@@ -187,7 +179,8 @@ def _write(lake: Lake, df: DataFrame, table: str, run_date: dt.date, counts: dic
 def silver_refine(lake: Lake, feeds: Feeds, run_date: dt.date) -> DataFrame:
     """Refine raw loads up to ``run_date`` into the nine refined tables of that run date.
 
-    Returns one row per table with the rows written.  Only run-date
+    Returns one row per table with the rows written; the load's counts are
+    recorded beside them in the table ``load_audit``.  Only run-date
     partitions of ``run_date`` are replaced.
     """
     spark = lake.spark
@@ -210,6 +203,11 @@ def silver_refine(lake: Lake, feeds: Feeds, run_date: dt.date) -> DataFrame:
     finally:
         quote_verdicts.unpersist()
 
+    verdicts = [lake.read_partition(REFINED, f"silver_{t}", run_date).select("validation_errors", "is_valid").unionByName(
+        lake.read_partition(REFINED, f"reject_{t}", run_date).select("validation_errors", "is_valid")) for t in ("products", "quotes")]
+    audit = load_audit(feeds.products, verdicts[0], feeds.quotes, verdicts[1], feeds.tracked, run_date)
+    lake.write_partition(audit, REFINED, "load_audit", run_date)
+
     products = lake.read_partition(REFINED, "silver_products", run_date).drop("year", "month", "day")
     quotes = lake.read_partition(REFINED, "silver_quotes", run_date).drop("year", "month", "day")
     _write(lake, rollups.pricing_yearly(products), "pricing_yearly", run_date, counts)
@@ -234,11 +232,15 @@ def gold_publish(lake: Lake, run_date: dt.date, published: dt.date | None = None
     published = published or run_date
     rows = []
     for name, spec in MARTS.items():
-        source = refined_table(lake, spec.source, run_date)
-        rows.append((name, lake.replace_table(stamp_publish_date(source, published), GOLD, name)))
+        rows.append((name, publish_mart(lake, name, refined_table(lake, spec.source, run_date), published)))
     return lake.spark.createDataFrame(rows, "mart_name string, rows_published bigint")
 
 
+def publish_mart(lake: Lake, name: str, rows: DataFrame, published: dt.date) -> int:
+    """Replace one mart with ``rows``, stamped with the publishing date; the rows written."""
+    return lake.replace_table(stamp_publish_date(rows, published), GOLD, name)
+
+
 def read_mart(lake: Lake, name: str) -> DataFrame:
     if name not in MARTS:
         raise ValueError(f"unknown mart {name!r}")
@@ -249,11 +251,18 @@ def published_marts(lake: Lake) -> dict[str, DataFrame]:
     return {name: read_mart(lake, name) for name in MARTS}
 
 
+def raw_table(lake: Lake, feed: str) -> DataFrame:
+    """A feed's landed rows with all its source columns and lineage."""
+    columns = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS[feed])
+    return lake.read(RAW, RAW_TABLES[feed], T.StructType.fromDDL(
+        f"{columns}, ingestion_ts timestamp, year int, month int, day int, source_file string"))
+
+
 # -- orchestration -----------------------------------------------------------------------------------
 
 def raw_feeds(lake: Lake, categories: Sequence[str], tracked: Sequence[str], primary: Sequence[str]) -> Feeds:
-    """The landed raw tables as the refining job's input."""
-    return Feeds(products=lake.read(RAW, RAW_TABLES["products"]), quotes=lake.read(RAW, RAW_TABLES["quotes"]),
+    """The landed raw tables as the refining job's input; columns that a delivery lacked are NULL in its rows."""
+    return Feeds(products=raw_table(lake, "products"), quotes=raw_table(lake, "quotes"),
                  categories=tuple(categories), tracked=tuple(tracked), primary=tuple(primary))
 
 
@@ -269,10 +278,9 @@ def daily_refresh(lake: Lake, drops: dict[str, str], run_date: dt.date, categori
     the work without duplicates.
     """
     for feed, folder in drops.items():
-        done = landed_dates(lake, feed)
         for path in list_files(lake.spark, folder):
             d = date_in_name(path)
-            if d <= run_date and d not in done:
+            if d <= run_date and not lake.has_partition(RAW, RAW_TABLES[feed], d, base_name(path)):
                 land_file(lake, feed, path, d, loaded_at)
     raw = raw_feeds(lake, categories, tracked, primary)
     sync_catalogue(lake, raw, run_date)
@@ -306,8 +314,7 @@ def backfill_run_dates(lake: Lake, feeds: Feeds) -> DataFrame:
         if lake.has_partition(REFINED, "backfill_status", d):
             continue
         counts = {r["table_name"]: r["rows_written"] for r in silver_refine(lake, feeds, d).collect()}
-        sync_catalogue(lake, feeds, d)
-        snapshot = Study(feeds, d).latest_product_snapshot.count()
+        snapshot = sync_catalogue(lake, feeds, d)
         status = spark.createDataFrame([(d, counts["silver_products"], counts["reject_products"],
                                          counts["silver_quotes"], counts["reject_quotes"], snapshot)], _BACKFILL)
         lake.write_partition(status, REFINED, "backfill_status", d)

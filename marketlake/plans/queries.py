@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import parsing as P
-from marketlake.operators import audit, insights, rollups, serving
+from marketlake.operators import audit, insights, rollups, serving, trends
 from marketlake.operators.quotes import moving_average
+from marketlake.plans import layers
 from marketlake.plans.study import Study, as_date
-from marketlake.sources.feeds import Feeds
+from marketlake.sources.feeds import Feeds, read_table
+from marketlake.sources.lake import Lake, checkpointed, fresh_folder
 
 RunDate = dt.date | str | None
 
@@ -41,6 +43,14 @@ def branching_study(spark: SparkSession, base_dir: str, run_date: RunDate = None
     return study(spark, base_dir, run_date, universe).materialized(*tables, columns=ANALYSIS_COLUMNS)
 
 
+def written(study: Study, table: str) -> DataFrame:
+    """Write one refined table's partition of the study's run date in a new lake; its rows read back."""
+    spark = study.feeds.products.sparkSession
+    lake = Lake(spark, fresh_folder(spark, "marketlake-lake"))
+    lake.write_partition(getattr(study, table), layers.REFINED, table, study.as_of)
+    return layers.refined_table(lake, table, study.as_of)
+
+
 # -- typing, deduplication, validation ---------------------------------------------------------------
 
 def typed_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,8 +59,10 @@ def typed_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_product_snapshot(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
-    """Current catalogue: one row per product id, the version from the latest load winning."""
-    return study(spark, base_dir, run_date).latest_product_snapshot
+    """Current catalogue, each load merged into its table: one row per product id, the latest load winning."""
+    lake = Lake(spark, fresh_folder(spark, "marketlake-lake"))
+    layers.sync_catalogue(lake, Feeds.load(spark, base_dir), as_date(run_date))
+    return layers.read_catalogue(lake)
 
 
 def product_verdicts(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
@@ -60,12 +72,12 @@ def product_verdicts(spark: SparkSession, base_dir: str, run_date: RunDate = Non
 
 def silver_products(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Valid catalogue products with price tier and premium and luxury flags."""
-    return study(spark, base_dir, run_date).silver_products
+    return written(study(spark, base_dir, run_date), "silver_products")
 
 
 def reject_products(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Catalogue rows that fail validation, with their error codes."""
-    return study(spark, base_dir, run_date).reject_products
+    return written(study(spark, base_dir, run_date), "reject_products")
 
 
 def typed_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,12 +92,12 @@ def quote_verdicts(spark: SparkSession, base_dir: str, run_date: RunDate = None)
 
 def silver_quotes(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Valid tracked quotes with previous close, return, seven-row mean and volatility."""
-    return study(spark, base_dir, run_date).silver_quotes
+    return written(study(spark, base_dir, run_date), "silver_quotes")
 
 
 def reject_quotes(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Tracked or ticker-less quotes that fail validation, with their error codes."""
-    return study(spark, base_dir, run_date).reject_quotes
+    return written(study(spark, base_dir, run_date), "reject_quotes")
 
 
 def universe_quotes(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
@@ -107,22 +119,22 @@ def pricing_yearly_exact(spark: SparkSession, base_dir: str, run_date: RunDate =
 
 def stock_monthly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Per tracked ticker and month: mean close, total volume, mean volatility."""
-    return study(spark, base_dir, run_date).stock_monthly
+    return written(study(spark, base_dir, run_date), "stock_monthly")
 
 
 def stock_yearly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Per tracked ticker and year: mean close, mean volatility, total volume."""
-    return study(spark, base_dir, run_date).stock_yearly
+    return written(study(spark, base_dir, run_date), "stock_yearly")
 
 
 def product_stock_yearly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Yearly pricing per category beside the tracked stock's yearly measures."""
-    return study(spark, base_dir, run_date).product_stock_yearly
+    return written(study(spark, base_dir, run_date), "product_stock_yearly")
 
 
 def top_products(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """The ten dearest valid products per category and release year."""
-    return study(spark, base_dir, run_date).top_products
+    return written(study(spark, base_dir, run_date), "top_products")
 
 
 def universe_monthly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
@@ -132,9 +144,7 @@ def universe_monthly(spark: SparkSession, base_dir: str, run_date: RunDate = Non
 
 def universe_yearly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Yearly close, volatility, volume and return of every ticker in the feed."""
-    s = branching_study(spark, base_dir, run_date, universe=True, tables=("silver_quotes",))
-    returns = s.yearly_return.select("ticker", "year_event", "yearly_return_pct")
-    return s.stock_yearly.join(returns, ["ticker", "year_event"], "left")
+    return rollups.stock_yearly_with_return(study(spark, base_dir, run_date, universe=True).silver_quotes)
 
 
 def moving_average_30(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
@@ -260,7 +270,44 @@ def late_quote_revisions(spark: SparkSession, base_dir: str, run_date: RunDate =
 
 def load_audit(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Rows read, filtered, deduplicated, kept and rejected per feed, and rejects per rule."""
-    return study(spark, base_dir, run_date).load_audit
+    return written(study(spark, base_dir, run_date), "load_audit")
+
+
+# -- trends ------------------------------------------------------------------------------------------
+
+def reject_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of rejected rows per feed, run date and rule, and its change since the load before."""
+    s = study(spark, base_dir)
+    return trends.reject_trend(s.typed_products, s.typed_quotes, s.feeds.categories, s.feeds.tracked)
+
+
+def reject_followup(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Every product ever rejected: since when, for which rules last, and which delivery cured it."""
+    s = study(spark, base_dir, run_date)
+    return trends.reject_followup(s.typed_products_until, s.feeds.categories, s.as_of)
+
+
+def category_price_index(spark: SparkSession, base_dir: str, run_date: RunDate = None, base_year: int | None = None) -> DataFrame:
+    """Yearly price index per category with 100 in a common base year."""
+    return trends.category_price_index(study(spark, base_dir, run_date).pricing_yearly_exact, base_year)
+
+
+def price_mix_effect(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Yearly change in mean price split into price and category mix, beside the primary stock's return."""
+    s = study(spark, base_dir, run_date)
+    return trends.price_mix_effect(checkpointed(s.pricing_yearly_exact), s.yearly_return, s.feeds.primary)
+
+
+def market_adjusted_returns(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """The primary stock's daily returns against the mean of all other tickers, per year."""
+    s = branching_study(spark, base_dir, run_date, universe=True, tables=("silver_quotes",))
+    return trends.market_adjusted_returns(s.silver_quotes, s.feeds.primary)
+
+
+def launch_window_returns(spark: SparkSession, base_dir: str, run_date: RunDate = None, days: int = 7) -> DataFrame:
+    """The primary stock's return after months with product launches against months without."""
+    s = study(spark, base_dir, run_date)
+    return trends.launch_window_returns(s.silver_quotes, read_table(spark, base_dir, "launch_events"), s.feeds.primary, days)
 
 
 # -- serving -----------------------------------------------------------------------------------------

@@ -3,9 +3,8 @@
 The raw tables arrive as Parquet with every source column as text plus the
 load lineage (``year, month, day`` of the run date, ``ingestion_ts``,
 ``source_file``).  The allowlist and the tracked tickers are configuration:
-they are read once, checked to be small, and passed to the operators as
-literal parameters so that category and ticker matching stay simple column
-expressions instead of joins.
+they are read once and passed to the operators as parameters, so that category
+and ticker matching stay simple column expressions that reach the scan.
 """
 
 from __future__ import annotations
@@ -20,9 +19,6 @@ QUOTE_FEED = "quote_feed"
 CATEGORY_ALLOWLIST = "category_allowlist"
 TRACKED_TICKERS = "tracked_tickers"
 
-# Reference tables larger than this are not configuration; refuse them.
-MAX_REFERENCE_ROWS = 10_000
-
 PRODUCT_SOURCE_COLUMNS = ["product_id", "category", "model_name", "release_year", "release_month", "price", "rating",
                           "review_count", "storage", "ram", "screen_size", "cpu", "description"]
 QUOTE_SOURCE_COLUMNS = ["Date", "Ticker", "Open", "High", "Low", "Close", "Volume"]
@@ -37,22 +33,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def _small_column(df: DataFrame, column: str, what: str) -> list:
-    rows = df.select(column).limit(MAX_REFERENCE_ROWS + 1).collect()
-    if len(rows) > MAX_REFERENCE_ROWS:
-        raise ValueError(f"{what} has more than {MAX_REFERENCE_ROWS} rows; it is not a reference table")
-    return [r[0] for r in rows]
-
-
 def allowed_categories(allowlist: DataFrame) -> list[str]:
     """Canonical category spellings from the allowlist, in table order."""
-    return [c for c in _small_column(allowlist, "category", "category allowlist") if c is not None]
+    return [r.category for r in allowlist.select("category").collect() if r.category is not None]
 
 
 def tickers(tracked: DataFrame, primary_only: bool = False) -> list[str]:
     """Tracked tickers (optionally only primary ones), sorted."""
     df = tracked.where(F.col("is_primary")) if primary_only else tracked
-    return sorted(t for t in _small_column(df, "ticker", "tracked tickers") if t is not None)
+    return sorted(r.ticker for r in df.select("ticker").collect() if r.ticker is not None)
 
 
 @dataclass(frozen=True)

@@ -9,27 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.sources.lake import PARTITION_COLUMNS
+from marketlake.sources.lake import PARTITION_COLUMNS, partition_suffix
 
 _DATE_IN_NAME = re.compile(r"(\d{4})(\d{2})(\d{2})")
 
 
-def read_delivery(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a headered CSV delivery with every column as text.
+def read_delivery(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read a headered CSV delivery, a file or a folder of part files, with every column as text under its header name.
 
-    Quoted fields may hold commas, quotes (doubled) and line breaks.  With
-    ``columns`` the text schema is declared instead of taken from the
-    header, which streaming reads require.
+    Quoted fields may hold commas, quotes (doubled) and line breaks.  A file
+    whose fields may hold line breaks is parsed by one task; for large files
+    without any, ``line_breaks=False`` lets several tasks share a file.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-              .option("mode", "PERMISSIVE"))
-    if columns is not None:
-        reader = reader.schema(text_schema(columns))
-    return reader.csv(path)
-
-
-def text_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    return (spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"')
+            .option("maxCharsPerColumn", -1).csv(path))
 
 
 def base_name(path: str) -> str:
@@ -46,7 +39,8 @@ def date_in_name(path: str) -> dt.date:
 
 def with_lineage(df: DataFrame, run_date: dt.date, loaded_at: dt.datetime, source_file: str | Column) -> DataFrame:
     """Stamp the load: run-date ``year, month, day`` (replacing source columns of those names),
-    the load time and the delivered file's base name."""
+    the load time (UTC unless it names another zone) and the delivered file's base name."""
+    loaded_at = loaded_at if loaded_at.tzinfo else loaded_at.replace(tzinfo=dt.timezone.utc)
     src = F.lit(source_file) if isinstance(source_file, str) else source_file
     return df.drop(*PARTITION_COLUMNS).withColumns({
         "year": F.lit(run_date.year).cast("int"),
@@ -69,8 +63,9 @@ def export_parquet(df: DataFrame, target: str, run_date: dt.date, mode: str = "a
         "month": F.lit(run_date.month).cast("int"),
         "day": F.lit(run_date.day).cast("int"),
     })
-    (stamped.write.mode(mode).option("compression", "snappy").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS).parquet(target))
+    # Written into the partition's own folder, so that even no rows replace the earlier ones.
+    (stamped.drop(*PARTITION_COLUMNS).write.mode(mode).option("compression", "snappy")
+     .parquet(f"{target}/{partition_suffix(run_date)}"))
     spark = df.sparkSession
     back = spark.read.parquet(target)
     return back.where((F.col("year") == run_date.year) & (F.col("month") == run_date.month)
@@ -78,30 +73,31 @@ def export_parquet(df: DataFrame, target: str, run_date: dt.date, mode: str = "a
 
 
 def plain_decimal_text(c: Column) -> Column:
-    """A double as plain decimal text with the digits needed to read it back exactly; NULL stays NULL.
+    """A double as plain decimal text with all digits needed to read it back exactly; NULL stays NULL.
 
-    Spark would print large and small doubles in scientific notation; going
-    through a decimal of enough scale keeps the shortest round-trip digits
-    in plain notation, and trailing zeros are removed.
+    Spark prints large and small doubles in scientific notation; here the
+    point moves to its place and zeros fill the gap.
     """
-    def as_text(scale: int) -> Column:
-        text = c.cast(T.DecimalType(38, scale)).cast("string")
-        return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-
-    mag = F.abs(c)
-    return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(mag < F.lit(1e8), as_text(30))
-            .when(mag < F.lit(1e28), as_text(10))
-            .otherwise(c.cast("string")))
+    text = c.cast("string")
+    part = lambda group: F.regexp_extract(text, r"^-?([0-9]+)\.([0-9]+)E(-?[0-9]+)$", group)
+    digits = F.concat(part(1), part(2))
+    point = F.length(part(1)) + F.coalesce(part(3).try_cast("int"), F.lit(0))
+    moved = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits))))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))))
+    plain = F.when(text.contains("E"), F.concat(F.when(text.startswith("-"), "-").otherwise(""), moved)).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 
 def export_csv(df: DataFrame, target: str) -> None:
-    """Write headered CSV files: doubles as plain decimal text, NULL as an empty field."""
+    """Write headered CSV files: doubles as plain decimal text, NULL as an empty field, text with all its spaces."""
     out = df.select(*[plain_decimal_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.DoubleType)
                       else F.col(f.name) for f in df.schema.fields])
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
+    (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
 
 
 def read_csv_export(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its header and the given column types."""
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(target)
+    """Read an export back: columns found by their header names and cast to the given types."""
+    text = read_delivery(spark, target)
+    return text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -4,7 +4,8 @@ Layout: ``<root>/<layer>/<table>/year=Y/month=M/day=D/part-*.parquet`` for
 run-date partitioned layers (raw, refined) and ``<root>/gold/<mart>`` for the
 published marts.  Writing a run date replaces exactly that partition's
 directory, even when the new contents are empty, so reruns never append
-duplicates and other run dates are untouched.
+duplicates and other run dates are untouched.  Raw tables are partitioned by the
+delivered file as well, so several files of one run date stand side by side.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARTITION_COLUMNS = ("year", "month", "day")
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -79,13 +81,22 @@ def _write_counted(df: DataFrame, target: str) -> int:
     return int(seen.get["rows"])
 
 
+def _escaped(value: str) -> str:
+    """A text as it stands in a partition folder's name."""
+    return re.sub(r"""["#%'*/:=?\\\x7f{\[\]^\x00-\x1f]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
 @dataclass(frozen=True)
 class Lake:
-    """Tables of one study under ``root``, registered in catalog database ``database``."""
+    """Tables of one study under ``root``, registered in catalog database ``database``.
+
+    ``location`` is where the database keeps tables of its own, if it has to be created.
+    """
 
     spark: SparkSession
     root: str
     database: str = "marketlake"
+    location: str | None = None
 
     def __post_init__(self):
         if not _IDENTIFIER.match(self.database):
@@ -93,46 +104,88 @@ class Lake:
 
     def ensure_database(self) -> None:
         """Create the catalog namespace if it does not exist."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        place = f" LOCATION '{self.location}'" if self.location else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{place}")
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def _register(self, layer: str, table: str) -> None:
-        name = f"`{self.database}`.`{table}`"
+    def table(self, name: str) -> DataFrame:
+        """A table of this lake by its catalog name."""
+        return self.spark.table(f"`{self.database}`.`{name}`")
+
+    def _location(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{self.database}`.`{name}`").where("col_name = 'Location'").collect()
+        return rows[0].data_type if rows else None
+
+    def _register(self, layer: str, table: str, written: DataFrame, partition: dict[str, int | str]) -> None:
+        """Make the catalog name show what this lake holds, ``written`` having just been added.
+
+        The table is created again if the name belongs to another lake or the
+        written rows have a column it lacks; otherwise only the new partition
+        is added.  Data files are never touched.
+        """
+        name, path = f"`{self.database}`.`{table}`", self.path(layer, table)
         self.ensure_database()
-        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+        fs, p = hadoop_fs(self.spark, path)
+        own = self._location(table) == str(fs.makeQualified(p).toString())
+        if own and set(written.columns) <= set(self.table(table).columns):
+            if partition:
+                values = ", ".join(f"`{k}` = {v}" if isinstance(v, int) else f"`{k}` = {_quoted(v)}" for k, v in partition.items())
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values})")
             self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'")
-
-    def write_partition(self, df: DataFrame, layer: str, table: str, run_date: dt.date) -> int:
+            return
+        known = self.table(table).schema.fields if own else self.read(layer, table).schema.fields
+        fields = {f.name: f.dataType.simpleString() for f in [*known, *written.schema.fields] if f.name not in partition}
+        fields |= {k: "int" if isinstance(v, int) else "string" for k, v in partition.items()}
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({', '.join(f'`{k}` {t}' for k, t in fields.items())}) USING parquet"
+                       + (f" PARTITIONED BY ({', '.join(partition)})" if partition else "") + f" LOCATION {_quoted(path)}")
+        if partition:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+    def write_partition(self, df: DataFrame, layer: str, table: str, run_date: dt.date,
+                        source_file: str | None = None) -> int:
         """Replace the run date's partition of ``table`` with ``df`` and return its row count.
 
         Columns named ``year``, ``month`` or ``day`` are dropped: the partition
-        path carries the run date.  An empty ``df`` still replaces the
-        partition, leaving it empty.
+        path carries the run date.  With ``source_file``, the table is also
+        partitioned by that column and only the file's rows are replaced.  An
+        empty ``df`` still replaces the partition, leaving it empty.
         """
+        partition: dict[str, int | str] = dict(zip(PARTITION_COLUMNS, (run_date.year, run_date.month, run_date.day)))
         target = f"{self.path(layer, table)}/{partition_suffix(run_date)}"
-        rows = _write_counted(df.drop(*PARTITION_COLUMNS), target)
-        self._register(layer, table)
+        if source_file is not None:
+            partition["source_file"] = source_file
+            target += f"/source_file={_escaped(source_file)}"
+        df = df.drop(*partition)
+        rows = _write_counted(df, target)
+        self._register(layer, table, df, partition)
         return rows
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """All partitions of a run-date partitioned table."""
-        return self.spark.read.parquet(self.path(layer, table))
+    def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """All partitions of a table, with every column any of them has, or with the declared ``schema``."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+        return reader.parquet(self.path(layer, table))
 
     def read_partition(self, layer: str, table: str, run_date: dt.date) -> DataFrame:
-        """One run date's partition, read through partition pruning."""
-        return (self.read(layer, table)
-                .where((F.col("year") == run_date.year) & (F.col("month") == run_date.month)
-                       & (F.col("day") == run_date.day)))
+        """One run date's partition, listing no other."""
+        path = self.path(layer, table)
+        return self.spark.read.option("basePath", path).parquet(f"{path}/{partition_suffix(run_date)}")
 
-    def has_partition(self, layer: str, table: str, run_date: dt.date) -> bool:
-        return path_exists(self.spark, f"{self.path(layer, table)}/{partition_suffix(run_date)}/_SUCCESS")
+    def has_partition(self, layer: str, table: str, run_date: dt.date, source_file: str | None = None) -> bool:
+        """Whether the run date's partition, or one file's part of it, was completely written."""
+        part = "" if source_file is None else f"/source_file={_escaped(source_file)}"
+        return path_exists(self.spark, f"{self.path(layer, table)}/{partition_suffix(run_date)}{part}/_SUCCESS")
 
     def replace_table(self, df: DataFrame, layer: str, table: str) -> int:
         """Overwrite a whole table (used for marts) and return its row count."""
         rows = _write_counted(df, self.path(layer, table))
-        self._register(layer, table)
+        self._register(layer, table, df, {})
         return rows
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

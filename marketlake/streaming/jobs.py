@@ -4,16 +4,15 @@ Every query keeps its progress in a checkpoint folder, so a restart resumes
 where it stopped: the file sources remember which files were processed, and
 stateful aggregations keep their state in the state store.
 
-* Landing (:func:`land_deliveries`) reads CSV files as they appear in a drop
-  folder with a declared text schema, one file per micro-batch, and replaces
-  the file's run-date partition, so replaying a batch after a failure writes
-  the same partition again instead of appending.
-* The catalogue (:func:`catalogue_snapshot`) and the refined quotes
-  (:func:`refine_quotes`) keep, per key, the minimum of the latest-load-wins
-  survivor key as streaming state; a late row from an older load never beats
-  a newer version.  The catalogue runs in update mode and upserts only the
-  products that changed into the bucketed catalogue table.  The refined
-  quotes write their complete tables each trigger, which makes every batch
+* Landing (:func:`land_deliveries`) lands CSV files as they appear in a drop
+  folder, one file per micro-batch, and replaces the file's own part of the raw
+  table, so replaying a batch after a failure writes the same part again
+  instead of appending.
+* The catalogue (:func:`catalogue_snapshot`) merges each micro-batch into the
+  bucketed catalogue table; a late row from an older load never beats a newer
+  version.
+* The refined quotes (:func:`refine_quotes`) keep, per ticker and day, the
+  minimum of the latest-load-wins survivor key as streaming state.  They write their complete tables each trigger, which makes every batch
   idempotent; windows and the monthly rollup are recomputed from the
   deduplicated days in the same batch, so a late correction revises every
   window value it affects.
@@ -32,12 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions import parsing as P
-from marketlake.operators.products import TYPED_PRODUCT_COLUMNS, latest_load_key, type_products
+from marketlake.operators.products import latest_load_key, type_products
 from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS, select_tickers, type_quotes, with_quote_windows
 from marketlake.operators.rollups import stock_monthly
 from marketlake.operators.validation import quote_rules, with_verdict
-from marketlake.plans.layers import CATALOGUE_BUCKETS, RAW, RAW_TABLES, upsert_catalogue
-from marketlake.sources.files import base_name, date_in_name, text_schema, with_lineage
+from marketlake.plans.layers import CATALOGUE_BUCKETS, RAW_TABLES, land_file, raw_table, upsert_catalogue
 from marketlake.sources.lake import Lake
 
 MICROS_PER_DAY = 86_400_000_000
@@ -61,37 +59,31 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str) -> StreamingQuer
 
 # -- landing -------------------------------------------------------------------------------------------
 
-def land_deliveries(lake: Lake, feed: str, drop_folder: str, columns: Sequence[str], checkpoint: str,
-                    loaded_at: dt.datetime | None = None, files_per_batch: int = 1) -> StreamingQuery:
+def land_deliveries(lake: Lake, feed: str, drop_folder: str, checkpoint: str, loaded_at: dt.datetime | None = None,
+                    files_per_batch: int = 1) -> StreamingQuery:
     """Land each CSV file that arrives in ``drop_folder`` into the feed's raw table.
 
-    The run date is the date in the file's name.  Processes what is there
-    and stops; run it again (same checkpoint) to pick up newer files.
+    The stream only tells which files are new; each is landed as the batch job
+    lands it, its columns found by header name and its run date in the file's
+    name.  Processes what is there and stops; run it again (same checkpoint)
+    to pick up newer files.
     """
-    spark = lake.spark
-    stream = (spark.readStream.schema(text_schema(list(columns))).option("header", True)
-              .option("multiLine", True).option("escape", '"').option("maxFilesPerTrigger", files_per_batch)
-              .csv(drop_folder).withColumn("_file", F.col("_metadata.file_path")))
+    arrived = (lake.spark.readStream.format("binaryFile")
+               .schema("path string, modificationTime timestamp, length long, content binary")
+               .option("maxFilesPerTrigger", files_per_batch).load(drop_folder).select("path"))
 
     def land(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for (path,) in batch.select("_file").distinct().collect():
-                d = date_in_name(path)
-                at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                rows = with_lineage(batch.where(F.col("_file") == path).drop("_file"), d, at, base_name(path))
-                lake.write_partition(rows, RAW, RAW_TABLES[feed], d)
-        finally:
-            batch.unpersist()
+        for (path,) in batch.collect():
+            land_file(lake, feed, path, loaded_at=loaded_at)
 
-    return _start(stream, checkpoint, land, "append")
+    return _start(arrived, checkpoint, land, "append")
 
 
 def landed_counts(lake: Lake) -> DataFrame:
     """Rows of each feed's raw table per run date."""
     parts = []
-    for feed, table in RAW_TABLES.items():
-        parts.append(lake.read(RAW, table).groupBy(F.lit(feed).alias("feed"), P.run_date().alias("run_date"))
+    for feed in RAW_TABLES:
+        parts.append(raw_table(lake, feed).groupBy(F.lit(feed).alias("feed"), P.run_date().alias("run_date"))
                      .agg(F.count(F.lit(1)).alias("rows_written")))
     return parts[0].unionByName(parts[1])
 
@@ -126,20 +118,17 @@ def catalogue_snapshot(products: DataFrame, categories: Sequence[str], lake: Lak
                        buckets: int = CATALOGUE_BUCKETS) -> StreamingQuery:
     """Keep the lake's catalogue table current (latest load wins per product id) as rows arrive.
 
-    The state store keeps each product's best version; every micro-batch
-    emits only the products whose version changed, and those are upserted
-    into the bucketed catalogue table, rewriting only the buckets they touch.
-    A replayed batch merges the same rows under the same id, so it changes
-    nothing more.
+    The catalogue table is the only state: every micro-batch is reduced to one
+    row per product and merged into the buckets it touches.  A replayed batch
+    merges the same rows again, which changes nothing.
     """
-    typed = type_products(products, categories).where(F.col("product_id").isNotNull())
-    best = typed.groupBy("product_id").agg(F.min(latest_load_key(TYPED_PRODUCT_COLUMNS, "price")).alias("best"))
+    typed = type_products(products, categories)
     stream_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        upsert_catalogue(lake, batch.select("best.row.*"), f"stream-{stream_id}-{epoch}", buckets)
+        upsert_catalogue(lake, batch, f"stream-{stream_id}-{epoch}", buckets)
 
-    return _start(best, checkpoint, merge, "update")
+    return _start(typed, checkpoint, merge, "append")
 
 
 # -- quotes ---------------------------------------------------------------------------------------------

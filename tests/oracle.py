@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("product_feed", "quote_feed", "category_allowlist", "tracked_tickers")
+TABLES = ("product_feed", "quote_feed", "category_allowlist", "tracked_tickers", "launch_events")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,21 +11,25 @@ import pytest
 
 from marketlake.plans import jobs, queries
 from marketlake.plans.reference_sql import REFERENCE_SQL
+from marketlake.plans.trend_sql import TREND_SQL
 from oracle import assert_same_rows, duck
 
 
+ALL_SQL = REFERENCE_SQL | TREND_SQL
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_dir):
     base = f"{data_dir}/{request.param}"
     return base, duck(base)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
 def test_matches_reference(spark, tables, name):
     base, con = tables
     df = getattr(queries, name, None) or getattr(jobs, name)
     df = df(spark, base)
-    assert_same_rows(df, con, REFERENCE_SQL[name])
+    assert_same_rows(df, con, ALL_SQL[name])
 
 
 AS_OF_QUERIES = ["latest_product_snapshot", "product_verdicts", "silver_products", "reject_products", "quote_verdicts",
