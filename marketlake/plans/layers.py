@@ -117,7 +117,7 @@ def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, buck
 def _replace_buckets(spark, target: str, log: str, merge_id: str, staged: str) -> None:
     rows = spark.read.parquet(staged)
     if not rows.isEmpty():
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("compression", "snappy").partitionBy("bucket").parquet(target))
     _log_merge(spark, log, merge_id, "done", staged)
 

@@ -14,15 +14,17 @@ from marketlake.sources.lake import PARTITION_COLUMNS, partition_suffix
 _DATE_IN_NAME = re.compile(r"(\d{4})(\d{2})(\d{2})")
 
 
-def read_delivery(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_delivery(spark: SparkSession, path: str, line_breaks: bool = True, empty: str = "") -> DataFrame:
     """Read a headered CSV delivery, a file or a folder of part files, with every column as text under its header name.
 
     Quoted fields may hold commas, quotes (doubled) and line breaks.  A file
     whose fields may hold line breaks is parsed by one task; for large files
-    without any, ``line_breaks=False`` lets several tasks share a file.
+    without any, ``line_breaks=False`` lets several tasks share a file.  An
+    empty field is NULL; so is a quoted empty text, unless ``empty`` names what
+    to read it as.
     """
     return (spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"')
-            .option("maxCharsPerColumn", -1).csv(path))
+            .option("maxCharsPerColumn", -1).option("emptyValue", empty).csv(path))
 
 
 def base_name(path: str) -> str:
@@ -99,5 +101,7 @@ def export_csv(df: DataFrame, target: str) -> None:
 
 def read_csv_export(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Read an export back: columns found by their header names and cast to the given types."""
-    text = read_delivery(spark, target)
-    return text.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    empty = "\x01"
+    text = read_delivery(spark, target, empty=empty)
+    return text.select(*[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])

@@ -73,3 +73,15 @@ def test_m_series(spark, cpu, expected):
 def test_quarter_of_month(spark):
     assert one_column(spark, [1, 3, 4, 6, 7, 9, 10, 12, 0, 13, None], P.quarter_of_month, "int") == \
         [1, 1, 2, 2, 3, 3, 4, 4, None, None, None]
+
+
+def test_numbers_with_a_trailing_line_break_are_not_plain(spark):
+    row = spark.createDataFrame([("899\n",)], "t string").select(
+        P.plain_decimal("t"), P.plain_integer("t"), P.integer_part("t"), P.trading_day(F.lit("2021-01-01\n"))).first()
+    assert tuple(row) == (None, None, None, None)
+
+
+def test_any_number_of_categories_is_allowed(spark):
+    names = [f"Line {i}x" for i in range(10_001)]
+    rows = spark.createDataFrame([(" LINE 10000X ",), ("line 3",)], "t string").select(P.standardize_category("t", names)).collect()
+    assert [r[0] for r in rows] == ["Line 10000x", "Line 3"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import feeds, product, quote
@@ -128,8 +129,7 @@ def test_database_copy_and_filtered_parallel_read(spark):
     read = jdbc.read_mart(spark, url, "marts", "dm_top_products", props, category="iPhone", partitions=3)
     assert sorted(r.product_id for r in read.collect()) == ["P1", "P3"]
     assert read.rdd.getNumPartitions() == 3
-    plan = read._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "iPhone" in plan
+    assert "= 'iPhone'" in read._jdf.queryExecution().executedPlan().toString()
     everything = jdbc.read_mart(spark, url, "marts", "dm_top_products", props, partitions=4)
     assert sorted(everything.collect()) == sorted(top.collect())
 
@@ -139,10 +139,9 @@ def test_streaming_landing_survives_a_restart(spark, scratch):
     write_text(f"{drop}/catalog_export_20241202.csv", "product_id,price\nP1,1\nP2,2\n")
     write_text(f"{drop}/catalog_export_20241209.csv", "product_id,price\nP3,3\n")
     lake = Lake(spark, f"{scratch}/lake", "stream_landing_test")
-    cols = ["product_id", "price"]
-    streams.land_deliveries(lake, "products", drop, cols, f"{scratch}/ckpt", LOADED).awaitTermination()
+    streams.land_deliveries(lake, "products", drop, f"{scratch}/ckpt", LOADED).awaitTermination()
     write_text(f"{drop}/catalog_export_20241216.csv", "product_id,price\nP4,4\nP5,5\nP6,6\n")
-    streams.land_deliveries(lake, "products", drop, cols, f"{scratch}/ckpt", LOADED).awaitTermination()
+    streams.land_deliveries(lake, "products", drop, f"{scratch}/ckpt", LOADED).awaitTermination()
     got = {(r.run_date, r.rows_written) for r in lake.read(layers.RAW, "raw_products")
            .groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(F.count(F.lit(1)).alias("rows_written"))
            .collect()}
@@ -211,3 +210,96 @@ def test_catalogue_merge_resumes_from_its_staged_table(spark, scratch):
     layers._log_merge(spark, lake.path(layers.REFINED, "catalogue_merges"), "2024-12-09", "staged", staged)
     layers.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 9), buckets=4)
     assert [r.price for r in layers.read_catalogue(lake).collect()] == [90.0]
+
+
+def test_catalogue_keeps_products_that_a_load_does_not_contain(spark, scratch):
+    from builders import CATEGORIES, products_df
+    from marketlake.operators.products import type_products
+    lake = Lake(spark, f"{scratch}/lake", "catalogue_keeps")
+
+    def load(numbers, price, day):
+        rows = [product(f"P{i}", price=price, run_date=day) for i in numbers]
+        return layers.upsert_catalogue(lake, type_products(products_df(spark, rows), CATEGORIES), day, buckets=4)
+
+    assert load(range(50), "100", "2024-12-02") == 50
+    assert load(range(5), "90", "2024-12-09") == 50
+    prices = {r.product_id: r.price for r in layers.read_catalogue(lake).collect()}
+    assert prices == {f"P{i}": 90.0 if i < 5 else 100.0 for i in range(50)}
+
+
+def test_a_load_that_grew_is_merged_again(spark, scratch):
+    lake, day = Lake(spark, f"{scratch}/lake", "catalogue_grows"), dt.date(2024, 12, 2)
+    rows = [product("P1", run_date="2024-12-02")]
+    assert layers.sync_catalogue(lake, feeds(spark, rows, []), day) == 1
+    assert layers.sync_catalogue(lake, feeds(spark, [*rows, product("P2", run_date="2024-12-02")], []), day) == 2
+
+
+def test_catalog_names_show_what_this_lake_holds(spark, scratch):
+    def numbers(lake):
+        return sorted((r.x, r.day) for r in lake.table("t").collect())
+
+    first = Lake(spark, f"{scratch}/a", "names_test", f"{scratch}/own")
+    for day, n in ((1, 2), (1, 2), (2, 1), (1, 3)):
+        first.write_partition(spark.range(n).toDF("x"), "silver", "t", dt.date(2025, 1, day))
+    assert numbers(first) == [(0, 1), (0, 2), (1, 1), (2, 1)]
+    second = Lake(spark, f"{scratch}/b", "names_test")
+    second.write_partition(spark.range(1).toDF("x"), "silver", "t", dt.date(2025, 1, 3))
+    assert numbers(second) == [(0, 3)]
+    first.write_partition(spark.range(1).selectExpr("id AS x", "'new' AS y"), "silver", "t", dt.date(2025, 1, 4))
+    assert numbers(first) == [(0, 1), (0, 2), (0, 4), (1, 1), (2, 1)]
+    assert {r.y for r in first.table("t").collect()} == {None, "new"}
+    for n in (3, 0, 2):
+        first.replace_table(spark.range(n).toDF("x"), "gold", "mart")
+        assert first.table("mart").count() == n
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_of_one_run_date_stand_side_by_side(spark, scratch, streamed):
+    # Made-up deliveries: other column order, a missing column, a field with a line break and padding.
+    files_ = {"a_20250115.csv": 'product_id,price,cpu\nP1," 1\n2 ",M1\n', "b_20250115.csv": "price,product_id\n3,P2\n",
+              "c_20250116.csv": "cpu,product_id,price\nM2,P3,4\n"}
+    lake = Lake(spark, f"{scratch}/lake", f"side_by_side_{streamed}".lower())
+    for name, text in files_.items():
+        write_text(f"{scratch}/drop/{name}", text)
+    for _ in range(2):
+        if streamed:
+            streams.land_deliveries(lake, "products", f"{scratch}/drop", f"{scratch}/ckpt", LOADED).awaitTermination()
+        else:
+            layers.bronze_ingest(lake, [("products", f"{scratch}/drop/{n}") for n in files_], loaded_at=LOADED)
+    rows = {(r.product_id, r.price, r.cpu, r.day, r.source_file) for r in layers.raw_table(lake, "products").collect()}
+    assert rows == {("P1", " 1\n2 ", "M1", 15, "a_20250115.csv"), ("P2", "3", None, 15, "b_20250115.csv"),
+                    ("P3", "4", "M2", 16, "c_20250116.csv")}
+    assert lake.table("raw_products").count() == 3
+
+
+def test_load_time_does_not_depend_on_the_machines_zone(spark, scratch, monkeypatch):
+    import time
+    write_text(f"{scratch}/a_20250115.csv", "product_id\nP1\n")
+    lake = Lake(spark, f"{scratch}/lake", "zone_test")
+    monkeypatch.setenv("TZ", "Europe/Paris")
+    time.tzset()
+    try:
+        layers.land_file(lake, "products", f"{scratch}/a_20250115.csv", loaded_at=dt.datetime(2025, 1, 15, 1))
+        micros = layers.raw_table(lake, "products").select(F.unix_micros("ingestion_ts")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert micros == dt.datetime(2025, 1, 15, 1, tzinfo=dt.timezone.utc).timestamp() * 1e6
+
+
+def test_exports_keep_spaces_line_breaks_digits_and_nothing(spark, scratch):
+    rows = [(" a ", 1.234567890123456e-20), ("two\nlines, \"quoted\"", 1e300), (None, 5e-324), ("", None)]
+    df = spark.createDataFrame(rows, "text string, number double")
+    files.export_csv(df, f"{scratch}/csv")
+    assert {tuple(r) for r in files.read_csv_export(spark, f"{scratch}/csv", df.schema).collect()} == set(rows)
+    files.export_parquet(df, f"{scratch}/parquet", R, "overwrite")
+    assert files.export_parquet(df.where("false"), f"{scratch}/parquet", R, "overwrite").count() == 0
+
+
+def test_database_returns_long_texts_whole(spark):
+    url, props = "jdbc:derby:memory:long_texts;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    top = spark.createDataFrame([("P1", "iPhone", "x" * 40_000, 2023), ("P2", "iPhone ", "y", 2023)],
+                                "product_id string, category string, model_name string, release_year int")
+    jdbc.publish_marts({"dm_top_products": top.withColumn("year", F.lit(2025))}, url, "marts", props)
+    rows = jdbc.read_mart(spark, url, "marts", "dm_top_products", props, 2023, "iPhone").collect()
+    assert [(r.product_id, len(r.model_name)) for r in rows] == [("P1", 40_000)]

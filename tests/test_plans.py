@@ -31,25 +31,25 @@ def base(data_dir):
 
 
 def test_run_date_filter_and_ticker_filter_reach_the_scan(spark, base):
-    text = formatted(queries.silver_quotes(spark, base, "2024-12-16"))
+    text = formatted(queries.study(spark, base, "2024-12-16").silver_quotes)
     assert "PushedFilters" in text
     assert re.search(r"LessThanOrEqual\(day,16\)", text)
     assert "EqualTo(Ticker,AAPL)" in text
 
 
 def test_descriptions_are_never_read(spark, base):
-    for df in (queries.silver_products(spark, base), queries.typed_products(spark, base)):
+    for df in (queries.study(spark, base).silver_products, queries.typed_products(spark, base)):
         schemas = re.findall(r"ReadSchema: struct<[^>]*>", formatted(df))
         assert schemas and all("description" not in s for s in schemas)
 
 
 def test_deduplication_combines_before_the_shuffle(spark, base):
-    text = plan(queries.latest_product_snapshot(spark, base))
+    text = plan(queries.study(spark, base).latest_product_snapshot)
     assert "partial_min" in text
 
 
 def test_top_products_limit_each_group_before_the_shuffle(spark, base):
-    df = queries.top_products(spark, base)
+    df = queries.study(spark, base).top_products
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
@@ -62,10 +62,15 @@ def test_typing_stays_in_generated_code(spark, base):
 
 
 def test_row_numbering_never_uses_an_unpartitioned_window_on_rows(spark, base):
-    df = queries.mart_sort(spark, base)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression" in text or "RangePartitioning" in plan(df)
+    text = queries.mart_sort(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     assert "row_number()" not in text
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("_slice_rows" in line for line in windows)
+
+
+def test_each_feed_is_scanned_once_for_deduplication(spark, base):
+    assert formatted(queries.study(spark, base).silver_products).count("Location: InMemoryFileIndex") == 1
+    assert formatted(queries.study(spark, base).silver_quotes).count("Location: InMemoryFileIndex") == 1
 
 
 def test_results_do_not_depend_on_input_partitioning(spark, base):
