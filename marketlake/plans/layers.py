@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -73,53 +75,63 @@ def bronze_ingest(lake: Lake, deliveries: Sequence[tuple[str, str]], run_date: d
 # -- catalogue ---------------------------------------------------------------------------------------
 
 CATALOGUE = "catalogue"
-CATALOGUE_BUCKETS = 64
+# Rows of a bucket; the number of buckets doubles as the catalogue grows.
+BUCKET_ROWS = 1_000_000
+# Joins the ids of loads that are merged together.
+_AND = " and "
 
 
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
 
 
-def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, buckets: int = CATALOGUE_BUCKETS) -> int:
+def _catalogue_buckets(lake: Lake) -> int | None:
+    """The catalogue table's number of buckets, which its folder carries; None before the first merge."""
+    names = [base_name(p) for p in list_files(lake.spark, lake.path(REFINED, CATALOGUE))]
+    return max((int(n.removeprefix("buckets=")) for n in names if n.startswith("buckets=")), default=None)
+
+
+def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, bucket_rows: int = BUCKET_ROWS) -> int:
     """Merge typed catalogue rows into the catalogue table: one row per product id, latest load winning.
 
     The table is partitioned by a hash bucket of the product id; only the
     buckets the new rows touch are read, merged and replaced, so a load
     rewrites the part of the catalogue it changes and never appends
-    duplicates.  The merged buckets are first written as a staged table and
-    logged under ``merge_id``.  If a run stops while replacing buckets, the
-    next merge, whatever it brings, first replaces them from the staged table,
-    so no product is lost in between.  Returns the catalogue's row count.
+    duplicates.  Once buckets hold over ``bucket_rows`` rows on average, the
+    next merge deals the whole table out to more of them, in a new folder.
+    The merged buckets are first written as a staged table and logged under
+    ``merge_id``.  If a run stops while replacing buckets, the next merge,
+    whatever it brings, first replaces them from the staged table, so no
+    product is lost in between.  Returns the catalogue's row count.
     """
-    spark = lake.spark
-    target = lake.path(REFINED, CATALOGUE)
-    log = lake.path(REFINED, "catalogue_merges")
-    merge_id = str(merge_id)
+    spark, log, merge_id = lake.spark, lake.path(REFINED, "catalogue_merges"), str(merge_id)
     resumed = _unfinished_merges(lake, log)
     for earlier, staged in resumed:
-        _replace_buckets(spark, target, log, earlier, staged)
+        _replace_buckets(lake, log, earlier, staged)
+    buckets = _catalogue_buckets(lake)
     if merge_id not in dict(resumed):
-        incoming = (typed.where(F.col("product_id").isNotNull()).select(*TYPED_PRODUCT_COLUMNS)
-                    .withColumn("bucket", _bucket(buckets)))
-        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-        rows = incoming
-        if path_exists(spark, target):
-            current = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-            rows = current.select(*TYPED_PRODUCT_COLUMNS, "bucket").unionByName(incoming)
-        merged = latest_versions(rows, ["bucket", "product_id"], TYPED_PRODUCT_COLUMNS, "price").withColumn("bucket", _bucket(buckets))
+        incoming = typed.where(F.col("product_id").isNotNull()).select(*TYPED_PRODUCT_COLUMNS)
+        size = read_catalogue(lake).count() if buckets else incoming.count()
+        wanted = 1 << max(0, -(-size // bucket_rows) - 1).bit_length()
+        if buckets and wanted <= buckets:
+            touched = sorted(r[0] for r in incoming.select(_bucket(buckets)).distinct().collect())
+            rows = _catalogue(lake, buckets).where(F.col("bucket").isin(touched)).select(*TYPED_PRODUCT_COLUMNS).unionByName(incoming)
+        else:
+            rows = read_catalogue(lake).unionByName(incoming) if buckets else incoming
+            buckets = wanted
         staged = fresh_folder(spark, "marketlake-catalogue-merge")
-        merged.write.option("compression", "snappy").parquet(staged)
+        (latest_versions(rows, ["product_id"], TYPED_PRODUCT_COLUMNS, "price")
+         .withColumns({"buckets": F.lit(buckets), "bucket": _bucket(buckets)}).write.option("compression", "snappy").parquet(staged))
         _log_merge(spark, log, merge_id, "staged", staged)
-        _replace_buckets(spark, target, log, merge_id, staged)
-    return spark.read.parquet(target).count() if path_exists(spark, target) else 0
+        _replace_buckets(lake, log, merge_id, staged)
+    return read_catalogue(lake).count() if _catalogue_buckets(lake) else 0
 
 
-def _replace_buckets(spark, target: str, log: str, merge_id: str, staged: str) -> None:
-    rows = spark.read.parquet(staged)
-    if not rows.isEmpty():
-        (rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("compression", "snappy").partitionBy("bucket").parquet(target))
-    _log_merge(spark, log, merge_id, "done", staged)
+def _replace_buckets(lake: Lake, log: str, merge_id: str, staged: str) -> None:
+    (lake.spark.read.parquet(staged).hint("rebalance", "bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("compression", "snappy").partitionBy("buckets", "bucket")
+     .parquet(lake.path(REFINED, CATALOGUE)))
+    _log_merge(lake.spark, log, merge_id, "done", staged)
 
 
 def _log_merge(spark, log: str, merge_id: str, state: str, staged: str) -> None:
@@ -141,7 +153,8 @@ def _merged(lake: Lake) -> set[str]:
     log = lake.path(REFINED, "catalogue_merges")
     if not path_exists(lake.spark, log):
         return set()
-    return {r[0] for r in lake.spark.read.parquet(log).where("state = 'done'").select("merge_id").distinct().collect()}
+    finished = lake.spark.read.parquet(log).where("state = 'done'").select("merge_id").distinct().collect()
+    return {load for r in finished for load in r.merge_id.split(_AND)}
 
 
 def sync_catalogue(lake: Lake, feeds: Feeds, run_date: dt.date) -> int:
@@ -154,20 +167,23 @@ def sync_catalogue(lake: Lake, feeds: Feeds, run_date: dt.date) -> int:
     """
     loads = (raw_loads_until(feeds.products, run_date).groupBy("year", "month", "day")
              .agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_ts").cast("string").alias("at")).collect())
-    done, size = _merged(lake), None
-    for y, m, d, n, at in sorted(loads):
-        merge_id = f"{dt.date(y, m, d)} {n} {at}"
-        if merge_id not in done:
-            load = feeds.products.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-            size = upsert_catalogue(lake, type_products(load, feeds.categories), merge_id)
-    if size is None:
-        size = read_catalogue(lake).count() if path_exists(lake.spark, lake.path(REFINED, CATALOGUE)) else 0
-    return size
+    done = _merged(lake)
+    missing = {f"{dt.date(y, m, d)} {n} {at}": (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
+               for y, m, d, n, at in sorted(loads)}
+    missing = {merge_id: load for merge_id, load in missing.items() if merge_id not in done}
+    if missing:
+        rows = feeds.products.where(reduce(or_, missing.values()))
+        return upsert_catalogue(lake, type_products(rows, feeds.categories), _AND.join(missing))
+    return read_catalogue(lake).count() if _catalogue_buckets(lake) else 0
+
+
+def _catalogue(lake: Lake, buckets: int) -> DataFrame:
+    return lake.spark.read.parquet(f"{lake.path(REFINED, CATALOGUE)}/buckets={buckets}")
 
 
 def read_catalogue(lake: Lake) -> DataFrame:
     """The current catalogue table, one row per product id."""
-    return lake.spark.read.parquet(lake.path(REFINED, CATALOGUE)).select(*TYPED_PRODUCT_COLUMNS)
+    return _catalogue(lake, _catalogue_buckets(lake)).select(*TYPED_PRODUCT_COLUMNS)
 
 
 # -- silver ------------------------------------------------------------------------------------------

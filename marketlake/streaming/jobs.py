@@ -35,7 +35,7 @@ from marketlake.operators.products import latest_load_key, type_products
 from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS, select_tickers, type_quotes, with_quote_windows
 from marketlake.operators.rollups import stock_monthly
 from marketlake.operators.validation import quote_rules, with_verdict
-from marketlake.plans.layers import CATALOGUE_BUCKETS, RAW_TABLES, land_file, raw_table, upsert_catalogue
+from marketlake.plans.layers import RAW_TABLES, land_file, raw_table, upsert_catalogue
 from marketlake.sources.lake import Lake
 
 MICROS_PER_DAY = 86_400_000_000
@@ -114,8 +114,7 @@ def load_arrivals(products: DataFrame, quotes: DataFrame, output: str, checkpoin
 
 # -- catalogue ------------------------------------------------------------------------------------------
 
-def catalogue_snapshot(products: DataFrame, categories: Sequence[str], lake: Lake, checkpoint: str,
-                       buckets: int = CATALOGUE_BUCKETS) -> StreamingQuery:
+def catalogue_snapshot(products: DataFrame, categories: Sequence[str], lake: Lake, checkpoint: str) -> StreamingQuery:
     """Keep the lake's catalogue table current (latest load wins per product id) as rows arrive.
 
     The catalogue table is the only state: every micro-batch is reduced to one
@@ -126,7 +125,7 @@ def catalogue_snapshot(products: DataFrame, categories: Sequence[str], lake: Lak
     stream_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        upsert_catalogue(lake, batch, f"stream-{stream_id}-{epoch}", buckets)
+        upsert_catalogue(lake, batch, f"stream-{stream_id}-{epoch}")
 
     return _start(typed, checkpoint, merge, "append")
 

@@ -188,7 +188,7 @@ def test_catalogue_upserts_each_load_in_place(spark, scratch):
         everything += rows
         typed = type_products(products_df(spark, rows), CATEGORIES)
         for _ in range(2):
-            size = layers.upsert_catalogue(lake, typed, dt.date.fromisoformat(day), buckets=4)
+            size = layers.upsert_catalogue(lake, typed, dt.date.fromisoformat(day), bucket_rows=1)
         want = Study(feeds(spark, everything, []), dt.date.fromisoformat(day)).latest_product_snapshot
         got = layers.read_catalogue(lake)
         assert size == want.count()
@@ -202,29 +202,31 @@ def test_catalogue_merge_resumes_from_its_staged_table(spark, scratch):
     from marketlake.operators.products import type_products
     lake = Lake(spark, f"{scratch}/lake", "catalogue_resume")
     first = type_products(products_df(spark, [product("P1", price="100", run_date="2024-12-02")]), CATEGORIES)
-    layers.upsert_catalogue(lake, first, dt.date(2024, 12, 2), buckets=4)
+    layers.upsert_catalogue(lake, first, dt.date(2024, 12, 2))
     staged = f"{scratch}/staged"
-    spark.createDataFrame([], layers.read_catalogue(lake).schema).withColumn("bucket", F.lit(0)).write.parquet(staged)
     rows = type_products(products_df(spark, [product("P1", price="90", run_date="2024-12-09")]), CATEGORIES)
-    rows.withColumn("bucket", layers._bucket(4)).write.mode("overwrite").parquet(staged)
+    rows.withColumns({"buckets": F.lit(1), "bucket": F.lit(0)}).write.parquet(staged)
     layers._log_merge(spark, lake.path(layers.REFINED, "catalogue_merges"), "2024-12-09", "staged", staged)
-    layers.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 9), buckets=4)
+    layers.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 16))
     assert [r.price for r in layers.read_catalogue(lake).collect()] == [90.0]
 
 
-def test_catalogue_keeps_products_that_a_load_does_not_contain(spark, scratch):
+@pytest.mark.parametrize("bucket_rows", [13, 1000])
+def test_catalogue_keeps_products_that_a_load_does_not_contain(spark, scratch, bucket_rows):
     from builders import CATEGORIES, products_df
     from marketlake.operators.products import type_products
-    lake = Lake(spark, f"{scratch}/lake", "catalogue_keeps")
+    lake = Lake(spark, f"{scratch}/lake", f"catalogue_keeps_{bucket_rows}")
 
     def load(numbers, price, day):
         rows = [product(f"P{i}", price=price, run_date=day) for i in numbers]
-        return layers.upsert_catalogue(lake, type_products(products_df(spark, rows), CATEGORIES), day, buckets=4)
+        return layers.upsert_catalogue(lake, type_products(products_df(spark, rows), CATEGORIES), day, bucket_rows=bucket_rows)
 
     assert load(range(50), "100", "2024-12-02") == 50
     assert load(range(5), "90", "2024-12-09") == 50
+    assert load(range(40, 200), "80", "2024-12-16") == 200
+    assert load([], "1", "2024-12-17") == 200
     prices = {r.product_id: r.price for r in layers.read_catalogue(lake).collect()}
-    assert prices == {f"P{i}": 90.0 if i < 5 else 100.0 for i in range(50)}
+    assert prices == {f"P{i}": 90.0 if i < 5 else 100.0 if i < 40 else 80.0 for i in range(200)}
 
 
 def test_a_load_that_grew_is_merged_again(spark, scratch):
