@@ -11,11 +11,10 @@ stateful aggregations keep their state in the state store.
 * The catalogue (:func:`catalogue_snapshot`) merges each micro-batch into the
   bucketed catalogue table; a late row from an older load never beats a newer
   version.
-* The refined quotes (:func:`refine_quotes`) keep, per ticker and day, the
-  minimum of the latest-load-wins survivor key as streaming state.  They write their complete tables each trigger, which makes every batch
-  idempotent; windows and the monthly rollup are recomputed from the
-  deduplicated days in the same batch, so a late correction revises every
-  window value it affects.
+* The refined quotes (:func:`refine_quotes`) are merged with the days already
+  known of the tickers in the batch; their windows and months are computed
+  again, so a late correction revises every value it affects and leaves other
+  tickers' files alone.
 * Load arrivals (:func:`load_arrivals`) is a running aggregate per feed and
   run date; late rows are counted, never dropped.
 """
@@ -25,18 +24,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions import parsing as P
-from marketlake.operators.products import latest_load_key, type_products
-from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS, select_tickers, type_quotes, with_quote_windows
+from marketlake.operators.products import latest_versions, type_products
+from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS, WINDOW_COLUMNS, select_tickers, type_quotes, with_quote_windows
 from marketlake.operators.rollups import stock_monthly
 from marketlake.operators.validation import quote_rules, with_verdict
 from marketlake.plans.layers import RAW_TABLES, land_file, raw_table, upsert_catalogue
-from marketlake.sources.lake import Lake
+from marketlake.sources.lake import Lake, path_exists
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -132,44 +130,59 @@ def catalogue_snapshot(products: DataFrame, categories: Sequence[str], lake: Lak
 
 # -- quotes ---------------------------------------------------------------------------------------------
 
+# Tickers share this many folders of the refined quote tables.
+QUOTE_BUCKETS = 64
+
+
 def refine_quotes(quotes: DataFrame, tracked: Sequence[str] | None, output: str,
                   checkpoint: str) -> list[StreamingQuery]:
-    """Refine quotes as they arrive into ``output``/{silver_quotes, rejects_keyed, rejects_loose, stock_monthly}.
+    """Refine quotes as they arrive into ``output``/{days, months, rejects_loose}.
 
-    Quotes with a ticker and a day are deduplicated in streaming state and
-    refined in full each trigger; quotes missing either are appended to the
-    loose rejects as they arrive.
+    ``days`` holds every deduplicated quote with a ticker and a day, valid or
+    not, with its verdict and windows; ``months`` the monthly rollup.  Both are
+    partitioned by a hash of the ticker, and a batch replaces only the
+    partitions of the tickers it brings.  Quotes missing a ticker or a day are
+    appended to the loose rejects as they arrive.
     """
     typed = select_tickers(type_quotes(quotes), tracked)
-    keyed = (typed.where(F.col("Ticker").isNotNull() & F.col("Date").isNotNull())
-             .groupBy("Ticker", "Date").agg(F.min(latest_load_key(TYPED_QUOTE_COLUMNS, "Close")).alias("best")))
-    loose = with_verdict(typed.where(F.col("Ticker").isNull() | F.col("Date").isNull()), quote_rules())
+    whole = F.col("Ticker").isNotNull() & F.col("Date").isNotNull()
+    loose = with_verdict(typed.where(~whole), quote_rules())
+    bucket = F.pmod(F.xxhash64("Ticker"), F.lit(QUOTE_BUCKETS)).cast("int")
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        verdicts = with_verdict(batch.select("best.row.*"), quote_rules()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            with_quote_windows(verdicts.where(F.col("is_valid"))).write.mode("overwrite") \
-                .parquet(f"{output}/silver_quotes")
-            verdicts.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{output}/rejects_keyed")
-        finally:
-            verdicts.unpersist()
-        silver = batch.sparkSession.read.parquet(f"{output}/silver_quotes")
-        stock_monthly(silver).write.mode("overwrite").parquet(f"{output}/stock_monthly")
-
-    q_keyed = _start(keyed, f"{checkpoint}/keyed", refresh, "complete")
+        spark, staged = batch.sparkSession, f"{output}/staged/{epoch}"
+        # A batch that stopped while replacing partitions is replayed from what it had merged.
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            rows = batch.withColumn("bucket", bucket)
+            if path_exists(spark, f"{output}/days"):
+                touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+                known = spark.read.parquet(f"{output}/days").where(F.col("bucket").isin(touched))
+                rows = known.select(*rows.columns).unionByName(rows)
+            latest_versions(rows, ["Ticker", "Date"], TYPED_QUOTE_COLUMNS, "Close").write.mode("overwrite").parquet(staged)
+        verdicts = with_verdict(spark.read.parquet(staged), quote_rules())
+        valid = with_quote_windows(verdicts.where("is_valid"))
+        days = valid.unionByName(verdicts.where("NOT is_valid"), allowMissingColumns=True)
+        # Months left without a valid quote stay as empty rows, so that a correction replaces their figures too.
+        all_months = verdicts.select(F.col("Ticker").alias("ticker"), F.year("Date").alias("year_event"),
+                                     F.month("Date").alias("month_event")).distinct()
+        months = all_months.join(stock_monthly(valid), ["ticker", "year_event", "month_event"], "left")
+        for table, name in ((days.withColumn("bucket", bucket), "days"), (months.withColumn("bucket", bucket), "months")):
+            (table.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(f"{output}/{name}"))
+
+    q_keyed = _start(typed.where(whole), f"{checkpoint}/keyed", refresh, "append")
     q_loose = (loose.writeStream.format("parquet").outputMode("append").option("path", f"{output}/rejects_loose")
                .option("checkpointLocation", f"{checkpoint}/loose").trigger(availableNow=True).start())
     return [q_keyed, q_loose]
 
 
-def refined_quote_tables(spark: SparkSession, output: str, quote_schema) -> dict[str, DataFrame]:
+def refined_quote_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The tables :func:`refine_quotes` maintains, as DataFrames."""
-    rejects = spark.read.parquet(f"{output}/rejects_keyed")
-    loose_path = f"{output}/rejects_loose"
-    loose = spark.read.schema(rejects.schema).parquet(loose_path)
-    return {"silver_quotes": spark.read.parquet(f"{output}/silver_quotes"),
-            "reject_quotes": rejects.unionByName(loose),
-            "stock_monthly": spark.read.parquet(f"{output}/stock_monthly")}
+    days = spark.read.parquet(f"{output}/days").drop("bucket")
+    rejects = days.where("NOT is_valid").drop(*WINDOW_COLUMNS)
+    loose = spark.read.schema(rejects.schema).parquet(f"{output}/rejects_loose")
+    return {"silver_quotes": days.where("is_valid"), "reject_quotes": rejects.unionByName(loose),
+            "stock_monthly": spark.read.parquet(f"{output}/months").where("avg_close IS NOT NULL").drop("bucket")}
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -45,7 +45,7 @@ def _refined_quotes(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     feeds = Feeds.load(spark, base_dir)
     quotes = _stream(spark, base_dir, QUOTE_FEED)
     jobs.await_all(jobs.refine_quotes(quotes, feeds.tracked, f"{work}/quotes", f"{work}/checkpoint"))
-    return jobs.refined_quote_tables(spark, f"{work}/quotes", quotes.schema)
+    return jobs.refined_quote_tables(spark, f"{work}/quotes")
 
 
 def stream_quote_refine(spark: SparkSession, base_dir: str) -> DataFrame:

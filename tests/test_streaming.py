@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def test_late_correction_revises_windows_and_months(spark, scratch):
     jobs.await_all(jobs.refine_quotes(jobs.table_stream(spark, folder, df.schema), ["AAPL"], out, ckpt))
     deliver(df, folder, ["2025-01-06"])
     jobs.await_all(jobs.refine_quotes(jobs.table_stream(spark, folder, df.schema), ["AAPL"], out, ckpt))
-    tables = jobs.refined_quote_tables(spark, out, df.schema)
+    tables = jobs.refined_quote_tables(spark, out)
     s = Study(feeds(spark, [], rows), R)
     assert sorted(tables["silver_quotes"].collect()) == sorted(s.silver_quotes.collect())
     assert sorted(tables["stock_monthly"].collect()) == sorted(s.stock_monthly.collect())
@@ -62,6 +63,29 @@ def test_late_correction_revises_windows_and_months(spark, scratch):
     assert jan3.Close == 150.0
 
 
+def test_a_correction_leaves_other_tickers_files_alone(spark, scratch):
+    tickers = ["AAPL", "META", "NFLX", "AMZN"]
+    base = [quote(f"2020-01-{d:02d}", t, str(100 + d), run_date="2024-12-02") for d in range(2, 6) for t in tickers]
+    # The correction leaves the ticker without a valid day in its only month.
+    fix = [quote(f"2020-01-{d:02d}", "META", "100", volume="-1", run_date="2025-01-06") for d in range(2, 6)]
+    df = quotes_df(spark, base + fix)
+    folder, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def refresh(day):
+        deliver(df, folder, [day])
+        jobs.await_all(jobs.refine_quotes(jobs.table_stream(spark, folder, df.schema), None, out, ckpt))
+        return {str(f) for t in ("days", "months") for f in pathlib.Path(out, t).rglob("*.parquet")}
+
+    before, after = refresh("2024-12-02"), refresh("2025-01-06")
+    place = {r.Ticker: r.bucket for r in spark.read.parquet(f"{out}/days").select("Ticker", "bucket").distinct().collect()}
+    assert {f for f in before if f"bucket={place['META']}/" not in f} <= after
+    assert len(set(place.values())) > 1 and not any(f in after for f in before if f"bucket={place['META']}/" in f)
+    tables, s = jobs.refined_quote_tables(spark, out), Study(feeds(spark, [], base + fix), R, universe=True)
+    for name in ("silver_quotes", "stock_monthly"):
+        assert sorted(tables[name].collect()) == sorted(getattr(s, name).collect())
+    assert tables["reject_quotes"].count() == 4
+
+
 def test_load_arrivals_count_late_rows(spark, scratch):
     p = products_df(spark, [product("P1", run_date="2025-01-15", hour=1), product("P2", run_date="2025-01-15", hour=30)])
     q = quotes_df(spark, [quote()])
