@@ -87,7 +87,8 @@ def _fingerprints(docs: DataFrame, id_col: str, text_col: str, bits: int) -> Dat
 def _bit_table(repeated: DataFrame) -> np.ndarray:
     """One bit for each repeated fingerprint, folded to ``TABLE_BITS``."""
     place = F.pmod(F.col("fingerprint"), F.lit(TABLE_BITS))
-    words = (repeated.select(F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, int(pmod(fingerprint, 64)))").alias("bit"))
+    bit = F.expr("shiftleft(1L, int(pmod(fingerprint, 64)))")
+    words = (repeated.select(F.floor(place / 64).alias("word"), bit.alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits"))).toArrow()
     table = np.zeros(TABLE_BITS // 64, dtype="i8")
     table[words.column("word").to_numpy()] = words.column("bits").to_numpy()

@@ -48,7 +48,7 @@ def statistics(text: str | None) -> np.ndarray:
         distinct += len(kinds)
         repeats += sum(map(operator.eq, own, own[1:]))
         marks = {w for w in kinds if not any(map(str.isalnum, w))}
-        alone += sum(map(own.count, marks)) if len(marks) < 20 else sum(w in marks for w in own)
+        alone += sum(map(marks.__contains__, own))
         lines += part.count("\n") + 1
     if not words:
         return np.zeros(len(STATISTICS))
