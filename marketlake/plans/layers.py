@@ -11,7 +11,8 @@ durable storage rather than in executor memory.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -335,3 +336,47 @@ def backfill_run_dates(lake: Lake, feeds: Feeds) -> DataFrame:
                                          counts["silver_quotes"], counts["reject_quotes"], snapshot)], _BACKFILL)
         lake.write_partition(status, REFINED, "backfill_status", d)
     return lake.read(REFINED, "backfill_status").drop("year", "month", "day")
+
+
+# -- journal -----------------------------------------------------------------------------------------
+
+JOBS = ("bronze_ingest", "silver_refine", "gold_publish")
+JOURNAL_COUNTS = ("rows_read", "rows_filtered_out", "duplicates_removed", "rows_rejected", "rows_written")
+
+
+def _journaled(lake: Lake, run_date: dt.date, job: str, run: Callable[[], dict[str, dict[str, int]]]) -> None:
+    """Run one job for a run date and record its counts per item and its duration, replacing earlier entries."""
+    began = time.monotonic()
+    items = run()
+    seconds = time.monotonic() - began
+    rows = [(job, item, *(counts.get(c, 0) for c in JOURNAL_COUNTS), seconds) for item, counts in items.items()]
+    entries = lake.spark.createDataFrame(
+        rows, f"job string, item string, {', '.join(f'{c} bigint' for c in JOURNAL_COUNTS)}, seconds double")
+    lake.write_partition(entries, REFINED, f"journal_{job}", run_date)
+
+
+def journaled_refresh(lake: Lake, drops: dict[str, str], categories: Sequence[str], tracked: Sequence[str],
+                      primary: Sequence[str], loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Land, refine and publish every delivered run date in order, keeping a journal; the journal read back."""
+    files = [(feed, path) for feed, folder in drops.items() for path in list_files(lake.spark, folder)]
+    for day in sorted({date_in_name(path) for _, path in files}):
+        def land() -> dict[str, dict[str, int]]:
+            own = [(feed, path) for feed, path in files if date_in_name(path) == day]
+            landed = {r.feed: r.rows_written for r in bronze_ingest(lake, own, loaded_at=loaded_at).collect()}
+            return {feed: dict.fromkeys(("rows_read", "rows_written"), landed.get(feed, 0)) for feed in drops}
+
+        def refine() -> dict[str, dict[str, int]]:
+            silver_refine(lake, raw_feeds(lake, categories, tracked, primary), day)
+            counts: dict[str, dict[str, int]] = {feed: {} for feed in drops}
+            for r in refined_table(lake, "load_audit", day).where("code IS NULL").collect():
+                counts[r.feed]["rows_written" if r.measure == "rows_valid" else r.measure] = r.value
+            return counts
+
+        def publish() -> dict[str, dict[str, int]]:
+            return {r.mart_name: dict.fromkeys(("rows_read", "rows_written"), r.rows_published)
+                    for r in gold_publish(lake, day).collect()}
+
+        for job, run in zip(JOBS, (land, refine, publish)):
+            _journaled(lake, day, job, run)
+    journal = reduce(DataFrame.unionByName, [lake.read(REFINED, f"journal_{job}") for job in JOBS])
+    return journal.select(run_date_col().alias("run_date"), "job", "item", *JOURNAL_COUNTS, "seconds")

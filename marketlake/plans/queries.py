@@ -311,16 +311,20 @@ def launch_window_returns(spark: SparkSession, base_dir: str, run_date: RunDate
 
 
 # -- serving -----------------------------------------------------------------------------------------
-# The marts are the refined aggregates of the run date, stamped with it as the publishing date.  The
+# The marts are the refined aggregates of the run date, stamped with it as the publishing date.  In place of
+# the feeds' folder, each function here also takes a ``Lake`` and then reads its published marts.  The
 # default arguments below are example requests a dashboard makes.
 
-def marts(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> dict[str, DataFrame]:
+def marts(spark: SparkSession, base_dir: str | Lake, run_date: RunDate = None) -> dict[str, DataFrame]:
+    """The marts as last published in a lake, or built from a folder of feeds for one request."""
+    if isinstance(base_dir, Lake):
+        return layers.published_marts(base_dir)
     return study(spark, base_dir, run_date).marts()
 
 
-def all_marts(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> dict[str, DataFrame]:
+def all_marts(spark: SparkSession, base_dir: str | Lake, run_date: RunDate = None) -> dict[str, DataFrame]:
     """The marts for requests that read several of them, over refined tables computed once."""
-    return branching_study(spark, base_dir, run_date).marts()
+    return marts(spark, base_dir) if isinstance(base_dir, Lake) else branching_study(spark, base_dir, run_date).marts()
 
 
 def mart_catalog(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:

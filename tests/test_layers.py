@@ -305,3 +305,20 @@ def test_database_returns_long_texts_whole(spark):
     jdbc.publish_marts({"dm_top_products": top.withColumn("year", F.lit(2025))}, url, "marts", props)
     rows = jdbc.read_mart(spark, url, "marts", "dm_top_products", props, 2023, "iPhone").collect()
     assert [(r.product_id, len(r.model_name)) for r in rows] == [("P1", 40_000)]
+
+
+def test_journal_adds_up_and_a_rerun_replaces_its_entries(spark, scratch):
+    from builders import CATEGORIES
+    header = "product_id,category,model_name,release_year,release_month,price,rating,review_count\n"
+    write_text(f"{scratch}/p/catalog_20250115.csv", header + "P1,iPhone,A,2020,9,100,4,1\nP1,iPhone,A,2020,9,100,4,1\nP2,iPad,B,2020,9,0,4,1\n")
+    write_text(f"{scratch}/q/quotes_20250115.csv", "Date,Ticker,Open,High,Low,Close,Volume\n2020-01-02,AAPL,1,12,8,10,5\n2020-01-02,ZZZZ,1,12,8,10,5\n")
+    lake = Lake(spark, f"{scratch}/lake", "journal_test")
+    for _ in range(2):
+        rows = layers.journaled_refresh(lake, {"products": f"{scratch}/p", "quotes": f"{scratch}/q"}, CATEGORIES, ("AAPL",),
+                                        ("AAPL",), LOADED).collect()
+    got = {(r.job, r.item): tuple(r)[3:8] for r in rows}
+    assert len(got) == len(rows) == 9 and all(r.run_date == R and r.seconds >= 0 for r in rows)
+    assert got["bronze_ingest", "products"] == (3, 0, 0, 0, 3)
+    assert got["silver_refine", "products"] == (3, 0, 1, 1, 1)
+    assert got["silver_refine", "quotes"] == (2, 1, 0, 0, 1)
+    assert got["gold_publish", "dm_top_products"] == (1, 0, 0, 0, 1)

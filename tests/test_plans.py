@@ -7,7 +7,7 @@ import re
 import pytest
 
 from marketlake.operators import rollups, serving
-from marketlake.plans import queries
+from marketlake.plans import jobs, queries
 from marketlake.plans.study import Study
 from marketlake.sources.feeds import Feeds
 
@@ -85,3 +85,14 @@ def test_results_do_not_depend_on_input_partitioning(spark, base):
     ma = serving.sort_mart(a.marts()["dm_top_products"], spec, "price", "desc")
     mb = serving.sort_mart(b.marts()["dm_top_products"], spec, "price", "desc")
     assert rows(ma) == rows(mb)
+
+
+def test_serving_queries_read_a_lakes_published_marts(spark, base):
+    lake = jobs.published_lake(spark, base)
+    for query in (queries.mart_filter, queries.mart_page, queries.page_totals, queries.price_vs_close, queries.mart_facets):
+        # Means may differ in their last digit with the order in which rows were added up.
+        got, want = ([[round(v, 9) if isinstance(v, float) else v for v in r] for r in rows(query(spark, source))]
+                     for source in (lake, base))
+        assert got == want, query.__name__
+    scans = formatted(queries.mart_filter(spark, lake))
+    assert scans.count("Location: InMemoryFileIndex") == 1 and "gold/dm_top_products" in scans
