@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -102,21 +101,20 @@ def price_mix_effect(pricing: DataFrame, yearly_return: DataFrame, primary: Sequ
 
 def market_adjusted_returns(quotes: DataFrame, primary: Sequence[str]) -> DataFrame:
     """Per primary ticker and year: how its daily returns move with the mean return of all properly spelled other tickers."""
-    def one(ticker: str) -> DataFrame:
-        own = quotes.where(F.col("Ticker") == ticker).select("Date", "year_event", F.col("daily_return").alias("own"))
-        peers = quotes.where((F.col("Ticker") != ticker) & (F.col("Ticker") == F.upper(F.trim("Ticker")))
-                             & F.col("daily_return").isNotNull()).select("Date", F.col("Ticker").alias("peer"), "daily_return")
-        paired = own.where("own IS NOT NULL").join(peers, "Date")
-        days = paired.groupBy("Date", "year_event", "own").agg(F.avg("daily_return").alias("market"))
-        moves = days.groupBy("year_event").agg(
-            F.count(F.lit(1)).alias("paired_days"), F.try_divide(F.covar_samp("own", "market"), F.var_samp("market")).alias("beta"),
-            pearson(F.col("own"), F.col("market")).alias("r"), (F.lit(100.0) * F.avg(F.col("own") - F.col("market"))).alias("excess_return_pct"))
-        names = paired.groupBy("year_event").agg(F.countDistinct("peer").alias("peers"))
-        return (own.select("year_event").distinct().join(moves, "year_event", "left").join(names, "year_event", "left")
-                .select(F.lit(ticker).alias("ticker"), "year_event", F.coalesce("peers", F.lit(0)).alias("peers"),
-                        F.coalesce("paired_days", F.lit(0)).alias("paired_days"), "beta", "r", "excess_return_pct"))
-
-    return reduce(DataFrame.unionByName, [one(t) for t in primary])
+    year = ["ticker", "year_event"]
+    own = (quotes.where(F.col("Ticker").isin(list(primary)))
+           .select(F.col("Ticker").alias("ticker"), "Date", "year_event", F.col("daily_return").alias("own")))
+    peers = (quotes.where((F.col("Ticker") == F.upper(F.trim("Ticker"))) & F.col("daily_return").isNotNull())
+             .select("Date", F.col("Ticker").alias("peer"), "daily_return"))
+    paired = own.where("own IS NOT NULL").join(peers, "Date").where("peer <> ticker")
+    days = paired.groupBy(*year, "Date", "own").agg(F.avg("daily_return").alias("market"))
+    moves = days.groupBy(*year).agg(
+        F.count(F.lit(1)).alias("paired_days"), F.try_divide(F.covar_samp("own", "market"), F.var_samp("market")).alias("beta"),
+        pearson(F.col("own"), F.col("market")).alias("r"), (F.lit(100.0) * F.avg(F.col("own") - F.col("market"))).alias("excess_return_pct"))
+    names = paired.groupBy(*year).agg(F.countDistinct("peer").alias("peers"))
+    return (own.select(*year).distinct().join(moves, year, "left").join(names, year, "left")
+            .select(*year, F.coalesce("peers", F.lit(0)).alias("peers"), F.coalesce("paired_days", F.lit(0)).alias("paired_days"),
+                    "beta", "r", "excess_return_pct"))
 
 
 def launch_window_returns(quotes: DataFrame, launches: DataFrame, primary: Sequence[str], days: int = 7) -> DataFrame:

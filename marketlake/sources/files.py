@@ -14,15 +14,23 @@ from marketlake.sources.lake import PARTITION_COLUMNS, partition_suffix
 _DATE_IN_NAME = re.compile(r"(\d{4})(\d{2})(\d{2})")
 
 
-def read_delivery(spark: SparkSession, path: str, line_breaks: bool = True, empty: str = "") -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may run over the end of a line: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_delivery(spark: SparkSession, path: str, line_breaks: bool | None = None, empty: str = "") -> DataFrame:
     """Read a headered CSV delivery, a file or a folder of part files, with every column as text under its header name.
 
     Quoted fields may hold commas, quotes (doubled) and line breaks.  A file
-    whose fields may hold line breaks is parsed by one task; for large files
-    without any, ``line_breaks=False`` lets several tasks share a file.  An
-    empty field is NULL; so is a quoted empty text, unless ``empty`` names what
-    to read it as.
+    with line breaks in its fields has to be parsed by one task; otherwise
+    several tasks share it.  Unless ``line_breaks`` says which, the file is
+    searched for such fields first.  An empty field is NULL; so is a quoted
+    empty text, unless ``empty`` names what to read it as.
     """
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, path)
     return (spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"')
             .option("maxCharsPerColumn", -1).option("emptyValue", empty).csv(path))
 

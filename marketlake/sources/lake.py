@@ -104,7 +104,7 @@ class Lake:
 
     def ensure_database(self) -> None:
         """Create the catalog namespace if it does not exist."""
-        place = f" LOCATION '{self.location}'" if self.location else ""
+        place = f" LOCATION {_quoted(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{place}")
 
     def path(self, layer: str, table: str) -> str:
@@ -166,7 +166,12 @@ class Lake:
         return rows
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """All partitions of a table, with every column any of them has, or with the declared ``schema``."""
+        """All partitions of a table, with every column any of them has, or with the declared ``schema``.
+
+        With a declared schema, a table that nothing was written to yet has no rows.
+        """
+        if schema and not path_exists(self.spark, self.path(layer, table)):
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         return reader.parquet(self.path(layer, table))
 

@@ -322,3 +322,24 @@ def test_journal_adds_up_and_a_rerun_replaces_its_entries(spark, scratch):
     assert got["silver_refine", "products"] == (3, 0, 1, 1, 1)
     assert got["silver_refine", "quotes"] == (2, 1, 0, 0, 1)
     assert got["gold_publish", "dm_top_products"] == (1, 0, 0, 0, 1)
+
+
+def test_a_delivery_is_shared_by_tasks_unless_a_field_spans_lines(spark, scratch):
+    rows = "".join(f'P{i},"6.1"" screen, black",{i}\n' for i in range(2000))
+    for name, extra, broken in (("plain", "", False), ("broken", 'P,"two\nlines",1\n', True)):
+        path = f"{scratch}/{name}.csv"
+        write_text(path, "product_id,screen_size,price\n" + rows + extra)
+        assert files.has_line_breaks(spark, path) == broken
+        found = files.read_delivery(spark, path)
+        assert found.count() == 2000 + broken
+        assert sorted(found.collect()) == sorted(files.read_delivery(spark, path, line_breaks=True).collect())
+
+
+def test_a_feed_without_any_delivery_has_no_rows(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake", "one_feed_test")
+    path = f"{scratch}/drop/catalog_export_20250115.csv"
+    write_text(path, DELIVERY)
+    layers.bronze_ingest(lake, [("products", path)], loaded_at=LOADED)
+    raw = layers.raw_feeds(lake, ["iPhone"], ["AAPL"], ["AAPL"])
+    assert raw.products.count() == 3 and raw.quotes.count() == 0
+    assert {r.table_name: r.rows_written for r in layers.silver_refine(lake, raw, R).collect()}["silver_quotes"] == 0
