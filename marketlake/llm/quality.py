@@ -39,22 +39,25 @@ _CLASS[97:123] = 0
 
 def statistics(text: str | None) -> np.ndarray:
     """The numbers that describe a whole text; all 0 for a text without words."""
-    counts, words, alone, repeats, distinct, lines = np.zeros(4), 0, 0, 0, 0, 0
+    counts, words, alone, repeats, lines = np.zeros(4), 0, 0, 0, 1
+    distinct: set[str] = set()
+    last: list[str] = []
     for part in slices(text or ""):
         own = part.split()
         counts += np.bincount(_CLASS[np.frombuffer(part.encode(), dtype="u1")], minlength=4)[:4]
         kinds = set(own)
         words += len(own)
-        distinct += len(kinds)
-        repeats += sum(map(operator.eq, own, own[1:]))
+        distinct |= kinds
+        repeats += sum(map(operator.eq, own, own[1:])) + (last == own[:1] != [])
+        last = own[-1:] or last
         marks = {w for w in kinds if not any(map(str.isalnum, w))}
         alone += sum(map(marks.__contains__, own))
-        lines += part.count("\n") + 1
+        lines += part.count("\n")
     if not words:
         return np.zeros(len(STATISTICS))
     size = counts.sum()
     return np.array([np.log1p(size), np.log1p(size / words), *counts[1:] / size, alone / words, repeats / words,
-                     distinct / words, np.log1p(words / lines)])
+                     len(distinct) / words, np.log1p(words / lines)])
 
 
 def describe(docs: DataFrame, text_col: str = "text", column: str = "statistics") -> DataFrame:

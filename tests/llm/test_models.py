@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import boosting, language, main_text, quality, queries, urls
+from marketlake.llm import batches, boosting, language, main_text, quality, queries, urls
 
 ODD = [(-1, None), (-2, ""), (-3, "12 !? 34"), (-4, "x" * 300_000), (-5, "one two " * 200_000)]
 
@@ -32,6 +32,14 @@ def test_quality_scores_odd_texts_and_learns_from_nothing(spark):
     assert all(0 <= r.score <= 1 for r in quality.score(docs, some).collect())
 
 
+def test_statistics_do_not_depend_on_how_a_text_is_read(monkeypatch):
+    text = "The red fox , fox fox 12 !\n" * 30 + "end end"
+    whole = quality.statistics(text)
+    for size in (1, 7, 40):
+        monkeypatch.setattr(quality, "slices", lambda t, size=size: batches.slices(t, size))
+        assert np.allclose(quality.statistics(text), whole)
+
+
 def test_isotonic_means_never_fall():
     rng = np.random.default_rng(1)
     n, total = rng.integers(1, 9, 200).astype(float), rng.random(200)
