@@ -73,13 +73,15 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _first_meeting(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-    """Whether this bucket is the first that both vectors share, so that a pair found in many counts once."""
-    met, first = np.zeros(len(a), dtype=bool), np.zeros(len(a), dtype=bool)
+    """Whether this bucket is the lowest that both vectors share, so that a pair found in many counts once.
+
+    The answer is the same for ``a, b`` and ``b, a``: rows reach each task in any order.
+    """
+    lowest = np.full(len(a), np.iinfo("i8").max)
     for own in range(codes.shape[1]):
         shared = (codes[a, own][:, None] == codes[b]).any(axis=1)
-        first |= shared & ~met & (codes[a, own] == bucket)
-        met |= shared
-    return first
+        lowest = np.where(shared, np.minimum(lowest, codes[a, own]), lowest)
+    return lowest == bucket
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8, hashes: int = 2, id_col: str = "vec_id",

@@ -120,6 +120,22 @@ def test_vectors_link_by_exact_cosine(spark, block_rows):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(200, 207))
 
 
+def test_pairs_count_once_whatever_the_order_of_their_rows():
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=(5, 16))
+    x = centre[rng.integers(0, 5, 60)] + rng.normal(size=(60, 16)) * 0.3
+    codes = embeddings.bucket_codes(x / np.linalg.norm(x, axis=1, keepdims=True), 6, 2).reshape(60, -1)
+    met = (codes[:, None, :, None] == codes[None, :, None, :]).any(axis=(2, 3))
+    times = np.zeros((60, 60), dtype=int)
+    for bucket in np.unique(codes):
+        members = rng.permutation(np.flatnonzero((codes == bucket).any(axis=1)))
+        i, j = np.triu_indices(len(members), 1)
+        a, b = members[i], members[j]
+        first = embeddings._first_meeting(codes, a, b, np.full(len(a), bucket))
+        np.add.at(times, (np.minimum(a, b)[first], np.maximum(a, b)[first]), 1)
+    assert (times == np.triu(met, 1)).all()
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, [])
     assert exact.group_copies(docs).count() == 0
