@@ -31,6 +31,14 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def tables_for(length: int) -> int:
+    """Hash tables that vectors of this length need to miss about 1 in 10,000 pairs at cosine 0.9, with two hashes each.
+
+    The longer the vectors, the less often two near ones share a bucket of one table.
+    """
+    return max(12, 7 * max(1, (length - 1).bit_length()) // 2 - 7)
+
+
 def bucket_codes(vectors: np.ndarray, tables: int, hashes: int, seed: int = 7) -> np.ndarray:
     """Two buckets for each vector and table, shape ``(vectors, tables, 2)``: the closest one and the runner-up.
 
@@ -57,7 +65,8 @@ def bucket_codes(vectors: np.ndarray, tables: int, hashes: int, seed: int = 7) -
             loss.append(length[rows, first] - length[rows, second])
         weakest = np.argmin(loss, axis=0)
         for probe in (0, 1):
-            code = np.full(n, table * 4096 + d, dtype="i8")
+            # Longer vectors have at least as many tables, so vectors of different lengths never share a code.
+            code = np.full(n, d * tables + table, dtype="i8")
             for h in range(hashes):
                 code = code * (2 * size) + np.where((weakest == h) & (probe == 1), other[h], best[h])
             codes[:, table, probe] = code
@@ -84,8 +93,8 @@ def _first_meeting(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: np.n
     return lowest == bucket
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8, hashes: int = 2, id_col: str = "vec_id",
-                 vector_col: str = "embedding", block_rows: int = 4096) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int | None = None, hashes: int = 2,
+                 id_col: str = "vec_id", vector_col: str = "embedding", block_rows: int = 4096) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold``: ``n_links, component_id, kept`` beside each id.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is
@@ -93,43 +102,45 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8, ha
     it.  Vectors that are NULL, zero or hold NULL, infinite or undefined
     components link with nothing, and neither do vectors of different lengths.
     Equal vectors are one class from the start, so copies are counted, not
-    compared.
+    compared.  ``tables`` defaults to what :func:`tables_for` gives for each
+    vector's length; a lower threshold needs more.
     """
     value = F.col(vector_col)
     sound = (value.isNotNull() & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
              & F.exists(value, lambda v: v != 0))
     rows = checkpointed(vectors.select(F.col(id_col).alias("id"), F.when(sound, value).alias("vector")))
-    classes = checkpointed(rows.where("vector IS NOT NULL").groupBy("vector")
-                           .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-                           .where("first IS NOT NULL"))
+    classes = (rows.where("vector IS NOT NULL").groupBy("vector")
+               .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("first IS NOT NULL"))
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column("vector").offsets.to_numpy())
             for size in np.unique(sizes):
                 own = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                codes = bucket_codes(_matrix(own.column("vector")), tables, hashes).reshape(len(own), -1)
+                codes = bucket_codes(_matrix(own.column("vector")), tables or tables_for(int(size)), hashes).reshape(len(own), -1)
                 listed = pa.FixedSizeListArray.from_arrays(pa.array(codes.ravel()), codes.shape[1]).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([*own.columns, listed], names=[*own.schema.names, "codes"])
 
     coded = classes.mapInArrow(enter, T.StructType([*classes.schema.fields, T.StructField("codes", T.ArrayType(T.LongType()))]))
-    entries = coded.withColumn("bucket", F.explode(F.array_distinct("codes")))
+    classes = checkpointed(coded.withColumn("key", F.monotonically_increasing_id()))
+    # Buckets are counted and dealt out by key alone; a vector only travels to the units that compare it.
+    entries = classes.select("key", F.explode(F.array_distinct("codes")).alias("bucket"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, unit in whole_units(batches, "bucket"):
             ids, copies = (table.column(c).to_numpy() for c in ("first", "copies"))
             block, bucket, number = (table.column(c).to_numpy() for c in ("_block", "bucket", "_unit"))
-            codes = np.stack(table.column("codes").to_numpy())
             labels, links = np.arange(len(ids)), np.zeros(len(ids), dtype="i8")
             for start, end in zip(*(lambda c: (c[:-1], c[1:]))(np.searchsorted(unit, np.arange(unit[-1] + 2)))):
                 x = _matrix(table.column("vector").slice(start, end - start))
+                codes = np.stack(table.column("codes").slice(start, end - start).to_numpy())
                 across = number[start] >> 31 != number[start] & (1 << 31) - 1
                 for at in range(0, len(x), 512):
                     a, b = np.nonzero(x[at:at + 512] @ x[at:].T >= threshold)
                     a, b = a + at + start, b + at + start
                     good = (a < b) & (~across | (block[a] != block[b]))
                     a, b = a[good], b[good]
-                    good = _first_meeting(codes, a, b, bucket[a])
+                    good = _first_meeting(codes, a - start, b - start, bucket[a])
                     a, b = a[good], b[good]
                     np.add.at(links, a, copies[b])
                     np.add.at(links, b, copies[a])
@@ -137,7 +148,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int = 8, ha
             tied = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays([pa.array(c[tied]) for c in (ids, ids[labels], links)], names=["a", "b", "links"])
 
-    found = checkpointed(deal_buckets(entries, "bucket", "first", block_rows)
+    found = checkpointed(deal_buckets(entries, "bucket", "key", block_rows, classes.select("key", "first", "copies", "vector", "codes"))
                          .mapInArrow(compare, "a long, b long, links long"))
     groups = connected(found)
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from marketlake.sources.lake import checkpointed
 
 
-def deal_buckets(entries: DataFrame, bucket: str, member: str, block_rows: int) -> DataFrame:
+def deal_buckets(entries: DataFrame, bucket: str, member: str, block_rows: int, details: DataFrame | None = None) -> DataFrame:
     """Deal the members of each bucket out so that every two of them meet once and no task holds a large bucket.
 
     A bucket is split into blocks of about ``block_rows``; each pair of blocks,
     and each block with itself, becomes one unit of work.  Adds ``_block`` and
     ``_unit`` (the other block's number is in it); rows of one bucket and unit
     are neighbours in one partition.  Buckets with one member are left out.
+    ``details`` has one row per ``member`` with what the units need to know of it.
     """
     sizes = (entries.groupBy(bucket).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1"))
     blocks = F.ceil(F.col("_size") / F.lit(block_rows)).cast("int")
@@ -27,6 +28,8 @@ def deal_buckets(entries: DataFrame, bucket: str, member: str, block_rows: int)
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .withColumn("_unit", F.struct(F.least("_block", "_other").alias("a"), F.greatest("_block", "_other").alias("b")))
              .withColumn("_unit", F.col("_unit.a").cast("long") * F.lit(1 << 31) + F.col("_unit.b")))
+    if details is not None:
+        dealt = dealt.join(details, member)
     return (dealt.drop("_blocks", "_other").repartition(bucket, "_unit")
             .sortWithinPartitions("_size", bucket, "_unit"))
 

@@ -136,6 +136,26 @@ def test_pairs_count_once_whatever_the_order_of_their_rows():
     assert (times == np.triu(met, 1)).all()
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(9)
+    for length, pairs in ((64, 2000), (256, 400)):
+        a, other = rng.normal(size=(2, pairs, length))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        other -= (other * a).sum(axis=1, keepdims=True) * a
+        b = 0.901 * a + np.sqrt(1 - 0.901**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+        rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([a, b]))]
+        linked = embeddings.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+        assert linked.where("n_links = 1").count() >= 2 * (pairs - 1)
+
+
+def test_vectors_of_different_lengths_never_share_a_bucket():
+    lowest = 0
+    for length in range(1, 300):
+        codes = embeddings.bucket_codes(np.eye(length)[:1], embeddings.tables_for(length), 2)
+        assert codes.min() > lowest
+        lowest = codes.max()
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, [])
     assert exact.group_copies(docs).count() == 0
