@@ -43,6 +43,10 @@ OTHER_WORDS = frozenset("""nav navigation navbar menu header footer aside sideba
     banner cookie cookies consent notice alert popup modal promo sponsor sponsored form search login subscribe newsletter
     signup comment comments disqus respond reply replies social share sharing related recommended breadcrumb breadcrumbs
     pagination pager widget toolbar button select textarea dialog complementary contentinfo""".split())
+# Those of them that name places with articles of their own: comments, teasers, advertisements.
+APART_WORDS = frozenset("""nav navigation navbar menu footer aside ad ads advert adverts advertisement promo sponsor sponsored comment
+    comments disqus respond reply replies related recommended widget complementary contentinfo""".split())
+ARTICLES = frozenset(["article", "main"])
 # Pages and blocks that the trees are fitted on.
 SAMPLE_PAGES = 1000
 SAMPLE_BLOCKS = 100_000
@@ -52,11 +56,11 @@ _SPACE = re.compile(r"\s+")
 
 
 class Block:
-    __slots__ = ("tag", "parent", "depth", "place", "says", "region", "chars", "linked", "tags", "inside", "last", "text")
+    __slots__ = ("tag", "parent", "depth", "place", "says", "apart", "region", "chars", "linked", "tags", "inside", "last", "text")
 
-    def __init__(self, tag: str, parent: int, depth: int, place: int, says: int, region: int):
+    def __init__(self, tag: str, parent: int, depth: int, place: int, says: int, apart: bool = False):
         self.tag, self.parent, self.depth, self.place = tag, parent, depth, place
-        self.says, self.region = says, region
+        self.says, self.apart, self.region = says, apart, 0
         self.chars = self.linked = self.tags = self.inside = 0
         self.last, self.text = 0, ""
 
@@ -66,7 +70,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks = [Block("html", -1, 0, 0, 0, 0)]
+        self.blocks = [Block("html", -1, 0, 0, 0)]
         self.open, self.children, self.run = [0], [0], []
         self.silent, self.link = [], 0
         self.feed(html)
@@ -79,14 +83,34 @@ class Page(HTMLParser):
             parent.chars += own.chars
             parent.linked += own.linked
             parent.tags += own.tags + 1
+        self.clear_wrappers()
+        for own in self.blocks[1:]:
+            around = self.blocks[own.parent].region
+            own.region = -1 if around < 0 else own.says or around
+        for own in reversed(self.blocks[1:]):
+            parent = self.blocks[own.parent]
             parent.inside = max(parent.inside, own.inside, own.says > 0)
 
-    def add(self, tag: str, says: int) -> Block:
-        parent = self.open[-1]
-        region = says or self.blocks[parent].region
-        if self.blocks[parent].region < 0:
-            region = -1
-        block = Block(tag, parent, len(self.open), self.children[-1], says, region)
+    def clear_wrappers(self) -> None:
+        """Take back the word against blocks that hold an article or most of the page, such as ``content has-sidebar``.
+
+        Places with articles of their own stay surroundings, unless they hold the longest article.
+        """
+        articles = [i for i, b in enumerate(self.blocks) if b.tag in ARTICLES]
+        longest = max(articles, key=lambda i: (self.blocks[i].tag == "article", self.blocks[i].chars), default=0)
+        for i in articles:
+            at = i
+            while at > 0:
+                block = self.blocks[at]
+                if block.says < 0 and (i == longest or not block.apart):
+                    block.says = int(block.tag in ARTICLES)
+                at = block.parent
+        for block in self.blocks:
+            if block.tag == "form" and not block.apart and 2 * block.chars > self.blocks[0].chars:
+                block.says = max(block.says, 0)
+
+    def add(self, tag: str, says: int, apart: bool = False) -> Block:
+        block = Block(tag, self.open[-1], len(self.open), self.children[-1], says, apart)
         self.children[-1] += 1
         self.blocks.append(block)
         return block
@@ -122,7 +146,7 @@ class Page(HTMLParser):
             elif name in HOLDERS or not ended:
                 break
         words = {tag, *_WORD.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "itemprop")).lower())}
-        self.add(tag, -1 if words & OTHER_WORDS and tag != "body" else int(bool(words & CONTENT_WORDS)))
+        self.add(tag, -1 if words & OTHER_WORDS and tag != "body" else int(bool(words & CONTENT_WORDS)), bool(words & APART_WORDS))
         self.open.append(len(self.blocks) - 1)
         self.children.append(0)
 

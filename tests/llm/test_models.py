@@ -98,6 +98,28 @@ def test_main_text_of_made_up_pages(spark, tables):
     assert got[10] == got[11] == ""
 
 
+# Wrappers whose names also speak of surroundings.
+WRAPPED = [
+    "<body><form id=aspnetForm><nav><a href=/>Home</a></nav><article>{}</article><footer>&copy; us</footer></form>",
+    "<body><div class='content has-sidebar'><article>{}</article><div class=sidebar><p>Links</p></div></div>",
+    "<body><nav><a href=/>Home</a></nav><main class='with-sidebar'>{}<aside><p>Other posts</p></aside></main>",
+    "<body><main><div class='no-comments'><article class='post social'>{}</article></div>"
+    "<section class=comments><article class=comment><p>Nice post!</p></article></section></main>",
+]
+
+
+def test_wrappers_named_like_surroundings_keep_their_article(spark, tables):
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("html")
+    wrapped = [(i, a.format(ARTICLE)) for i, a in enumerate(WRAPPED)]
+    made = spark.createDataFrame(wrapped, "page_id long, html string")
+    for trees in (main_text.fit(pages), main_text.fit(made)):
+        got = {r.page_id: r.text for r in main_text.extract(made, trees).collect()}
+        assert [got[i] for i in range(len(WRAPPED))] == [EXPECTED] * len(WRAPPED)
+    for _, html in wrapped:
+        page = main_text.Page(html)
+        assert "\n\n".join(b.text for b, holds in zip(page.blocks, page.answers()) if holds and b.text) == EXPECTED
+
+
 def test_main_text_without_helpful_markup(spark, tables):
     trees = main_text.fit(spark.read.parquet(f"{tables}/pages.parquet"))
     prose = "".join(f"<p>{'A made-up sentence that runs on for a while. ' * 6}</p>" for _ in range(6))
