@@ -28,8 +28,10 @@ from marketlake.llm.batches import with_columns
 from marketlake.llm.boosting import BoostedTrees, fit_trees
 
 # Elements whose content is never shown as text, and elements without an end tag.
-SILENT = frozenset("head script style noscript template svg math iframe object canvas audio video".split())
+SILENT = frozenset("head title script style noscript noframes template svg math iframe object canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What can stand in a page's head; anything else ends it, whether or not its end tag is there.
+HEAD = frozenset("head html title base basefont bgsound link meta script style noscript noframes template".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre search section select
     summary table tbody td textarea tfoot th thead tr ul button""".split())
@@ -124,6 +126,8 @@ class Page(HTMLParser):
         self.run = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent == ["head"] and tag not in HEAD:
+            self.silent = []
         if tag in SILENT:
             self.silent.append(tag)
         if self.silent:
@@ -168,6 +172,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.run.append((data, self.link > 0))
 

@@ -120,6 +120,13 @@ def test_wrappers_named_like_surroundings_keep_their_article(spark, tables):
         assert "\n\n".join(b.text for b, holds in zip(page.blocks, page.answers()) if holds and b.text) == EXPECTED
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title>", "<head><meta charset=utf-8><title>T</title><script>var a='<p>';</script>",
+                                   "<!doctype html><title>T</title>", "<html><head><style>p{}</style></head>"])
+def test_a_head_ends_at_the_first_thing_that_cannot_stand_in_it(start):
+    for rest, texts in (("<article><p>Text</p></article>", ["Text"]), ("Loose text<p>Text", ["Loose text", "Text"])):
+        assert [b.text for b in main_text.Page(start + rest).blocks if b.text] == texts
+
+
 def test_main_text_without_helpful_markup(spark, tables):
     trees = main_text.fit(spark.read.parquet(f"{tables}/pages.parquet"))
     prose = "".join(f"<p>{'A made-up sentence that runs on for a while. ' * 6}</p>" for _ in range(6))
