@@ -17,10 +17,12 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -38,21 +40,29 @@ from marketlake.sources.lake import checkpointed
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_vocabulary(path: str | None = None) -> dict[str, int]:
-    """Base64 byte strings and ids of a byte-level BPE in the ``tokenizers`` JSON format.
+@dataclass(frozen=True)
+class Vocabulary:
+    """Base64 byte strings and their ids, and the added tokens: strings that are one id wherever a text holds them."""
+
+    pieces: dict[str, int]
+    added: dict[str, int]
+
+
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """A byte-level BPE in the ``tokenizers`` JSON format.
 
     ``path`` defaults to ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``
     names.  The file is read here, so executors need no copy of it.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         spec = json.load(f)
-    special = {t["content"] for t in spec["added_tokens"]}
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
     # The format writes printable bytes as themselves and the others as characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    return {base64.b64encode(bytes(byte[c] for c in token)).decode(): i
-            for token, i in spec["model"]["vocab"].items() if token not in special}
+    return Vocabulary({base64.b64encode(bytes(byte[c] for c in token)).decode(): i
+                       for token, i in spec["model"]["vocab"].items() if token not in added}, added)
 
 
 @lru_cache(maxsize=2)
@@ -61,7 +71,20 @@ def _encoding(vocabulary: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Mapping[str, int], capacity: int = 1024, end_id: int = 2,
+def _token_ids(text: str, encoding: tiktoken.Encoding, added: Mapping[str, int]) -> np.ndarray:
+    """Ids of a whole text; the text between two added tokens is encoded by itself."""
+    # Of two added tokens that start at one place, the longer one counts.
+    marks = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    parts = []
+    for i, part in enumerate(re.split(f"({marks})", text) if marks else [text]):
+        if i % 2:
+            parts.append([added[part]])
+        elif part:
+            parts += [encoding.encode_ordinary(own) for own in slices(part)]
+    return np.concatenate([np.array(ids, dtype="<u4") for ids in [[], *parts]])
+
+
+def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 1024, end_id: int = 2,
                keep_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize whole texts and cut those of more than ``capacity`` ids.
 
@@ -69,9 +92,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Mapping[str, int], capacity: int = 1
     the document before it), ``length`` and ``ids_crc32`` of the ids as
     little-endian 32-bit numbers; with ``keep_ids`` also the ids.  All pieces
     but the first are full.  A NULL or empty text is its end mark alone;
-    strings that look like control tokens are ordinary text.
+    an added token of the vocabulary in a text, such as ``<|endoftext|>``, is
+    its single id.
     """
-    items = tuple(vocabulary.items())
+    items, added = tuple(vocabulary.pieces.items()), vocabulary.added
     fields = [T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("piece", T.IntegerType()),
               T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
               T.StructField("ids_crc32", T.LongType())]
@@ -80,12 +104,11 @@ def cut_pieces(docs: DataFrame, vocabulary: Mapping[str, int], capacity: int = 1
     names = [f.name for f in fields]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(items).encode_ordinary
+        encoding = _encoding(items)
         for batch in batches:
             rows, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                parts = [np.array(encode(part), dtype="<u4") for part in slices(text.as_py() or "")]
-                tokens = np.concatenate([*parts, np.array([end_id], dtype="<u4")])
+                tokens = np.append(_token_ids(text.as_py() or "", encoding, added), np.uint32(end_id))
                 at, size = 0, len(tokens) % capacity or capacity
                 while at < len(tokens):
                     own = tokens[at:at + size]

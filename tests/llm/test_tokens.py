@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from marketlake.llm import chat, packing, subwords
 
 # Made-up texts with odd spaces, marks, control strings, rare characters and one very long line.
-TEXTS = ["Hello  world", "", None, " ", "   a   b  ", "it's 12,345.67\n\n\tok ", "x<|endoftext|>y <s> </s>", "▁▁a▁ b", "日本語 テキスト 🙂🙂",
+TEXTS = ["Hello  world", "", None, " ", "   a   b  ", "it's 12,345.67\n\n\tok ", "x<|endoftext|>y <s> </s>",
+         "<|endoftext|><|endoftext|>  a  <|endoftext|> \n <|endoftext|", "▁▁a▁ b", "日本語 テキスト 🙂🙂",
          "\x1c.\x1c\u200b\u3000x\x00", "naïve café " * 2000, "a" * 5000, " " * 3000 + "z", "two words " * 150_000]
 SCHEMA = "doc_id long, text string, ids string, offset string"
 
@@ -26,7 +27,6 @@ def _docs(spark, texts=TEXTS):
 
 def test_pieces_are_packed_whole_and_without_gaps(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     packed = packing.pack(packing.cut_pieces(_docs(spark), packing.read_vocabulary(), capacity=512, keep_ids=True), capacity=512)
     rows = packed.collect()
     for i, text in enumerate(TEXTS):
