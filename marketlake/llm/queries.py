@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import chat, embeddings, exact, language, main_text, packing, quality, simhash, subwords, urls
+from marketlake.llm import (chat, clusters, embeddings, exact, language, main_text, manifest, packing, quality, simhash,
+                            subwords, urls)
 from marketlake.sources.feeds import read_table
 
 GOOD = 0.3
@@ -89,3 +90,18 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     labelled = urls.apply_rules(pages, RULES).where("ruled IS NOT NULL")
     model = urls.fit(labelled.select("url", (F.col("ruled") == "block").alias("blocked")))
     return urls.judge(pages, RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_proofs(documents: DataFrame) -> DataFrame:
+    """The documents' hash tree, one subtree per source, and what it says of the texts that were received.
+
+    ``received_text`` holds the texts to check; where it is NULL, the document's own text is checked.
+    """
+    own = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    received = F.when(F.col("received_text").isNotNull(), manifest.leaf_digest(*own, "received_text"))
+    return manifest.prove(documents, "source", "doc_id", manifest.leaf_digest(*own, "text"), received)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The embeddings of 64 numbers in 40 clusters after five rounds."""
+    return clusters.cluster(read_table(spark, tables, "embeddings"), count=40, rounds=5, length=64, seed=2)
