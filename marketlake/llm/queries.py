@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (chat, clusters, embeddings, exact, language, main_text, manifest, packing, quality, simhash,
-                            subwords, urls)
+                            subwords, toxicity, urls)
 from marketlake.sources.feeds import read_table
 
 GOOD = 0.3
+TOXIC = 0.7
 SHINGLE_WORDS = 3
 RULES = (urls.Rule("net/", "block"), urls.Rule("example.net/en/", "allow"), urls.Rule("example.com/de/", "block"),
          urls.Rule("org/fr/", "allow"))
@@ -92,6 +93,14 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return urls.judge(pages, RULES, model).select("page_id", "host", "path", "rule", "verdict")
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score and prediction of every document; a third of the labels is held out."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables, "labels").where(_fold(3) != 1)
+    return toxicity.score(docs, toxicity.fit(docs, labels)).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", F.when(F.col("score") >= TOXIC, 1).otherwise(0).alias("predicted"))
+
+
 def document_proofs(documents: DataFrame) -> DataFrame:
     """The documents' hash tree, one subtree per source, and what it says of the texts that were received.
 
