@@ -39,6 +39,9 @@ from marketlake.sources.lake import checkpointed
 # How a byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space runs that the pattern, which looks back from their end, can't match.
+_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -71,6 +74,20 @@ def _encoding(vocabulary: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _ordinary_ids(text: str, encoding: tiktoken.Encoding) -> Iterator[list[int]]:
+    """Ids of a text without added tokens.
+
+    A very long run of white space is a piece of its own, but for its last
+    character if a word follows, just as the pattern splits short ones.
+    """
+    at = 0
+    for run in _BLANK.finditer(text):
+        yield from map(encoding.encode_ordinary, slices(text[at:run.start()]))
+        at = run.end() - (run.end() < len(text))
+        yield encoding._encode_single_piece(text[run.start():at])
+    yield from map(encoding.encode_ordinary, slices(text[at:]))
+
+
 def _token_ids(text: str, encoding: tiktoken.Encoding, added: Mapping[str, int]) -> np.ndarray:
     """Ids of a whole text; the text between two added tokens is encoded by itself."""
     # Of two added tokens that start at one place, the longer one counts.
@@ -80,7 +97,7 @@ def _token_ids(text: str, encoding: tiktoken.Encoding, added: Mapping[str, int])
         if i % 2:
             parts.append([added[part]])
         elif part:
-            parts += [encoding.encode_ordinary(own) for own in slices(part)]
+            parts += _ordinary_ids(part, encoding)
     return np.concatenate([np.array(ids, dtype="<u4") for ids in [[], *parts]])
 
 

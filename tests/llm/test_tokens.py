@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -41,6 +42,17 @@ def test_pieces_are_packed_whole_and_without_gaps(spark):
     assert sum(map(len, whole.values())) == sum(r.length for r in rows) and max(map(len, whole.values())) <= 512
 
 
+@pytest.mark.parametrize("text", ["{}", "a{}b", "{}b<|endoftext|>{}", "a {}\u3000"])
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_very_long_runs_of_white_space_equal_the_library(text, blank):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    vocabulary = packing.read_vocabulary()
+    encoding = packing._encoding(tuple(vocabulary.pieces.items()))
+    for size in (150_000, 1_000_000, 5_000_000) if text == "a{}b" else (1_000_000,):
+        whole = text.replace("{}", blank * size)
+        assert packing._token_ids(whole, encoding, vocabulary.added).tolist() == library.encode(whole, add_special_tokens=False).ids
+
+
 def test_matching_fills_sequences_like_best_fit_one_by_one():
     rng = random.Random(2)
     for _ in range(30):
