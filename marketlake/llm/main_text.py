@@ -15,6 +15,7 @@ words for main text hidden, so that the other features carry pages without them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -28,7 +29,7 @@ from marketlake.llm.batches import with_columns
 from marketlake.llm.boosting import BoostedTrees, fit_trees
 
 # Elements whose content is never shown as text, and elements without an end tag.
-SILENT = frozenset("head title script style noscript noframes template svg math iframe object canvas audio video".split())
+SILENT = frozenset("head title script style noscript noframes template svg iframe object canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What can stand in a page's head; anything else ends it, whether or not its end tag is there.
 HEAD = frozenset("head html title base basefont bgsound link meta script style noscript noframes template".split())
@@ -49,6 +50,8 @@ OTHER_WORDS = frozenset("""nav navigation navbar menu header footer aside sideba
 APART_WORDS = frozenset("""nav navigation navbar menu footer aside ad ads advert adverts advertisement promo sponsor sponsored comment
     comments disqus respond reply replies related recommended widget complementary contentinfo""".split())
 ARTICLES = frozenset(["article", "main"])
+# Elements that hold a passage of text.  Only a whole name speaks against them, so ``related-work`` doesn't.
+PASSAGES = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt figcaption td th".split())
 # Pages and blocks that the trees are fitted on.
 SAMPLE_PAGES = 1000
 SAMPLE_BLOCKS = 100_000
@@ -74,6 +77,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("html", -1, 0, 0, 0)]
         self.open, self.children, self.run = [0], [0], []
+        # How many elements of each tag are open, so that a stray end tag costs no search.
+        self.tags = Counter(["html"])
         self.silent, self.link = [], 0
         self.feed(html)
         self.close()
@@ -142,20 +147,25 @@ class Page(HTMLParser):
         self.end_run()
         if tag in VOID or tag in ("html", "body") and len(self.open) > 1:
             return
-        ended = ENDS.get(tag, set())
+        ended = {t for t in ENDS.get(tag, ()) if self.tags[t]}
         for i in range(len(self.open) - 1, 0, -1):
             name = self.blocks[self.open[i]].tag
             if name in ended or name == "p":
                 self.shut(i)
             elif name in HOLDERS or not ended:
                 break
-        words = {tag, *_WORD.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "itemprop")).lower())}
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role", "itemprop")).lower()
+        words = {tag, *(names.split() if tag in PASSAGES else _WORD.findall(names))}
+        if tag == "header" and any(self.tags[t] for t in ARTICLES):
+            words = {"main"}  # An article's own heading.
         self.add(tag, -1 if words & OTHER_WORDS and tag != "body" else int(bool(words & CONTENT_WORDS)), bool(words & APART_WORDS))
         self.open.append(len(self.blocks) - 1)
+        self.tags[tag] += 1
         self.children.append(0)
 
     def shut(self, i: int) -> None:
         self.end_run()
+        self.tags.subtract(self.blocks[at].tag for at in self.open[i:])
         del self.open[i:], self.children[i:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -166,6 +176,7 @@ class Page(HTMLParser):
         self.link -= tag == "a" and self.link > 0
         if tag in BLOCKS:
             self.end_run()
+        if self.tags[tag]:
             for i in range(len(self.open) - 1, 0, -1):
                 if self.blocks[self.open[i]].tag == tag:
                     self.shut(i)

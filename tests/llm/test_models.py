@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -120,6 +121,29 @@ def test_wrappers_named_like_surroundings_keep_their_article(spark, tables):
         assert "\n\n".join(b.text for b, holds in zip(page.blocks, page.answers()) if holds and b.text) == EXPECTED
 
 
+# Articles with parts that are named like surroundings, or are no prose.
+KEPT_PARTS = [
+    ("<p class='related-work'>Related work is long and winding.</p>", "Related work is long and winding."),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p>", "So x=1 holds."),
+    ("<header><h1>The title</h1></header><p>Text.</p>", "The title\n\nText."),
+]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_articles_keep_all_their_parts(spark, data_dir, size):
+    trees = main_text.fit(spark.read.parquet(f"{data_dir}/{size}/pages.parquet").select("html"))
+    pages = [(i, f"<body><header><a href=/>Site</a></header><article>{ARTICLE}{part}</article><footer>Us</footer>") for i, (part, _) in enumerate(KEPT_PARTS)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(pages, "page_id long, html string"), trees).collect()}
+    assert [got[i] for i in range(len(pages))] == [f"{EXPECTED}\n\n{text}" for _, text in KEPT_PARTS]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    began = time.monotonic()
+    page = main_text.Page("<li><div>" * 20_000 + "text" + "</section>" * 20_000 + "<li>" * 20_000)
+    assert time.monotonic() - began < 5
+    assert [b.text for b in page.blocks if b.text] == ["text"]
+
+
 @pytest.mark.parametrize("start", ["<head><title>T</title>", "<head><meta charset=utf-8><title>T</title><script>var a='<p>';</script>",
                                    "<!doctype html><title>T</title>", "<html><head><style>p{}</style></head>"])
 def test_a_head_ends_at_the_first_thing_that_cannot_stand_in_it(start):
