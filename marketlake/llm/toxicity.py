@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ class Restorer:
 
     def __init__(self, prices: np.ndarray) -> None:
         self.prices = prices.tolist()
-        self.known: dict[str, tuple[str, ...]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def decode(self, token: str) -> str:
         """The cheapest reading of a token."""
@@ -116,27 +117,23 @@ class Restorer:
 
     def words(self, token: str) -> tuple[str, ...]:
         """The words that a token of a lower-case text stands for; numbers and bare marks stand for themselves."""
-        found = self.known.get(token)
-        if found is None:
-            bare = _EDGES.sub("", token)
-            plain = _PLAIN.fullmatch(bare) or not any(map(str.isalpha, bare))
-            found = (bare,) if plain else tuple(self.decode(bare).split())
-            if len(self.known) > 500_000:
-                self.known.clear()
-            self.known[token] = found
-        return found
+        bare = _EDGES.sub("", token)
+        if _PLAIN.fullmatch(bare) or not any(map(str.isalpha, bare)):
+            return (bare,) if bare else ()
+        return tuple(self.decode(bare).split())
 
     def cells(self, text: str | None) -> set[int]:
         """Checksums of the distinct restored words of a whole text."""
-        words: set[str] = set()
+        cells: set[int] = set()
         for part in slices(text or ""):
             low = part.lower()
-            tokens = set(low.split())
-            tokens.update(_SPACED.findall(low))
-            for token in tokens:
-                words.update(self.words(token))
-        words.discard("")
-        return {zlib.crc32(w.encode("utf-8", "replace")) for w in words}
+            tokens = {*low.split(), *_SPACED.findall(low)}
+            if len(self.known) > 500_000:
+                self.known.clear()
+            for token in tokens.difference(self.known):
+                self.known[token] = tuple(zlib.crc32(w.encode("utf-8", "replace")) for w in self.words(token))
+            cells.update(chain.from_iterable(map(self.known.__getitem__, tokens)))
+        return cells
 
 
 @dataclass(frozen=True)
@@ -186,7 +183,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
             cells = pa.array([list(restorer.cells(t.as_py())) for t in batch.column("text")], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("label"), cells], names=["label", "cells"])
 
-    rows = checkpointed(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(picked, "_id")
+    # About SAMPLE ids and labels at most go to every task, so that no text has to move.
+    rows = checkpointed(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "_id")
                         .select("label", "text").mapInArrow(restore, "label int, cells array<long>"))
     size, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     base = (toxic + 0.5) / (size + 1)
@@ -198,16 +196,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     cells, n, hits = (counts.column(c).to_numpy() for c in ("cell", "n", "toxic"))
 
     def evidence(hits: np.ndarray, n: np.ndarray) -> np.ndarray:
-        share = (hits + DOUBT * base) / (n + DOUBT)
+        share = np.clip((hits + DOUBT * base) / (n + DOUBT), 1e-6, 1 - 1e-6)
         return np.log(share / (1 - share)) - usual
 
+    # What a text itself taught doesn't count for it: the words' evidence for texts marked 0 and for those marked 1.
+    others = [evidence(hits - label, n - 1) for label in (0, 1)]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [dict(zip(cells.tolist(), e.tolist())) for e in others]
         for batch in batches:
-            traits = []
-            for label, own in zip(batch.column("label").to_pylist(), batch.column("cells")):
-                at = np.flatnonzero(np.isin(cells, own.values.to_numpy()))
-                # What a text itself taught doesn't count for it.
-                traits.append(_traits(evidence(hits[at] - label, n[at] - 1).tolist(), len(own)))
+            traits = [_traits([known[label][c] for c in own if c in known[label]], len(own))
+                      for label, own in zip(batch.column("label").to_pylist(), batch.column("cells").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(traits, pa.list_(pa.float64()))], names=["label", "traits"])
 
     seen = rows.mapInArrow(describe, "label int, traits array<double>").toArrow()
