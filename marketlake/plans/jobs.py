@@ -101,7 +101,7 @@ def mart_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     days = sorted(r.d for r in feeds.products.select(F.make_date("year", "month", "day").alias("d")).distinct().collect())
     key, shown = ["run_date", "year_event", "category"], None
     for day in days:
-        layers.publish_mart(lake, name, Study(feeds, day).pricing_yearly, day)
+        layers.publish(lake, {name: Study(feeds, day).pricing_yearly}, day)
         # The next publication replaces the mart, so its figures are kept now.
         mart = checkpointed(lake.table(name).select(F.lit(day).alias("run_date"), *key[1:], "products_count", "avg_price"))
         shown = mart if shown is None else shown.unionByName(mart)

@@ -12,26 +12,28 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.parsing import run_date as run_date_col
+from marketlake.functions.parsing import standardize_category
 from marketlake.operators import rollups
 from marketlake.operators.audit import load_audit
 from marketlake.operators.products import (TYPED_PRODUCT_COLUMNS, enrich_products, latest_versions, raw_loads_until,
                                            type_products)
 from marketlake.operators.quotes import with_quote_windows
 from marketlake.operators.serving import MARTS, stamp_publish_date
+from marketlake.operators.validation import product_rules, with_verdict
 from marketlake.plans.study import Study
 from marketlake.sources.feeds import PRODUCT_SOURCE_COLUMNS, QUOTE_SOURCE_COLUMNS, Feeds
 from marketlake.sources.files import base_name, date_in_name, read_delivery, with_lineage
-from marketlake.sources.lake import Lake, fresh_folder, list_files, path_exists
+from marketlake.sources.lake import Lake, fresh_folder, hadoop_fs, list_files, path_exists
 
 RAW, REFINED, GOLD = "raw", "silver", "gold"
 # Raw table of each feed.
@@ -73,6 +75,63 @@ def bronze_ingest(lake: Lake, deliveries: Sequence[tuple[str, str]], run_date: d
             .agg(F.sum("rows_written").alias("rows_written")))
 
 
+LANDINGS = "landings"
+_LANDING = "feed string, file string, bytes bigint, changed_at bigint, lines bigint, digest string"
+
+
+def _contents(lake: Lake, path: str) -> tuple[int, str]:
+    """Number of lines of a delivered file and a digest of them, added up by tasks."""
+    lines = lake.spark.read.text(path)
+    total = lines.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("value").cast("decimal(38,0)")).cast("string").alias("sum"),
+                      F.sum(F.xxhash64(F.lit(1), "value").cast("decimal(38,0)")).cast("string").alias("other")).first()
+    return total.n, f"{total.sum} {total.other}"
+
+
+def _landings(lake: Lake) -> DataFrame | None:
+    return lake.read(RAW, LANDINGS) if path_exists(lake.spark, lake.path(RAW, LANDINGS)) else None
+
+
+def _last_landings(lake: Lake) -> dict[tuple[str, dt.date], dt.datetime]:
+    """When files of each feed and run date were last landed by :func:`land_changed`."""
+    known = _landings(lake)
+    if known is None:
+        return {}
+    return {(r.feed, r.d): r.at for r in known.groupBy("feed", run_date_col().alias("d")).agg(F.max("landed_at").alias("at")).collect()}
+
+
+def land_changed(lake: Lake, drops: dict[str, str], run_date: dt.date, loaded_at: dt.datetime | None = None) -> list[str]:
+    """Land the files up to ``run_date`` that are new or changed since they were landed; the paths landed.
+
+    ``drops`` maps each feed to the folder its files arrive in.  A file whose
+    size and time are as before is taken as unchanged; otherwise its lines
+    decide.  What is landed of a corrected file replaces what it held before.
+    A file counts as landed once it is listed in the table ``landings``, so
+    one that a stop interrupted is landed again.
+    """
+    known = _landings(lake)
+    seen = {} if known is None else {(r.feed, r.file): r for r in known.collect()}
+    landed = []
+    for feed, folder in drops.items():
+        for path in list_files(lake.spark, folder):
+            day, name = date_in_name(path), base_name(path)
+            if day > run_date:
+                continue
+            fs, p = hadoop_fs(lake.spark, path)
+            status, before = fs.getFileStatus(p), seen.get((feed, name))
+            size, changed_at = status.getLen(), status.getModificationTime()
+            if before and (before.bytes, before.changed_at) == (size, changed_at):
+                continue
+            lines, digest = _contents(lake, path)
+            same = before is not None and (before.bytes, before.lines, before.digest) == (size, lines, digest)
+            if not same:
+                land_file(lake, feed, path, day, loaded_at)
+                landed.append(path)
+            entry = lake.spark.createDataFrame([(feed, name, size, changed_at, lines, digest)], _LANDING)
+            at = F.lit(before.landed_at) if same else F.current_timestamp()
+            lake.write_partition(entry.withColumn("landed_at", at), RAW, LANDINGS, day, f"{feed} {name}")
+    return landed
+
+
 # -- catalogue ---------------------------------------------------------------------------------------
 
 CATALOGUE = "catalogue"
@@ -92,8 +151,15 @@ def _catalogue_buckets(lake: Lake) -> int | None:
     return max((int(n.removeprefix("buckets=")) for n in names if n.startswith("buckets=")), default=None)
 
 
-def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, bucket_rows: int = BUCKET_ROWS) -> int:
-    """Merge typed catalogue rows into the catalogue table: one row per product id, latest load winning.
+def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, bucket_rows: int = BUCKET_ROWS,
+                     replaced: Sequence[dt.date] = ()) -> int:
+    """Merge typed catalogue rows into the catalogue table, which keeps every version of every product.
+
+    A version is the row that stands after one load.  It counts from that
+    load's ``run_date`` until ``ended_on``, the date of the product's next load,
+    so the table shows the catalogue as of any date.  What earlier merges knew
+    of the loads in ``replaced`` is dropped: products that a corrected load no
+    longer has lose that version, and the one before it counts again.
 
     The table is partitioned by a hash bucket of the product id; only the
     buckets the new rows touch are read, merged and replaced, so a load
@@ -103,7 +169,7 @@ def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, buck
     The merged buckets are first written as a staged table and logged under
     ``merge_id``.  If a run stops while replacing buckets, the next merge,
     whatever it brings, first replaces them from the staged table, so no
-    product is lost in between.  Returns the catalogue's row count.
+    product is lost in between.  Returns the number of products in the current catalogue.
     """
     spark, log, merge_id = lake.spark, lake.path(REFINED, "catalogue_merges"), str(merge_id)
     resumed = _unfinished_merges(lake, log)
@@ -112,17 +178,27 @@ def upsert_catalogue(lake: Lake, typed: DataFrame, merge_id: dt.date | str, buck
     buckets = _catalogue_buckets(lake)
     if merge_id not in dict(resumed):
         incoming = typed.where(F.col("product_id").isNotNull()).select(*TYPED_PRODUCT_COLUMNS)
-        size = read_catalogue(lake).count() if buckets else incoming.count()
+        known = _catalogue(lake, buckets) if buckets else None
+        size = known.count() if buckets else incoming.count()
         wanted = 1 << max(0, -(-size // bucket_rows) - 1).bit_length()
         if buckets and wanted <= buckets:
-            touched = sorted(r[0] for r in incoming.select(_bucket(buckets)).distinct().collect())
-            rows = _catalogue(lake, buckets).where(F.col("bucket").isin(touched)).select(*TYPED_PRODUCT_COLUMNS).unionByName(incoming)
+            old = F.col("run_date").isin(list(replaced))
+            touched = incoming.select(_bucket(buckets).alias("bucket")).union(known.where(old).select("bucket")).distinct()
+            touched = sorted(r.bucket for r in touched.collect())
+            rows = known.where(F.col("bucket").isin(touched) & ~old).select(*TYPED_PRODUCT_COLUMNS).unionByName(incoming)
         else:
-            rows = read_catalogue(lake).unionByName(incoming) if buckets else incoming
+            rows = known.where(~F.col("run_date").isin(list(replaced))).select(*TYPED_PRODUCT_COLUMNS).unionByName(incoming) if buckets else incoming
             buckets = wanted
+            touched = range(buckets)
+        # A product has one version a load, so these windows stay as short as the list of loads.
+        following = F.lead("run_date").over(Window.partitionBy("product_id").orderBy("run_date"))
+        versions = (latest_versions(rows, ["product_id", "run_date"], TYPED_PRODUCT_COLUMNS, "price")
+                    .withColumns({"ended_on": following, "bucket": _bucket(buckets)}))
+        # A row without a product in each bucket makes sure that one left empty is replaced, too.
+        markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
         staged = fresh_folder(spark, "marketlake-catalogue-merge")
-        (latest_versions(rows, ["product_id"], TYPED_PRODUCT_COLUMNS, "price")
-         .withColumns({"buckets": F.lit(buckets), "bucket": _bucket(buckets)}).write.option("compression", "snappy").parquet(staged))
+        (versions.unionByName(markers, allowMissingColumns=True).withColumn("buckets", F.lit(buckets))
+         .write.option("compression", "snappy").parquet(staged))
         _log_merge(spark, log, merge_id, "staged", staged)
         _replace_buckets(lake, log, merge_id, staged)
     return read_catalogue(lake).count() if _catalogue_buckets(lake) else 0
@@ -149,42 +225,48 @@ def _unfinished_merges(lake: Lake, log: str) -> list[tuple[str, str]]:
     return [(r.merge_id, r.staged) for r in open_.orderBy("at").collect()]
 
 
-def _merged(lake: Lake) -> set[str]:
-    """Ids of the finished merges."""
+def _merged(lake: Lake) -> dict[str, str]:
+    """For each merged load's date, the load as it was last merged."""
     log = lake.path(REFINED, "catalogue_merges")
     if not path_exists(lake.spark, log):
-        return set()
-    finished = lake.spark.read.parquet(log).where("state = 'done'").select("merge_id").distinct().collect()
-    return {load for r in finished for load in r.merge_id.split(_AND)}
+        return {}
+    finished = lake.spark.read.parquet(log).where("state = 'done'").orderBy("at").select("merge_id").collect()
+    return {load.split(" ")[0]: load for r in finished for load in r.merge_id.split(_AND)}
 
 
 def sync_catalogue(lake: Lake, feeds: Feeds, run_date: dt.date) -> int:
-    """Merge every load up to ``run_date`` not merged yet into the catalogue; returns its size.
+    """Merge every load up to ``run_date`` not merged yet into the catalogue; returns its size as of that date.
 
-    Merging is order-independent (the latest load wins whatever order loads
-    arrive in), so late loads can be merged whenever they land.  A load is
-    known by its date, rows and last load time: one that was landed again or
-    has grown is merged again.
+    Loads can be merged in any order, whenever they land.  A load is known by
+    its date, its rows, its last load time and when its files landed: one that
+    was landed again or has grown replaces what it brought before.
     """
     loads = (raw_loads_until(feeds.products, run_date).groupBy("year", "month", "day")
              .agg(F.count(F.lit(1)).alias("n"), F.max("ingestion_ts").cast("string").alias("at")).collect())
+    landed = {day: str(at) for (feed, day), at in _last_landings(lake).items() if feed == "products"}
     done = _merged(lake)
-    missing = {f"{dt.date(y, m, d)} {n} {at}": (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
-               for y, m, d, n, at in sorted(loads)}
-    missing = {merge_id: load for merge_id, load in missing.items() if merge_id not in done}
+    missing = {}
+    for y, m, d, n, at in sorted(loads):
+        day = dt.date(y, m, d)
+        load = " ".join(filter(None, [str(day), str(n), at, landed.get(day)]))
+        if done.get(str(day)) != load:
+            missing[day] = load
     if missing:
-        rows = feeds.products.where(reduce(or_, missing.values()))
-        return upsert_catalogue(lake, type_products(rows, feeds.categories), _AND.join(missing))
-    return read_catalogue(lake).count() if _catalogue_buckets(lake) else 0
+        number = F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
+        rows = feeds.products.where(number.isin([d.year * 10_000 + d.month * 100 + d.day for d in missing]))
+        upsert_catalogue(lake, type_products(rows, feeds.categories), _AND.join(missing.values()), replaced=list(missing))
+    return read_catalogue(lake, run_date).count() if _catalogue_buckets(lake) else 0
 
 
 def _catalogue(lake: Lake, buckets: int) -> DataFrame:
-    return lake.spark.read.parquet(f"{lake.path(REFINED, CATALOGUE)}/buckets={buckets}")
+    return lake.spark.read.parquet(f"{lake.path(REFINED, CATALOGUE)}/buckets={buckets}").where("product_id IS NOT NULL")
 
 
-def read_catalogue(lake: Lake) -> DataFrame:
-    """The current catalogue table, one row per product id."""
-    return _catalogue(lake, _catalogue_buckets(lake)).select(*TYPED_PRODUCT_COLUMNS)
+def read_catalogue(lake: Lake, as_of: dt.date | None = None) -> DataFrame:
+    """The catalogue as loads up to ``as_of`` left it, or the current one: one row per product id."""
+    versions, ended = _catalogue(lake, _catalogue_buckets(lake)), F.col("ended_on")
+    standing = ended.isNull() if as_of is None else (F.col("run_date") <= as_of) & (ended.isNull() | (ended > as_of))
+    return versions.where(standing).select(*TYPED_PRODUCT_COLUMNS)
 
 
 # -- silver ------------------------------------------------------------------------------------------
@@ -193,12 +275,25 @@ def _write(lake: Lake, df: DataFrame, table: str, run_date: dt.date, counts: dic
     counts[table] = lake.write_partition(df, REFINED, table, run_date)
 
 
-def silver_refine(lake: Lake, feeds: Feeds, run_date: dt.date) -> DataFrame:
+def catalogue_verdicts(lake: Lake, feeds: Feeds, run_date: dt.date) -> DataFrame:
+    """Verdicts on the catalogue as of ``run_date`` and on the rows without a product id, which it doesn't hold.
+
+    Loads merged earlier are not read again, but for rows without an id.
+    """
+    loose = type_products(raw_loads_until(feeds.products, run_date).where("product_id IS NULL"), feeds.categories)
+    # The allowed spellings may have changed since a load was merged.
+    known = read_catalogue(lake, run_date).withColumn("category", standardize_category("category", feeds.categories))
+    return with_verdict(known.unionByName(loose), product_rules(feeds.categories, run_date.year))
+
+
+def silver_refine(lake: Lake, feeds: Feeds, run_date: dt.date, from_catalogue: bool = False) -> DataFrame:
     """Refine raw loads up to ``run_date`` into the nine refined tables of that run date.
 
     Returns one row per table with the rows written; the load's counts are
     recorded beside them in the table ``load_audit``.  Only run-date
-    partitions of ``run_date`` are replaced.
+    partitions of ``run_date`` are replaced.  With ``from_catalogue``, which
+    needs :func:`sync_catalogue` to have run, products come from the catalogue
+    table instead of a deduplication of all loads.
     """
     spark = lake.spark
     feeds = Feeds(products=raw_loads_until(feeds.products, run_date), quotes=raw_loads_until(feeds.quotes, run_date),
@@ -206,7 +301,7 @@ def silver_refine(lake: Lake, feeds: Feeds, run_date: dt.date) -> DataFrame:
     study = Study(feeds, run_date)
     counts: dict[str, int] = {}
 
-    product_verdicts = study.product_verdicts.persist(StorageLevel.MEMORY_AND_DISK)
+    product_verdicts = (catalogue_verdicts(lake, feeds, run_date) if from_catalogue else study.product_verdicts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write(lake, enrich_products(product_verdicts.where(F.col("is_valid"))), "silver_products", run_date, counts)
         _write(lake, product_verdicts.where(~F.col("is_valid")), "reject_products", run_date, counts)
@@ -244,24 +339,74 @@ def refined_table(lake: Lake, table: str, run_date: dt.date) -> DataFrame:
 
 # -- gold --------------------------------------------------------------------------------------------
 
+PUBLICATIONS = "publications"
+
+
 def gold_publish(lake: Lake, run_date: dt.date, published: dt.date | None = None) -> DataFrame:
-    """Publish the run date's five refined aggregates as marts, each fully replaced."""
-    published = published or run_date
-    rows = []
-    for name, spec in MARTS.items():
-        rows.append((name, publish_mart(lake, name, refined_table(lake, spec.source, run_date), published)))
-    return lake.spark.createDataFrame(rows, "mart_name string, rows_published bigint")
+    """Publish the run date's five refined aggregates as marts, all at once."""
+    rows = publish(lake, {name: refined_table(lake, spec.source, run_date) for name, spec in MARTS.items()}, published or run_date)
+    return lake.spark.createDataFrame(list(rows.items()), "mart_name string, rows_published bigint")
+
+
+def publish(lake: Lake, marts: dict[str, DataFrame], published: dt.date) -> dict[str, int]:
+    """Publish ``marts`` together, stamped with the publishing date; the rows written of each.
+
+    Every mart goes to a new folder.  Readers, by catalog name too, see none of
+    them before one last entry in the table ``publications`` names them all,
+    so a run that stops anywhere leaves the earlier marts as they were.
+    """
+    folder = f"{published:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+    rows = {name: lake.write_folder(stamp_publish_date(df, published), GOLD, name, folder) for name, df in marts.items()}
+    _announce(lake, {name: folder for name in marts}, published)
+    for name in marts:
+        _name_mart(lake, name)
+    return rows
+
+
+def _publications(lake: Lake) -> DataFrame:
+    return lake.spark.read.schema("number bigint, mart string, folder string, published date").parquet(lake.path(GOLD, PUBLICATIONS))
 
 
-def publish_mart(lake: Lake, name: str, rows: DataFrame, published: dt.date) -> int:
-    """Replace one mart with ``rows``, stamped with the publishing date; the rows written."""
-    return lake.replace_table(stamp_publish_date(rows, published), GOLD, name)
+def _announce(lake: Lake, folders: dict[str, str], published: dt.date) -> None:
+    """Show these folders as the marts from now on, by adding one file to the list of publications."""
+    known = path_exists(lake.spark, lake.path(GOLD, PUBLICATIONS))
+    last = _publications(lake).agg(F.max("number")).first()[0] if known else None
+    entry = [((last or 0) + 1, mart, folder, published) for mart, folder in folders.items()]
+    (lake.spark.createDataFrame(entry, "number bigint, mart string, folder string, published date")
+     .coalesce(1).write.mode("append").parquet(lake.path(GOLD, PUBLICATIONS)))
+
+
+def _name_mart(lake: Lake, name: str) -> None:
+    """Let the mart's catalog name show whatever is published last."""
+    columns = ", ".join(f"`{c}`" for c in read_mart(lake, name).columns)
+    lake.create_view(name, f"SELECT {columns} FROM parquet.`{lake.path(GOLD, name)}` WHERE folder = (SELECT max_by(folder, number) "
+                           f"FROM parquet.`{lake.path(GOLD, PUBLICATIONS)}` WHERE mart = '{name}')")
+
+
+def restore_publication(lake: Lake, published: dt.date) -> None:
+    """Put the marts back to their latest publication of the date ``published``, all at once and without computing any.
+
+    Raises ``ValueError``, and changes nothing, if none was published then.
+    Later publications are kept and can be restored the same way.
+    """
+    def last(entries: DataFrame) -> dict[str, str]:
+        return {r.mart: r.folder for r in entries.groupBy("mart").agg(F.max_by("folder", "number").alias("folder")).collect()}
+
+    known = path_exists(lake.spark, lake.path(GOLD, PUBLICATIONS))
+    folders = last(_publications(lake).where(F.col("published") == published)) if known else {}
+    if not folders:
+        raise ValueError(f"nothing was published on {published}")
+    shown = last(_publications(lake))
+    if any(shown[mart] != folder for mart, folder in folders.items()):
+        _announce(lake, folders, published)
 
 
 def read_mart(lake: Lake, name: str) -> DataFrame:
+    """A mart as it was published last."""
     if name not in MARTS:
         raise ValueError(f"unknown mart {name!r}")
-    return lake.spark.read.parquet(lake.path(GOLD, name))
+    shown = _publications(lake).where(F.col("mart") == name).agg(F.max_by("folder", "number")).first()[0]
+    return lake.spark.read.parquet(f"{lake.path(GOLD, name)}/folder={shown}")
 
 
 def published_marts(lake: Lake) -> dict[str, DataFrame]:
@@ -286,7 +431,7 @@ def raw_feeds(lake: Lake, categories: Sequence[str], tracked: Sequence[str], pri
 def daily_refresh(lake: Lake, drops: dict[str, str], run_date: dt.date, categories: Sequence[str],
                   tracked: Sequence[str], primary: Sequence[str],
                   loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Land every delivery up to ``run_date`` not landed yet, merge new loads into the catalogue,
+    """Land every new or corrected delivery up to ``run_date``, merge what changed into the catalogue,
     refine and publish ``run_date``.
 
     ``drops`` maps each feed to the folder its files arrive in.  Returns the
@@ -294,14 +439,10 @@ def daily_refresh(lake: Lake, drops: dict[str, str], run_date: dt.date, categori
     replaces whole partitions or marts, so a rerun after a stop completes
     the work without duplicates.
     """
-    for feed, folder in drops.items():
-        for path in list_files(lake.spark, folder):
-            d = date_in_name(path)
-            if d <= run_date and not lake.has_partition(RAW, RAW_TABLES[feed], d, base_name(path)):
-                land_file(lake, feed, path, d, loaded_at)
+    land_changed(lake, drops, run_date, loaded_at)
     raw = raw_feeds(lake, categories, tracked, primary)
     sync_catalogue(lake, raw, run_date)
-    silver_refine(lake, raw, run_date)
+    silver_refine(lake, raw, run_date, from_catalogue=True)
     gold_publish(lake, run_date)
     return read_mart(lake, "dm_product_stock_correlation_yearly").drop("year", "month", "day")
 
@@ -330,8 +471,8 @@ def backfill_run_dates(lake: Lake, feeds: Feeds) -> DataFrame:
     for d in run_dates(feeds):
         if lake.has_partition(REFINED, "backfill_status", d):
             continue
-        counts = {r["table_name"]: r["rows_written"] for r in silver_refine(lake, feeds, d).collect()}
         snapshot = sync_catalogue(lake, feeds, d)
+        counts = {r["table_name"]: r["rows_written"] for r in silver_refine(lake, feeds, d, from_catalogue=True).collect()}
         status = spark.createDataFrame([(d, counts["silver_products"], counts["reject_products"],
                                          counts["silver_quotes"], counts["reject_quotes"], snapshot)], _BACKFILL)
         lake.write_partition(status, REFINED, "backfill_status", d)

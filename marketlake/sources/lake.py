@@ -185,6 +185,17 @@ class Lake:
         part = "" if source_file is None else f"/source_file={_escaped(source_file)}"
         return path_exists(self.spark, f"{self.path(layer, table)}/{partition_suffix(run_date)}{part}/_SUCCESS")
 
+    def write_folder(self, df: DataFrame, layer: str, table: str, folder: str) -> int:
+        """Write ``df`` beside the table's other folders, as its partition ``folder``, and return its row count."""
+        return _write_counted(df, f"{self.path(layer, table)}/folder={folder}")
+
+    def create_view(self, name: str, query: str) -> None:
+        """Let a catalog name of this lake show what ``query`` finds whenever it is read."""
+        self.ensure_database()
+        if self._location(name):
+            self.spark.sql(f"DROP TABLE `{self.database}`.`{name}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {query}")
+
     def replace_table(self, df: DataFrame, layer: str, table: str) -> int:
         """Overwrite a whole table (used for marts) and return its row count."""
         rows = _write_counted(df, self.path(layer, table))

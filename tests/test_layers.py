@@ -205,7 +205,7 @@ def test_catalogue_merge_resumes_from_its_staged_table(spark, scratch):
     layers.upsert_catalogue(lake, first, dt.date(2024, 12, 2))
     staged = f"{scratch}/staged"
     rows = type_products(products_df(spark, [product("P1", price="90", run_date="2024-12-09")]), CATEGORIES)
-    rows.withColumns({"buckets": F.lit(1), "bucket": F.lit(0)}).write.parquet(staged)
+    rows.withColumns({"ended_on": F.lit(None).cast("date"), "buckets": F.lit(1), "bucket": F.lit(0)}).write.parquet(staged)
     layers._log_merge(spark, lake.path(layers.REFINED, "catalogue_merges"), "2024-12-09", "staged", staged)
     layers.upsert_catalogue(lake, first.limit(0), dt.date(2024, 12, 16))
     assert [r.price for r in layers.read_catalogue(lake).collect()] == [90.0]
@@ -343,3 +343,110 @@ def test_a_feed_without_any_delivery_has_no_rows(spark, scratch):
     raw = layers.raw_feeds(lake, ["iPhone"], ["AAPL"], ["AAPL"])
     assert raw.products.count() == 3 and raw.quotes.count() == 0
     assert {r.table_name: r.rows_written for r in layers.silver_refine(lake, raw, R).collect()}["silver_quotes"] == 0
+
+
+def test_catalogue_as_of_an_earlier_date(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake", "catalogue_as_of")
+    loads = [("P1", "10", "2024-12-02"), ("P2", "20", "2025-01-06"), ("P1", "15", "2025-01-06"), ("P3", "30", "2025-01-15"), ("P2", "25", "2025-01-15")]
+    raw = feeds(spark, [product(p, price=price, run_date=day) for p, price, day in loads], [])
+    assert layers.sync_catalogue(lake, raw, dt.date(2025, 1, 15)) == 3
+    assert layers.sync_catalogue(lake, raw, dt.date(2025, 1, 6)) == 2
+
+    def prices(day):
+        return {r.product_id: r.price for r in layers.read_catalogue(lake, day).collect()}
+
+    assert prices(dt.date(2024, 12, 1)) == {} and prices(dt.date(2024, 12, 31)) == {"P1": 10}
+    assert prices(dt.date(2025, 1, 6)) == {"P1": 15, "P2": 20} and prices(None) == {"P1": 15, "P2": 25, "P3": 30}
+    backfilled = {r.run_date: r.catalogue_size for r in layers.backfill_run_dates(lake, raw).collect()}
+    assert list(map(backfilled.get, sorted(backfilled))) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_corrected_load_takes_back_what_it_no_longer_has(spark, scratch, monkeypatch, stopped):
+    lake = Lake(spark, f"{scratch}/lake", f"catalogue_corrected_{stopped}".lower())
+    first = [product("P1", price="10", run_date="2024-12-02"), product("P1", price="11", run_date="2025-01-06"),
+             product("P2", price="20", run_date="2025-01-06")]
+    assert layers.sync_catalogue(lake, feeds(spark, first, []), R) == 2
+    later = feeds(spark, [first[0], product("P3", price="1", run_date="2025-01-06")], [])
+    if stopped:
+        with monkeypatch.context() as m:
+            m.setattr(layers, "_replace_buckets", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+            with pytest.raises(OSError):
+                layers.sync_catalogue(lake, later, R)
+    assert layers.sync_catalogue(lake, later, R) == 2
+    assert {r.product_id: r.price for r in layers.read_catalogue(lake).collect()} == {"P1": 10, "P3": 1}
+
+
+def test_refining_from_the_catalogue_equals_refining_all_loads(spark, data_dir, scratch):
+    from marketlake.sources.feeds import Feeds
+    for size in ("sf0.001", "odd"):
+        raw = Feeds.load(spark, f"{data_dir}/{size}")
+        lakes = [Lake(spark, f"{scratch}/{size}{way}", f"refine_{way}") for way in ("all", "catalogue")]
+        layers.sync_catalogue(lakes[1], raw, R)
+        for day in (dt.date(2024, 12, 16), R):
+            for lake in lakes:
+                layers.silver_refine(lake, raw, day, from_catalogue=lake is lakes[1])
+            for table in (*layers.REFINED_TABLES, "load_audit"):
+                a, b = (layers.refined_table(lake, table, day) for lake in lakes)
+                if table in ("silver_products", "reject_products", "top_products", "load_audit"):
+                    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), table
+                else:
+                    assert a.count() == b.count()
+
+
+def test_changed_files_land_again_and_unchanged_ones_do_not(spark, scratch):
+    from builders import CATEGORIES
+    path, header = f"{scratch}/p/catalog_20250106.csv", "product_id,category,model_name,release_year,price,rating\n"
+    write_text(path, header + "P1,iPhone,A,2020,100,4\nP2,iPhone,B,2020,300,4\n")
+    write_text(f"{scratch}/q/quotes_20250106.csv", "Date,Ticker,Open,High,Low,Close,Volume\n2020-01-02,AAPL,1,12,8,10,5\n")
+    lake, drops = Lake(spark, f"{scratch}/lake", "changed_files"), {"products": f"{scratch}/p", "quotes": f"{scratch}/q"}
+
+    def refresh():
+        rows = layers.daily_refresh(lake, drops, R, CATEGORIES, ("AAPL",), ("AAPL",), LOADED).collect()
+        return [(r.products_count, r.avg_price) for r in rows]
+
+    assert refresh() == [(2, 200.0)]
+    assert layers.land_changed(lake, drops, R, LOADED) == []
+    os.utime(path, (1, 1))
+    assert layers.land_changed(lake, drops, R, LOADED) == []
+    # The same number of lines and characters.
+    write_text(path, header + "P1,iPhone,A,2020,100,4\nP2,iPhone,B,2020,500,4\n")
+    os.utime(path, (2, 2))
+    assert refresh() == [(2, 300.0)]
+    write_text(path, header + "P1,iPhone,A,2020,100,4\n")
+    assert refresh() == [(1, 100.0)]
+    assert [r.product_id for r in layers.read_catalogue(lake).collect()] == ["P1"]
+
+
+def _marts(spark, figure):
+    return {name: spark.createDataFrame([(figure,)], "figure int") for name in layers.MARTS}
+
+
+def _shown(lake):
+    by_path = {layers.read_mart(lake, name).first().figure for name in layers.MARTS}
+    assert by_path == {lake.table(name).first().figure for name in layers.MARTS}
+    return by_path
+
+
+def test_marts_change_together_and_can_be_put_back(spark, scratch, monkeypatch):
+    lake, days = Lake(spark, f"{scratch}/lake", "publications_test"), [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    with pytest.raises(ValueError):
+        layers.restore_publication(lake, days[0])
+    for i, day in enumerate(days[:2]):
+        layers.publish(lake, _marts(spark, i), day)
+        assert _shown(lake) == {i}
+    with monkeypatch.context() as m:
+        m.setattr(layers, "_announce", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            layers.publish(lake, _marts(spark, 9), days[2])
+    assert _shown(lake) == {1}
+    for _ in range(2):
+        layers.restore_publication(lake, days[0])
+        assert _shown(lake) == {0}
+    with pytest.raises(ValueError):
+        layers.restore_publication(lake, days[2])
+    assert _shown(lake) == {0}
+    layers.publish(lake, _marts(spark, 2), days[2])
+    assert _shown(lake) == {2}
+    layers.restore_publication(lake, days[1])
+    assert _shown(lake) == {1}
