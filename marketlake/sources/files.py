@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.sources.lake import PARTITION_COLUMNS, partition_suffix
+from marketlake.sources.lake import PARTITION_COLUMNS, checkpointed, partition_suffix
 
 _DATE_IN_NAME = re.compile(r"(\d{4})(\d{2})(\d{2})")
 
@@ -20,19 +20,78 @@ def has_line_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
+def _with_ends(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Whether a quoted field is open after each row, if it was closed or open before the group's first row.
+
+    ``closed`` and ``open`` say the same of the row alone.  A row may keep the
+    state, turn it round, or set it whatever it was; so the state follows from
+    the last row that set it and the turns since.
+    """
+    so_far = Window.partitionBy(*group).orderBy(order)
+    turns = F.sum((F.col("closed") & ~F.col("open")).cast("int")).over(so_far)
+    last = F.last(F.when(F.col("closed") == F.col("open"), F.struct("closed", "turns")), ignorenulls=True).over(so_far)
+    rows = rows.withColumn("turns", turns).withColumn("last", last)
+    since = F.col("last.closed").cast("int") + F.col("turns") - F.col("last.turns")
+    return rows.withColumns({name: F.coalesce(since, F.lit(begun) + F.col("turns")) % 2 == 1
+                             for name, begun in (("after_closed", 0), ("after_open", 1))}).drop("turns", "last")
+
+
+def whole_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files whose fields may span lines: ``file``, ``block``, ``record`` (numbered from 1) and ``value``.
+
+    Tasks share a file.  Each finds out for its block of lines which of them
+    start a record, once for the case that the block starts inside a quoted
+    field and once for the other; which case holds follows from the blocks
+    before.  Lines of a record are joined even where blocks meet.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+    # Doubled quotes are text.  Another quote opens a field only right after a comma or at the start.
+    parts = F.split(F.concat(F.lit(","), F.replace("value", F.lit('""'), F.lit(""))), '"')
+    quotes = F.slice(parts, F.lit(1), F.size(parts) - 1)
+    after = lambda opened: F.aggregate(quotes, F.lit(opened), lambda o, text: ~o & text.endswith(","))
+    lines = _with_ends(lines.withColumns({"closed": after(False), "open": after(True)}), ["file", "block"], "line")
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    for case, begun in (("closed", False), ("open", True)):
+        inside = F.lag(f"after_{case}", 1, begun).over(in_block)
+        lines = lines.withColumn(f"inside_{case}", inside).withColumn(f"records_{case}", F.count_if(~F.col(f"inside_{case}")).over(in_block))
+    lines = checkpointed(lines.select("file", "block", "line", "value", "after_closed", "after_open", "records_closed", "records_open"))
+    blocks = lines.groupBy("file", "block").agg(
+        F.max_by("after_closed", "line").alias("closed"), F.max_by("after_open", "line").alias("open"),
+        F.max("records_closed").alias("most_closed"), F.max("records_open").alias("most_open"))
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = _with_ends(blocks, ["file"], "block").withColumn("inside", F.lag("after_closed", 1, False).over(in_file))
+    blocks = blocks.withColumn("most", F.when(F.col("inside"), F.col("most_open")).otherwise(F.col("most_closed")))
+    earlier = F.last(F.when(F.col("most") > 0, F.struct("block", F.col("most").alias("record"))), ignorenulls=True)
+    blocks = blocks.select("file", "block", "inside", earlier.over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
+    number = F.when(F.col("inside"), F.col("records_open")).otherwise(F.col("records_closed"))
+    owner = F.when(number > 0, F.struct("block", number.alias("record"))).otherwise(F.col("earlier"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "line", "value"))), lambda v: v["value"]), "\n")
+    return (lines.join(blocks, ["file", "block"]).select("file", owner.alias("owner"), "block", "line", "value")
+            .groupBy("file", "owner").agg(joined.alias("value"))
+            .select("file", "owner.*", F.regexp_replace(F.regexp_replace("value", "\r\n", "\n"), r"\r\z", "").alias("value")))
+
+
 def read_delivery(spark: SparkSession, path: str, line_breaks: bool | None = None, empty: str = "") -> DataFrame:
     """Read a headered CSV delivery, a file or a folder of part files, with every column as text under its header name.
 
-    Quoted fields may hold commas, quotes (doubled) and line breaks.  A file
-    with line breaks in its fields has to be parsed by one task; otherwise
-    several tasks share it.  Unless ``line_breaks`` says which, the file is
-    searched for such fields first.  An empty field is NULL; so is a quoted
-    empty text, unless ``empty`` names what to read it as.
+    Quoted fields may hold commas, quotes (doubled) and line breaks.  Tasks
+    share a file either way: one that may have line breaks in its fields is
+    first cut into whole records.  With ``line_breaks`` False the file isn't
+    searched for such fields; with True, one task parses each file, which
+    suits many small ones.  An empty field is NULL; so is a quoted empty text,
+    unless ``empty`` names what to read it as.
     """
-    if line_breaks is None:
-        line_breaks = has_line_breaks(spark, path)
-    return (spark.read.option("header", True).option("multiLine", line_breaks).option("escape", '"')
-            .option("maxCharsPerColumn", -1).option("emptyValue", empty).csv(path))
+    options = {"escape": '"', "maxCharsPerColumn": "-1", "emptyValue": empty}
+    plain = spark.read.options(header=True, multiLine=line_breaks is not False, **options).csv(path)
+    if line_breaks is not None:
+        return plain
+    if not has_line_breaks(spark, path):
+        return read_delivery(spark, path, False, empty)
+    records = whole_records(spark, path).where("value <> '' AND NOT (block = 0 AND record = 1)")
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in plain.columns)
+    return records.select(F.from_csv("value", schema, options).alias("row")).select("row.*")
 
 
 def base_name(path: str) -> str:

@@ -450,3 +450,27 @@ def test_marts_change_together_and_can_be_put_back(spark, scratch, monkeypatch):
     assert _shown(lake) == {2}
     layers.restore_publication(lake, days[1])
     assert _shown(lake) == {1}
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", [64, 1000, 1 << 27])
+def test_records_that_span_lines_are_parsed_by_many_tasks(spark, scratch, split_bytes, end):
+    import csv
+    import random
+    # Made-up fields with everything that can confuse a reader of parts.
+    texts = ["a", "", " x ", 'say ""', '"', "two\nlines", "\n\n", ',"\n",', "a,b", 'end"\n', "long " * 40 + "\nlast"]
+    rng, path = random.Random(4), f"{scratch}/drop.csv"
+    rows = [[f"P{i}", *(rng.choice(texts) for _ in range(3))] for i in range(150)]
+    with open(path, "w", newline="") as f:
+        writer = csv.writer(f, lineterminator=end)
+        writer.writerows([["id", "a", "b c", "d"], *rows])
+        f.write(f'Q,6.1" screen,5" x,last{end}')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = files.read_delivery(spark, path)
+        assert found.columns == ["id", "a", "b c", "d"]
+        got = {r.id: tuple(r)[1:] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {r[0]: tuple(v or None for v in r[1:]) for r in rows} | {"Q": ('6.1" screen', '5" x', "last")}
