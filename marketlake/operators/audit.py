@@ -168,3 +168,15 @@ def load_audit(raw_products: DataFrame, product_verdicts: DataFrame, raw_quotes:
             .unionByName(verdict_counts(quote_verdicts, "quotes")))
     return (long.select("m.*").groupBy("feed", "measure", "code")
             .agg(F.sum("value").cast("bigint").alias("value")))
+
+
+def changed_products(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Products whose catalogue row differs between two catalogues, load times aside: both prices and the later row's run date.
+
+    What belongs to a catalogue that lacks the product is NULL.
+    """
+    content = [c for c in before.columns if c not in ("product_id", "ingestion_ts")]
+    old, new = (df.select("product_id", F.struct(*content).alias(name)) for df, name in ((before, "old"), (after, "new")))
+    return (old.join(new, "product_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("product_id", F.col("old.price").alias("price_before"), F.col("new.price").alias("price_after"),
+                    F.col("new.run_date").alias("run_date_after")))

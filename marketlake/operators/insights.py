@@ -119,3 +119,24 @@ def pricing_trend_fit(pricing_exact: DataFrame) -> DataFrame:
                  (F.avg(y) - slope * F.avg(x)).alias("intercept"),
                  F.try_divide(F.covar_samp(x, y) * F.covar_samp(x, y), F.var_samp(x) * F.var_samp(y))
                  .alias("r_squared")))
+
+
+def suspicious_prices(products: DataFrame, pricing_exact: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Products whose price is ``factor`` times their group's median or more, or that part of it or less.
+
+    A slipped decimal point moves a price tenfold.  Groups are a category and
+    release year; beside each product stands the group's mean price with and
+    without all such products.
+    """
+    if factor <= 1:
+        raise ValueError("factor must be above 1")
+    group = ["category", "release_year"]
+    known = pricing_exact.select("category", F.col("year_event").alias("release_year"), "median_price", "avg_price")
+    same = F.col("category").eqNullSafe(F.col("g_category")) & F.col("release_year").eqNullSafe(F.col("g_release_year"))
+    off = (F.col("price") >= factor * F.col("median_price")) | (F.col("price") <= F.col("median_price") / factor)
+    judged = (products.select("product_id", *group, "price")
+              .join(known.withColumnsRenamed({c: f"g_{c}" for c in group}), same).withColumn("off", off))
+    usual = judged.where(~F.col("off")).groupBy("g_category", "g_release_year").agg(F.avg("price").alias("avg_price_without"))
+    return (judged.where("off").join(usual.withColumnsRenamed({"g_category": "u_category", "g_release_year": "u_release_year"}),
+                                     F.col("g_category").eqNullSafe(F.col("u_category")) & F.col("g_release_year").eqNullSafe(F.col("u_release_year")))
+            .select("product_id", *group, "price", "median_price", "avg_price", "avg_price_without"))

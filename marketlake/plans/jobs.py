@@ -113,6 +113,19 @@ def mart_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(*key, "products_count", "previous_count", "avg_price", "previous_avg_price", change.alias("change")))
 
 
+def restore_publication(spark: SparkSession, base_dir: str, restored: RunDate = "2025-01-06") -> DataFrame:
+    """Publish the marts of every run date in order, then put all five back to the publication of one of them.
+
+    Returns the product-stock mart by its catalog name.
+    """
+    feeds, lake = Feeds.load(spark, base_dir), new_lake(spark)
+    for day in layers.run_dates(feeds):
+        refined = Study(feeds, day).refined_tables()
+        layers.publish(lake, {name: refined[spec.source] for name, spec in MARTS.items()}, day)
+    layers.restore_publication(lake, as_date(restored))
+    return lake.table("dm_product_stock_correlation_yearly")
+
+
 def default_load_time(run_date: dt.date) -> dt.datetime:
     """Early morning of the run date, the usual delivery time."""
     return dt.datetime(run_date.year, run_date.month, run_date.day, 1, 0, 0)

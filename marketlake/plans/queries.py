@@ -310,6 +310,12 @@ def launch_window_returns(spark: SparkSession, base_dir: str, run_date: RunDate
     return trends.launch_window_returns(s.silver_quotes, read_table(spark, base_dir, "launch_events"), s.feeds.primary, days)
 
 
+def suspicious_prices(spark: SparkSession, base_dir: str, run_date: RunDate = None, factor: float = 5.0) -> DataFrame:
+    """Valid products whose price is probably a typing error, and how far such prices move their group's mean."""
+    s = branching_study(spark, base_dir, run_date, tables=("silver_products",))
+    return insights.suspicious_prices(s.silver_products, s.pricing_yearly_exact, factor)
+
+
 # -- serving -----------------------------------------------------------------------------------------
 # The marts are the refined aggregates of the run date, stamped with it as the publishing date.  In place of
 # the feeds' folder, each function here also takes a ``Lake`` and then reads its published marts.  The

@@ -649,6 +649,9 @@ UNION ALL SELECT 'dm_top_products', (SELECT count(*) FROM ({TOP_PRODUCTS_SQL}) e
 
 
 GOLD_PUBLISH_SQL = _mart_counts("rows_published")
+RESTORE_PUBLICATION_SQL = f"""
+SELECT *, 2025 AS year, 1 AS month, 6 AS day FROM ({PRODUCT_STOCK_YEARLY_SQL.replace(RUN_DATE, "DATE '2025-01-06'")}) j
+"""
 JDBC_PUBLISH_SQL = _mart_counts("rows_in_store")
 JDBC_READ_MARTS_SQL = TOP_PRODUCTS_SQL
 CSV_EXPORT_SQL = STOCK_MONTHLY_SQL
@@ -661,6 +664,7 @@ FROM ({SILVER_PRODUCTS_SQL}) s
 
 # Reference SQL by query name.
 REFERENCE_SQL = {
+    "restore_publication": RESTORE_PUBLICATION_SQL,
     "typed_products": TYPED_PRODUCTS_SQL,
     "latest_product_snapshot": LATEST_PRODUCT_SNAPSHOT_SQL,
     "product_verdicts": PRODUCT_VERDICTS_SQL,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketlake.plans.reference_sql import (PRICING_YEARLY_EXACT_SQL, SILVER_QUOTES_SQL, UNIVERSE_QUOTES_SQL,
+from marketlake.plans.reference_sql import (PRICING_YEARLY_EXACT_SQL, SILVER_PRODUCTS_SQL, SILVER_QUOTES_SQL, UNIVERSE_QUOTES_SQL,
                                             YEARLY_RETURN_SQL)
 
 CATEGORY_PRICE_INDEX_SQL = f"""
@@ -15,6 +15,14 @@ SELECT p.category, p.year_event, p.avg_price,
 FROM p LEFT JOIN p b ON b.category = p.category AND b.year_event = (SELECT base_year FROM base)
 """
 
+SUSPICIOUS_PRICES_SQL = f"""
+WITH p AS (SELECT *, quantile_disc(price, 0.5) OVER g AS median_price, avg(price) OVER g AS avg_price FROM ({SILVER_PRODUCTS_SQL}) s
+           WINDOW g AS (PARTITION BY category, release_year)),
+f AS (SELECT *, price >= 5 * median_price OR price <= median_price / 5 AS off FROM p),
+w AS (SELECT *, avg(CASE WHEN NOT off THEN price END) OVER (PARTITION BY category, release_year) AS avg_price_without FROM f)
+SELECT product_id, category, release_year, price, median_price, avg_price, avg_price_without FROM w WHERE off
+"""
+
 PRICE_MIX_EFFECT_SQL = f"""
 WITH p AS (SELECT *, products_count / sum(products_count) OVER (PARTITION BY year_event) AS share
            FROM ({PRICING_YEARLY_EXACT_SQL}) x),
@@ -58,6 +66,7 @@ FROM m JOIN o USING (ticker) WHERE launches > 0
 """
 
 TREND_SQL = {
+    "suspicious_prices": SUSPICIOUS_PRICES_SQL,
     "category_price_index": CATEGORY_PRICE_INDEX_SQL,
     "price_mix_effect": PRICE_MIX_EFFECT_SQL,
     "market_adjusted_returns": MARKET_ADJUSTED_RETURNS_SQL,

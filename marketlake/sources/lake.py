@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +92,14 @@ class Lake:
     """Tables of one study under ``root``, registered in catalog database ``database``.
 
     ``location`` is where the database keeps tables of its own, if it has to be created.
+    ``folders`` names the folder of a layer that doesn't lie under ``root``.
     """
 
     spark: SparkSession
     root: str
     database: str = "marketlake"
     location: str | None = None
+    folders: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         if not _IDENTIFIER.match(self.database):
@@ -108,12 +111,17 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{place}")
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+        return f"{self.folders.get(layer, f'{self.root.rstrip('/')}/{layer}').rstrip('/')}/{table}"
 
     def table(self, name: str) -> DataFrame:
         """A table of this lake by its catalog name."""
         return self.spark.table(f"`{self.database}`.`{name}`")
 
+    def folder_of(self, name: str) -> str | None:
+        """The folder of the layer that a catalog name's table lies in; None if there is no such table."""
+        place = self._location(name)
+        return place and place.rstrip("/").rsplit("/", 1)[0]
+
     def _location(self, name: str) -> str | None:
         if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
             return None
