@@ -51,3 +51,25 @@ def test_positions_of_many_rows_with_other_columns(spark, descending):
     got = number_rows(rows, [], order, num_partitions=9)
     expected = rows.select("id", F.row_number().over(Window.orderBy(*order)).alias("expected"))
     assert got.join(expected, "id").where("position = expected").count() == 500_000
+
+
+def test_suspicious_prices_by_hand(spark):
+    from marketlake.operators.insights import suspicious_prices
+    from marketlake.operators.rollups import pricing_yearly
+    prices = [("a", "iPad", 2020, 100.0), ("b", "iPad", 2020, 120.0), ("c", "iPad", 2020, 1000.0), ("d", "iPad", 2020, 20.0),
+              ("e", "iPad", 2021, 9.0), ("f", "iMac", 2020, 500.0), ("g", "iMac", 2020, 99.0)]
+    rows = spark.createDataFrame(prices, "product_id string, category string, release_year int, price double").selectExpr(
+        "*", "4.0D AS rating", "0 AS is_premium", "0 AS is_luxury")
+    found = suspicious_prices(rows, pricing_yearly(rows, exact_median=True)).collect()
+    # The middle iPad of 2020 costs 100, the lower of the two iMacs 99.
+    assert {tuple(r)[:1] + tuple(r)[3:] for r in found} == {("c", 1000.0, 100.0, 310.0, 110.0), ("d", 20.0, 100.0, 310.0, 110.0),
+                                                          ("f", 500.0, 99.0, 299.5, 99.0)}
+
+
+def test_changed_products_by_hand(spark):
+    from marketlake.operators.audit import changed_products
+    schema = "product_id string, price double, cpu string, run_date string, ingestion_ts int"
+    before = spark.createDataFrame([("a", 1.0, None, "d1", 1), ("b", 2.0, "x", "d1", 1), ("c", 3.0, "x", "d1", 1), ("d", 4.0, None, "d2", 1)], schema)
+    after = spark.createDataFrame([("a", 1.0, None, "d1", 9), ("b", 2.0, "y", "d1", 1), ("d", 5.0, None, "d1", 1), ("e", 6.0, None, "d2", 1)], schema)
+    assert {tuple(r) for r in changed_products(before, after).collect()} == {
+        ("b", 2.0, 2.0, "d1"), ("c", 3.0, None, None), ("d", 4.0, 5.0, "d1"), ("e", None, 6.0, "d2")}
