@@ -2,14 +2,16 @@
 
 A vector is spun by fast Hadamard rotations (random signs, then a Hadamard
 transform, three times over); the signed axis it then lies closest to is its
-hash.  Several hashes make a bucket, several tables of buckets make up for
+hash.  Several hashes make a bucket (the last one chooses among fewer axes, so
+that the buckets can grow in step with the vectors), several tables of buckets make up for
 unlucky rotations, and each vector also enters the bucket of its second best
 axis.  Vectors that share a bucket are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 from marketlake.llm.neighbours import connected, deal_buckets, merge_links, whole_units
 from marketlake.sources.lake import checkpointed
 
+# Bits of a bucket's code for the vectors' length, the table and the axes in it, from the highest down.
+LENGTH_BITS, TABLE_BITS, AXIS_BITS = 20, 9, 33
+
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
     """Walsh-Hadamard transform of each row; the row length is a power of two."""
@@ -31,45 +36,79 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def tables_for(length: int) -> int:
-    """Hash tables that vectors of this length need to miss about 1 in 10,000 pairs at cosine 0.9, with two hashes each.
+def _two_codes(spun: Sequence[np.ndarray]) -> np.ndarray:
+    """The closest bucket of each row and the runner-up, from one spun matrix for each hash.
 
-    The longer the vectors, the less often two near ones share a bucket of one table.
+    The runner-up takes the second best axis in the hash where it loses least.
     """
-    return max(12, 7 * max(1, (length - 1).bit_length()) // 2 - 7)
+    rows = np.arange(len(spun[0]))
+    best, other, loss = [], [], []
+    for x in spun:
+        length = np.abs(x)
+        top = np.argpartition(length, x.shape[1] - 2, axis=1)[:, -2:]
+        swap = length[rows, top[:, 0]] > length[rows, top[:, 1]]
+        first, second = np.where(swap, top[:, 0], top[:, 1]), np.where(swap, top[:, 1], top[:, 0])
+        best.append(first * 2 + (x[rows, first] < 0))
+        other.append(second * 2 + (x[rows, second] < 0))
+        loss.append(length[rows, first] - length[rows, second])
+    weakest = np.argmin(loss, axis=0)
+    codes = np.zeros((len(rows), 2), dtype="i8")
+    for h, x in enumerate(spun):
+        codes[:, 0] = codes[:, 0] * (2 * x.shape[1]) + best[h]
+        codes[:, 1] = codes[:, 1] * (2 * x.shape[1]) + np.where(weakest == h, other[h], best[h])
+    return codes
 
 
-def bucket_codes(vectors: np.ndarray, tables: int, hashes: int, seed: int = 7) -> np.ndarray:
-    """Two buckets for each vector and table, shape ``(vectors, tables, 2)``: the closest one and the runner-up.
+def _padded_length(length: int) -> int:
+    """The next power of two; short vectors get 16 places, since fewer allow too few different rotations."""
+    return max(16, 1 << (length - 1).bit_length())
 
-    The runner-up takes the second best axis in the hash where it loses least.
+
+@lru_cache(maxsize=1024)
+def search_plan(length: int, rows: int, threshold: float = 0.9, missed: float = 1e-4) -> tuple[int, tuple[int, ...]]:
+    """Hash tables for ``rows`` vectors of one length, and the number of axes that each hash of a table chooses from.
+
+    A table gets about two buckets for each vector, so that chance meetings
+    stay level however many vectors there are.  More buckets part more near
+    vectors, too: how often two at ``threshold`` share one is measured on
+    random pairs, and there are as many tables as miss only the part
+    ``missed`` of such pairs.  Very short vectors get fewer buckets, as most
+    of their neighbours are real.
     """
+    size = _padded_length(length)
+    whole = size.bit_length()
+    bits = max(2, min((max(rows, 1) - 1).bit_length() + 1, 2 * length, AXIS_BITS))
+    while True:
+        full, rest = divmod(bits, whole)
+        # The last hash has at least two axes, so it needs two bits.
+        axes = (size,) * full + ((1 << rest - 1,) if rest > 1 else ())
+        rng = np.random.default_rng(11)
+        # After a random rotation, the places of a vector are as good as independent normal numbers.
+        left = [rng.normal(size=(4000, n)) for n in axes]
+        right = [threshold * x + np.sqrt(max(0.0, 1 - threshold ** 2)) * rng.normal(size=x.shape) for x in left]
+        met = (_two_codes(left)[:, :, None] == _two_codes(right)[:, None, :]).any(axis=(1, 2)).mean()
+        tables = max(12, int(np.ceil(np.log(missed) / np.log1p(-min(met, 0.999)))) if met else 1 << TABLE_BITS)
+        if tables < 1 << TABLE_BITS or bits <= 2:
+            return min(tables, (1 << TABLE_BITS) - 1), axes
+        bits -= 1
+
+
+def bucket_codes(vectors: np.ndarray, tables: int, axes: Sequence[int], seed: int = 7) -> np.ndarray:
+    """Two buckets for each vector and table, shape ``(vectors, tables, 2)``: the closest one and the runner-up."""
     n, d = vectors.shape
-    size = 1 << max(1, (d - 1).bit_length())
-    rng, rows = np.random.default_rng([seed, d]), np.arange(n)
+    size = _padded_length(d)
+    rng = np.random.default_rng([seed, d])
     padded = np.zeros((n, size))
     padded[:, :d] = vectors
     codes = np.empty((n, tables, 2), dtype="i8")
     for table in range(tables):
-        best, other, loss = [], [], []
-        for _ in range(hashes):
-            spun = padded
+        spun = []
+        for places in axes:
+            x = padded
             for _ in range(3):
-                spun = _hadamard(spun * rng.choice([-1.0, 1.0], size)) / np.sqrt(size)
-            length = np.abs(spun)
-            top = np.argpartition(length, size - 2, axis=1)[:, -2:]
-            swap = length[rows, top[:, 0]] > length[rows, top[:, 1]]
-            first, second = np.where(swap, top[:, 0], top[:, 1]), np.where(swap, top[:, 1], top[:, 0])
-            best.append(first * 2 + (spun[rows, first] < 0))
-            other.append(second * 2 + (spun[rows, second] < 0))
-            loss.append(length[rows, first] - length[rows, second])
-        weakest = np.argmin(loss, axis=0)
-        for probe in (0, 1):
-            # Longer vectors have at least as many tables, so vectors of different lengths never share a code.
-            code = np.full(n, d * tables + table, dtype="i8")
-            for h in range(hashes):
-                code = code * (2 * size) + np.where((weakest == h) & (probe == 1), other[h], best[h])
-            codes[:, table, probe] = code
+                x = _hadamard(x * rng.choice([-1.0, 1.0], size)) / np.sqrt(size)
+            spun.append(x[:, :places])
+        codes[:, table] = _two_codes(spun) | (d << TABLE_BITS | table) << AXIS_BITS
     return codes
 
 
@@ -93,22 +132,24 @@ def _first_meeting(codes: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: np.n
     return lowest == bucket
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int | None = None, hashes: int = 2,
-                 id_col: str = "vec_id", vector_col: str = "embedding", block_rows: int = 4096) -> DataFrame:
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, missed: float = 1e-4, id_col: str = "vec_id",
+                 vector_col: str = "embedding", block_rows: int = 4096) -> DataFrame:
     """Link vectors whose cosine reaches ``threshold``: ``n_links, component_id, kept`` beside each id.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest id reachable over links, ``kept`` marks the vector that has
     it.  Vectors that are NULL, zero or hold NULL, infinite or undefined
-    components link with nothing, and neither do vectors of different lengths.
+    components link with nothing, and neither do vectors of different lengths
+    or of 1,048,576 components and more.
     Equal vectors are one class from the start, so copies are counted, not
-    compared.  ``tables`` defaults to what :func:`tables_for` gives for each
-    vector's length; a lower threshold needs more.
+    compared.  :func:`search_plan` chooses the hashes; about the part
+    ``missed`` of the links right at the threshold is not found.
     """
     value = F.col(vector_col)
     sound = (value.isNotNull() & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-             & F.exists(value, lambda v: v != 0))
+             & F.exists(value, lambda v: v != 0) & (F.size(value) < 1 << LENGTH_BITS))
     rows = checkpointed(vectors.select(F.col(id_col).alias("id"), F.when(sound, value).alias("vector")))
+    count = rows.count()
     classes = (rows.where("vector IS NOT NULL").groupBy("vector")
                .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("first IS NOT NULL"))
 
@@ -117,7 +158,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tables: int | None
             sizes = np.diff(batch.column("vector").offsets.to_numpy())
             for size in np.unique(sizes):
                 own = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                codes = bucket_codes(_matrix(own.column("vector")), tables or tables_for(int(size)), hashes).reshape(len(own), -1)
+                codes = bucket_codes(_matrix(own.column("vector")), *search_plan(int(size), count, threshold, missed)).reshape(len(own), -1)
                 listed = pa.FixedSizeListArray.from_arrays(pa.array(codes.ravel()), codes.shape[1]).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([*own.columns, listed], names=[*own.schema.names, "codes"])
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from marketlake.llm import embeddings, exact, neighbours, simhash
 
@@ -124,7 +125,7 @@ def test_pairs_count_once_whatever_the_order_of_their_rows():
     rng = np.random.default_rng(8)
     centre = rng.normal(size=(5, 16))
     x = centre[rng.integers(0, 5, 60)] + rng.normal(size=(60, 16)) * 0.3
-    codes = embeddings.bucket_codes(x / np.linalg.norm(x, axis=1, keepdims=True), 6, 2).reshape(60, -1)
+    codes = embeddings.bucket_codes(x / np.linalg.norm(x, axis=1, keepdims=True), 6, (16, 16)).reshape(60, -1)
     met = (codes[:, None, :, None] == codes[None, :, None, :]).any(axis=(2, 3))
     times = np.zeros((60, 60), dtype=int)
     for bucket in np.unique(codes):
@@ -148,14 +149,52 @@ def test_pairs_just_above_the_threshold_are_found(spark):
         assert linked.where("n_links = 1").count() >= 2 * (pairs - 1)
 
 
+def test_chance_meetings_stay_level_as_vectors_grow():
+    rng = np.random.default_rng(3)
+    met = []
+    for rows in (5_000, 80_000):
+        plan = embeddings.search_plan(64, rows)
+        _, members = np.unique(embeddings.bucket_codes(rng.normal(size=(rows, 64)), *plan), return_counts=True)
+        met.append((members * (members - 1) / 2).sum() / rows)
+    # Sixteen times the vectors, and with a fixed number of buckets sixteen times the pairs for each of them.
+    assert met[1] < 4 * met[0] and met[1] < 60
+
+
+@pytest.mark.parametrize("length, rows", [(2, 10**6), (8, 10**6), (64, 100), (64, 10**7), (256, 10**5)])
+def test_near_vectors_share_a_bucket_at_any_size(length, rows):
+    rng = np.random.default_rng(5)
+    a, other = rng.normal(size=(2, 1000, length))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (other * a).sum(axis=1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(1 - 0.9**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    left, right = (embeddings.bucket_codes(x, *embeddings.search_plan(length, rows)) for x in (a, b))
+    assert (left[:, :, :, None] == right[:, :, None, :]).any(axis=(1, 2, 3)).mean() >= 0.998
+
+
 def test_vectors_of_different_lengths_never_share_a_bucket():
     lowest = 0
     for length in range(1, 300):
-        codes = embeddings.bucket_codes(np.eye(length)[:1], embeddings.tables_for(length), 2)
+        codes = embeddings.bucket_codes(np.eye(length)[:1], *embeddings.search_plan(length, 1000))
         assert codes.min() > lowest
         lowest = codes.max()
 
 
+def test_a_full_table_of_repeated_fingerprints_changes_no_group(spark):
+    docs = _docs(spark, [(i, f"text {i % 700 if i < 1400 else i}") for i in range(2000)])
+    usual = exact.group_copies(docs).collect()
+    assert sorted(exact.group_copies(docs, most_bits=64).collect()) == sorted(usual)
+    assert sum(r.kept for r in usual) == 1300 and {r.group_size for r in usual} == {1, 2}
+
+
+def test_few_single_texts_pass_the_table_at_any_size(spark):
+    for repeated in (100, 40_000):
+        keys = spark.range(repeated).select(F.expr("xxhash64(id) & 4611686018427387903").alias("fingerprint"))
+        table = exact._bit_table(keys, exact.table_size(repeated))
+        assert all(exact.passes(table, r.fingerprint) for r in keys.limit(500).collect())
+        rng = random.Random(repeated)
+        assert sum(exact.passes(table, rng.getrandbits(62)) for _ in range(4000)) < 4000 / 12
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, [])
     assert exact.group_copies(docs).count() == 0
