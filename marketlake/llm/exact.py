@@ -28,8 +28,8 @@ from marketlake.sources.lake import checkpointed
 CHUNK = 1 << 16
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (911_382_323, 972_663_749)
-# Bits of the table that tells texts with a repeated fingerprint from most others: 4 MB, whatever the input.
-TABLE_BITS = 1 << 25
+# Most bits of the table that tells texts with a repeated fingerprint from most others: 64 MB in each worker.
+MOST_BITS = 1 << 29
 
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
@@ -84,17 +84,31 @@ def _fingerprints(docs: DataFrame, id_col: str, text_col: str, bits: int) -> Dat
         T.StructField("n_bytes", T.LongType()), T.StructField("text_sha256", T.StringType())]))
 
 
-def _bit_table(repeated: DataFrame) -> np.ndarray:
-    """One bit for each repeated fingerprint, folded to ``TABLE_BITS``."""
-    place = F.pmod(F.col("fingerprint"), F.lit(TABLE_BITS))
+def table_size(repeated: int, most: int = MOST_BITS) -> int:
+    """Bits of the table for so many repeated fingerprints: 16 to 32 for each, so that one in 16 other texts passes at most.
+
+    Where ``most`` doesn't allow that many, more of them pass.  Each then moves
+    once to be compared with nothing, as a join would have moved every text.
+    """
+    return min(most, 1 << max(16, (16 * repeated - 1).bit_length()))
+
+
+def _bit_table(repeated: DataFrame, size: int) -> np.ndarray:
+    """One bit for each repeated fingerprint, folded to ``size`` bits."""
+    place = F.pmod(F.col("fingerprint"), F.lit(size))
     bit = F.expr("shiftleft(1L, int(pmod(fingerprint, 64)))")
     words = (repeated.select(F.floor(place / 64).alias("word"), bit.alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits"))).toArrow()
-    table = np.zeros(TABLE_BITS // 64, dtype="i8")
+    table = np.zeros(size // 64, dtype="i8")
     table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return table
 
 
+def passes(table: np.ndarray, key: int) -> bool:
+    """Whether the table has the fingerprint's bit."""
+    return bool(table[key % (64 * len(table)) // 64] >> (key % 64) & 1)
+
+
 def _disputed(docs: DataFrame, text_col: str, table: np.ndarray, bits: int) -> DataFrame:
     """Fingerprints whose texts differ somewhere."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +117,7 @@ def _disputed(docs: DataFrame, text_col: str, table: np.ndarray, bits: int) -> D
             for text in batch.column(0):
                 text = normalized(text.as_py())
                 key = _key(text, bits)
-                if table[key % TABLE_BITS // 64] >> (key % 64) & 1:
+                if passes(table, key):
                     out += [(key, len(text), at, text[at:at + CHUNK]) for at in range(0, len(text), CHUNK)]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 4, kinds)],
@@ -115,18 +129,21 @@ def _disputed(docs: DataFrame, text_col: str, table: np.ndarray, bits: int) -> D
             .where(F.col("least") != F.col("most")).select("fingerprint", "n_bytes").distinct())
 
 
-def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = 62) -> DataFrame:
+def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = 62,
+                 most_bits: int = MOST_BITS) -> DataFrame:
     """Each document's group of equal texts: ``keep_id, group_size, kept, text_sha256`` beside its id.
 
     Texts are equal if they are identical once each run of ASCII white space is
     one space; NULL counts as empty.  The smallest id of a group stays.  Rows
     that repeat an id with the same text are all counted and share its fate.
-    ``bits`` shortens the fingerprint; fewer bits cost time, never correctness.
+    ``bits`` shortens the fingerprint and ``most_bits`` bounds the table of
+    repeated ones; fewer bits cost time, never correctness.
     """
     prints = checkpointed(_fingerprints(docs, id_col, text_col, bits))
     text = ["fingerprint", "n_bytes"]
-    repeated = prints.groupBy(*text).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    disputed = checkpointed(_disputed(docs, text_col, _bit_table(repeated), bits)).withColumn("_disputed", F.lit(True))
+    repeated = checkpointed(prints.groupBy(*text).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint"))
+    table = _bit_table(repeated, table_size(repeated.count(), most_bits))
+    disputed = checkpointed(_disputed(docs, text_col, table, bits)).withColumn("_disputed", F.lit(True))
     # Where different texts share a fingerprint, their digests part them.
     part: Column = F.when(F.col("_disputed"), F.col("text_sha256")).otherwise("").alias("_part")
     parted = prints.join(disputed, text, "left").select(*prints.columns, part)
