@@ -298,6 +298,22 @@ def test_exports_keep_spaces_line_breaks_digits_and_nothing(spark, scratch):
     assert files.export_parquet(df.where("false"), f"{scratch}/parquet", R, "overwrite").count() == 0
 
 
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_a_failed_database_copy_leaves_every_mart_as_it_was(spark, mode):
+    url, props = f"jdbc:derby:memory:failed_{mode};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    names = ("dm_top_products", "dm_product_pricing_strategy")
+    old, new = (spark.range(n).select(F.col("id").alias("release_year"), F.lit(2025).alias("year")) for n in (3, 5))
+    jdbc.publish_marts(dict.fromkeys(names, old), url, "marts", props)
+    broken = new.withColumn("release_year", F.expr("if(release_year = 4, raise_error('broken'), release_year)").cast("long"))
+    with pytest.raises(Exception, match="broken"):
+        jdbc.publish_marts({names[0]: new, names[1]: broken}, url, "marts", props, mode)
+    assert [jdbc.read_table(spark, url, "marts", n, props).count() for n in names] == [3, 3]
+    with jdbc._transaction(spark, url, props) as conn:
+        assert jdbc._tables(conn, "marts") == {n.upper() for n in names}
+    counts = jdbc.publish_marts(dict.fromkeys(names, new), url, "marts", props, mode).collect()
+    assert {r.rows_in_store for r in counts} == {5 if mode == "overwrite" else 8}
+
+
 def test_database_returns_long_texts_whole(spark):
     url, props = "jdbc:derby:memory:long_texts;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     top = spark.createDataFrame([("P1", "iPhone", "x" * 40_000, 2023), ("P2", "iPhone ", "y", 2023)],
