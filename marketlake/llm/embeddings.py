@@ -68,7 +68,7 @@ def _padded_length(length: int) -> int:
 def search_plan(length: int, rows: int, threshold: float = 0.9, missed: float = 1e-4) -> tuple[int, tuple[int, ...]]:
     """Hash tables for ``rows`` vectors of one length, and the number of axes that each hash of a table chooses from.
 
-    A table gets about two buckets for each vector, so that chance meetings
+    A table gets a bucket for every four to eight vectors, so that chance meetings
     stay level however many vectors there are.  More buckets part more near
     vectors, too: how often two at ``threshold`` share one is measured on
     random pairs, and there are as many tables as miss only the part
@@ -77,7 +77,7 @@ def search_plan(length: int, rows: int, threshold: float = 0.9, missed: float =
     """
     size = _padded_length(length)
     whole = size.bit_length()
-    bits = max(2, min((max(rows, 1) - 1).bit_length() + 1, 2 * length, AXIS_BITS))
+    bits = max(2, min((max(rows, 1) - 1).bit_length() - 2, 2 * length, AXIS_BITS))
     while True:
         full, rest = divmod(bits, whole)
         # The last hash has at least two axes, so it needs two bits.

@@ -157,7 +157,7 @@ def test_chance_meetings_stay_level_as_vectors_grow():
         _, members = np.unique(embeddings.bucket_codes(rng.normal(size=(rows, 64)), *plan), return_counts=True)
         met.append((members * (members - 1) / 2).sum() / rows)
     # Sixteen times the vectors, and with a fixed number of buckets sixteen times the pairs for each of them.
-    assert met[1] < 4 * met[0] and met[1] < 60
+    assert met[1] < 3 * met[0]
 
 
 @pytest.mark.parametrize("length, rows", [(2, 10**6), (8, 10**6), (64, 100), (64, 10**7), (256, 10**5)])
