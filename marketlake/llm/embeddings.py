@@ -80,8 +80,10 @@ def search_plan(length: int, rows: int, threshold: float = 0.9, missed: float =
     bits = max(2, min((max(rows, 1) - 1).bit_length() - 2, 2 * length, AXIS_BITS))
     while True:
         full, rest = divmod(bits, whole)
-        # The last hash has at least two axes, so it needs two bits.
-        axes = (size,) * full + ((1 << rest - 1,) if rest > 1 else ())
+        axes = (size,) * full + ((1 << rest - 1,) if rest else ())
+        if rest == 1:
+            # A hash has at least two axes and so takes two bits; the one before gives up one of its own.
+            axes = (*axes[:-2], size // 2, 2)
         rng = np.random.default_rng(11)
         # After a random rotation, the places of a vector are as good as independent normal numbers.
         left = [rng.normal(size=(4000, n)) for n in axes]
