@@ -8,8 +8,12 @@ than a cartesian join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import permutations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +44,8 @@ def yearly_series(products: DataFrame, pricing_exact: DataFrame) -> DataFrame:
     return overall.select("scope", "year_event", "avg_price", "premium_ratio").unionByName(by_category)
 
 
-def price_stock_correlation(series: DataFrame, stock_yearly: DataFrame, yearly_return: DataFrame,
-                            primary: Sequence[str]) -> DataFrame:
-    """Correlation across years of mean price with mean close and of premium share with yearly return."""
+def yearly_pairs(series: DataFrame, stock_yearly: DataFrame, yearly_return: DataFrame, primary: Sequence[str]) -> DataFrame:
+    """Per scope, ticker, measure and year: pricing ``x`` and the stock's ``y``, which is NULL in years without quotes."""
     stock = (stock_yearly.where(F.col("ticker").isin(list(primary)))
              .join(yearly_return.select("ticker", "year_event", "yearly_return_pct"), ["ticker", "year_event"], "left")
              .select("ticker", "year_event", "avg_close_year", "yearly_return_pct"))
@@ -53,12 +56,66 @@ def price_stock_correlation(series: DataFrame, stock_yearly: DataFrame, yearly_r
         F.struct(F.lit("premium_vs_return").alias("measure"), F.col("premium_ratio").alias("x"),
                  F.col("yearly_return_pct").alias("y")),
     )).alias("m")
-    long = paired.select("scope", "ticker", measures).select("scope", "ticker", "m.*")
+    return paired.select("scope", "ticker", "year_event", measures).select("scope", "ticker", "year_event", "m.*")
+
+
+def price_stock_correlation(series: DataFrame, stock_yearly: DataFrame, yearly_return: DataFrame,
+                            primary: Sequence[str]) -> DataFrame:
+    """Correlation across years of mean price with mean close and of premium share with yearly return."""
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    return (long.groupBy("scope", "ticker", "measure")
+    return (yearly_pairs(series, stock_yearly, yearly_return, primary).groupBy("scope", "ticker", "measure")
             .agg(F.count_if(both).alias("years_used"), pearson(F.col("x"), F.col("y")).alias("r")))
 
 
+# Up to this many points every order is tried; beyond, so many random ones, which puts a share's standard error below 0.002.
+ALL_ORDERS_POINTS, RANDOM_ORDERS = 8, 100_000
+
+
+@lru_cache(maxsize=32)
+def _orders(points: int) -> np.ndarray:
+    if points <= ALL_ORDERS_POINTS:
+        return np.array(list(permutations(range(points))))
+    return np.random.default_rng(points).permuted(np.tile(np.arange(points), (RANDOM_ORDERS, 1)), axis=1)
+
+
+def chance_of_correlation(x: np.ndarray, y: np.ndarray) -> float:
+    """Share of the orders of ``y`` that correlate with ``x`` at least as strongly as the given one."""
+    x, y = x - x.mean(), y - y.mean()
+    scale = np.sqrt((x @ x) * (y @ y))
+    return float(np.mean(np.abs(y[_orders(len(x))] @ x / scale) >= abs(x @ y / scale) - 1e-9))
+
+
+def correlation_significance(pairs: DataFrame) -> DataFrame:
+    """Could the correlations of :func:`yearly_pairs` be chance, or merely two rising trends?
+
+    Each is judged twice: on the yearly ``levels``, and on the ``changes``
+    from one calendar year to the next, which two trends alone don't
+    correlate.  ``p_value`` is the share of all ways to assign the stock's
+    values to the years that correlate as strongly; NULL where ``r`` is.
+    A group holds one point a year, so it stays small whatever the feeds hold.
+    """
+    group = ["scope", "ticker", "measure"]
+    known = F.col("x").isNotNull() & F.col("y").isNotNull()
+    # Years without a pair sort into a window of their own.
+    before = Window.partitionBy(*group, known).orderBy("year_event")
+    follows = known & (F.col("year_event") - F.lag("year_event").over(before) == 1)
+    levels = F.struct(F.lit("levels").alias("series"), F.when(known, F.col("x")).alias("x"), F.when(known, F.col("y")).alias("y"))
+    changes = F.struct(F.lit("changes").alias("series"), F.when(follows, F.col("x") - F.lag("x").over(before)).alias("x"),
+                       F.when(follows, F.col("y") - F.lag("y").over(before)).alias("y"))
+    points = (pairs.select(*group, "year_event", levels.alias("levels"), changes.alias("changes"))
+              .select(*group, "year_event", F.explode(F.array("levels", "changes")).alias("p")).select(*group, "year_event", "p.*"))
+    in_order = F.array_sort(F.collect_list(F.when(F.col("x").isNotNull(), F.struct("year_event", "x", "y"))))
+
+    @F.pandas_udf("double")
+    def chance(x: pd.Series, y: pd.Series, r: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(c) else chance_of_correlation(np.array(a), np.array(b)) for a, b, c in zip(x, y, r)],
+                         dtype="float64")
+
+    return (points.groupBy(*group, "series")
+            .agg(F.count("x").alias("years_used"), pearson(F.col("x"), F.col("y")).alias("r"), in_order.alias("p"))
+            .select(*group, "series", "years_used", "r", chance("p.x", "p.y", "r").alias("p_value")))
+
+
 def headline_kpis(products: DataFrame, quotes: DataFrame, correlation: DataFrame, primary: Sequence[str]) -> DataFrame:
     """One row per primary ticker: catalogue size, mean price, premium share, latest close, r."""
     catalogue = products.agg(F.count(F.lit(1)).alias("products_count"), F.avg("price").alias("avg_price"),
@@ -140,3 +197,50 @@ def suspicious_prices(products: DataFrame, pricing_exact: DataFrame, factor: flo
     return (judged.where("off").join(usual.withColumnsRenamed({"g_category": "u_category", "g_release_year": "u_release_year"}),
                                      F.col("g_category").eqNullSafe(F.col("u_category")) & F.col("g_release_year").eqNullSafe(F.col("u_release_year")))
             .select("product_id", *group, "price", "median_price", "avg_price", "avg_price_without"))
+
+
+# What may explain a product's price, by driver.
+PRICE_DRIVERS = {"storage": F.log2, "memory": F.log2, "screen": F.col, "year": F.col}
+_DRIVER_COLUMNS = ("storage_gb", "ram_gb", "screen_inches", "release_year")
+# Variances below this are rounding; so are the smallest eigenvalues of a correlation matrix below the second figure.
+_NO_VARIANCE, _NO_EIGENVALUE = 1e-20, 1e-10
+
+
+def fit_drivers(cov: np.ndarray) -> tuple[np.ndarray | None, float | None]:
+    """Least-squares coefficients and share of variance explained, from covariances whose last row is the target's.
+
+    Both are None if the coefficients aren't unique; the share also if the target is constant.
+    """
+    x, xy, yy = cov[:-1, :-1], cov[:-1, -1], cov[-1, -1]
+    spread = np.sqrt(np.diag(x))
+    if not np.all(np.diag(x) > _NO_VARIANCE) or np.linalg.eigvalsh(x / np.outer(spread, spread))[0] < _NO_EIGENVALUE:
+        return None, None
+    fitted = np.linalg.solve(x / np.outer(spread, spread), xy / spread) / spread
+    return fitted, float(fitted @ xy / yy) if yy > _NO_VARIANCE else None
+
+
+def spec_price_drivers(products: DataFrame) -> DataFrame:
+    """Per category: how many per cent dearer a product is per doubling of storage or memory, inch of screen and year.
+
+    One regression of the logarithm of the price on all four, over products
+    that state them.  Spark adds up the covariances in one pass, and only
+    those of each category are solved, so any number of products will do.
+    """
+    stated = (F.col("storage_gb") > 0) & (F.col("ram_gb") > 0) & F.col("screen_inches").isNotNull()
+    values = [F.when(stated, of(c).cast("double")) for of, c in zip(PRICE_DRIVERS.values(), _DRIVER_COLUMNS)]
+    values.append(F.when(stated, F.ln("price")))
+    size = len(values)
+    moments = [F.covar_pop(values[max(i, j)], values[min(i, j)]) for i in range(size) for j in range(size)]
+    sums = products.groupBy("category").agg(F.count(values[-1]).alias("products_used"), F.array(*moments).alias("cov"))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for category, used, cov in batch.itertuples(index=False):
+                fitted, explained = fit_drivers(np.array(cov, dtype="f8").reshape(size, size)) if used else (None, None)
+                effects = [None] * len(PRICE_DRIVERS) if fitted is None else (100 * np.expm1(fitted)).tolist()
+                rows += [(category, driver, effect, used, explained) for driver, effect in zip(PRICE_DRIVERS, effects)]
+            yield pd.DataFrame(rows, columns=["category", "driver", "effect_pct", "products_used", "r_squared"]).astype(
+                {"effect_pct": "float64", "r_squared": "float64"})
+
+    return sums.mapInPandas(solve, "category string, driver string, effect_pct double, products_used bigint, r_squared double")

@@ -25,6 +25,7 @@ from marketlake.functions.parsing import run_date as run_date_col
 from marketlake.functions.parsing import standardize_category
 from marketlake.operators import rollups
 from marketlake.operators.audit import load_audit
+from marketlake.operators.paging import read_page, store_pages
 from marketlake.operators.products import (TYPED_PRODUCT_COLUMNS, enrich_products, latest_versions, raw_loads_until,
                                            type_products)
 from marketlake.operators.quotes import with_quote_windows
@@ -337,6 +338,24 @@ def refined_table(lake: Lake, table: str, run_date: dt.date) -> DataFrame:
     return lake.read_partition(REFINED, table, run_date).drop("year", "month", "day")
 
 
+PRODUCT_PAGES = "product_pages"
+
+
+def index_products(lake: Lake, run_date: dt.date) -> None:
+    """Sort the run date's refined products once, dearest first, so that :func:`product_page` needs no sort."""
+    products = refined_table(lake, "silver_products", run_date).select(
+        "product_id", "category", "model_name", "release_year", "price", "price_tier", "rating")
+    order = [F.desc_nulls_last("price"), F.asc_nulls_last("product_id")]
+    store_pages(products, f"{lake.path(REFINED, PRODUCT_PAGES)}/{run_date}", order, ["category", "release_year"])
+
+
+def product_page(lake: Lake, run_date: dt.date, page: int = 1, page_size: int = 100, category: str | None = None,
+                 release_year: int | None = None) -> DataFrame:
+    """One page of the run date's valid products, dearest first, of one category or release year if given."""
+    equal = {k: v for k, v in {"category": category, "release_year": release_year}.items() if v is not None}
+    return read_page(lake.spark, f"{lake.path(REFINED, PRODUCT_PAGES)}/{run_date}", page, page_size, **equal)
+
+
 # -- gold --------------------------------------------------------------------------------------------
 
 PUBLICATIONS = "publications"

@@ -316,6 +316,17 @@ def suspicious_prices(spark: SparkSession, base_dir: str, run_date: RunDate = No
     return insights.suspicious_prices(s.silver_products, s.pricing_yearly_exact, factor)
 
 
+def correlation_significance(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Whether the correlations between pricing and the primary stock could be chance or two rising trends."""
+    s = branching_study(spark, base_dir, run_date)
+    return insights.correlation_significance(s.yearly_pairs)
+
+
+def spec_price_drivers(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """What a doubling of storage or memory, an inch of screen and a release year add to a product's price."""
+    return insights.spec_price_drivers(study(spark, base_dir, run_date).silver_products)
+
+
 # -- serving -----------------------------------------------------------------------------------------
 # The marts are the refined aggregates of the run date, stamped with it as the publishing date.  In place of
 # the feeds' folder, each function here also takes a ``Lake`` and then reads its published marts.  The
@@ -362,6 +373,16 @@ def mart_page(spark: SparkSession, base_dir: str, mart: str = "dm_stock_performa
                              category)
 
 
+def product_page(spark: SparkSession, base_dir: str, page: int = 2, page_size: int = 50, category: str | None = "iPhone",
+                 release_year: int | None = None, run_date: RunDate = None) -> DataFrame:
+    """One page of all valid products, dearest first, from the refined table's stored page index."""
+    s = study(spark, base_dir, run_date)
+    lake = Lake(spark, fresh_folder(spark, "marketlake-lake"))
+    lake.write_partition(s.silver_products, layers.REFINED, "silver_products", s.as_of)
+    layers.index_products(lake, s.as_of)
+    return layers.product_page(lake, s.as_of, page, page_size, category, release_year)
+
+
 def page_totals(spark: SparkSession, base_dir: str, mart: str = "dm_product_pricing_strategy", page: int = 1,
                 page_size: int = 10, year: int | None = None, category: str | None = "iPhone",
                 run_date: RunDate = None) -> DataFrame:

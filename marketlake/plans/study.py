@@ -127,6 +127,11 @@ class Study:
         return rollups.pricing_monthly(self.silver_products)
 
     # -- analyses --------------------------------------------------------------------------------
+    @cached_property
+    def yearly_pairs(self) -> DataFrame:
+        series = insights.yearly_series(self.silver_products, self.pricing_yearly_exact)
+        return insights.yearly_pairs(series, self.stock_yearly, self.yearly_return, self.feeds.primary)
+
     @cached_property
     def price_stock_correlation(self) -> DataFrame:
         series = insights.yearly_series(self.silver_products, self.pricing_yearly_exact)

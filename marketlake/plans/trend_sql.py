@@ -23,6 +23,13 @@ w AS (SELECT *, avg(CASE WHEN NOT off THEN price END) OVER (PARTITION BY categor
 SELECT product_id, category, release_year, price, median_price, avg_price, avg_price_without FROM w WHERE off
 """
 
+PRODUCT_PAGE_SQL = f"""
+SELECT * FROM (SELECT product_id, category, model_name, release_year, price, price_tier, rating,
+                      row_number() OVER (ORDER BY price DESC, product_id) AS position
+               FROM ({SILVER_PRODUCTS_SQL}) s WHERE category = 'iPhone') p
+WHERE position BETWEEN 51 AND 100
+"""
+
 PRICE_MIX_EFFECT_SQL = f"""
 WITH p AS (SELECT *, products_count / sum(products_count) OVER (PARTITION BY year_event) AS share
            FROM ({PRICING_YEARLY_EXACT_SQL}) x),
@@ -67,6 +74,7 @@ FROM m JOIN o USING (ticker) WHERE launches > 0
 
 TREND_SQL = {
     "suspicious_prices": SUSPICIOUS_PRICES_SQL,
+    "product_page": PRODUCT_PAGE_SQL,
     "category_price_index": CATEGORY_PRICE_INDEX_SQL,
     "price_mix_effect": PRICE_MIX_EFFECT_SQL,
     "market_adjusted_returns": MARKET_ADJUSTED_RETURNS_SQL,
