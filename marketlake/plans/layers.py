@@ -26,6 +26,7 @@ from marketlake.functions.parsing import standardize_category
 from marketlake.operators import rollups
 from marketlake.operators.audit import load_audit
 from marketlake.operators.paging import read_page, store_pages
+from marketlake.operators.price_counts import count_prices, merge_counts, pricing_from_counts
 from marketlake.operators.products import (TYPED_PRODUCT_COLUMNS, enrich_products, latest_versions, raw_loads_until,
                                            type_products)
 from marketlake.operators.quotes import with_quote_windows
@@ -265,9 +266,53 @@ def _catalogue(lake: Lake, buckets: int) -> DataFrame:
 
 def read_catalogue(lake: Lake, as_of: dt.date | None = None) -> DataFrame:
     """The catalogue as loads up to ``as_of`` left it, or the current one: one row per product id."""
-    versions, ended = _catalogue(lake, _catalogue_buckets(lake)), F.col("ended_on")
-    standing = ended.isNull() if as_of is None else (F.col("run_date") <= as_of) & (ended.isNull() | (ended > as_of))
-    return versions.where(standing).select(*TYPED_PRODUCT_COLUMNS)
+    versions = _catalogue(lake, _catalogue_buckets(lake))
+    return versions.where(F.col("ended_on").isNull() if as_of is None else _standing(as_of)).select(*TYPED_PRODUCT_COLUMNS)
+
+
+PRICE_COUNTS, PRICE_BASIS = "price_counts", "price_counts_basis"
+
+
+def _standing(as_of: dt.date) -> F.Column:
+    return (F.col("run_date") <= as_of) & (F.col("ended_on").isNull() | (F.col("ended_on") > as_of))
+
+
+def _valid_prices(rows: DataFrame, categories: Sequence[str], run_date: dt.date) -> DataFrame:
+    """Price counts of the catalogue rows that are valid at ``run_date``."""
+    rows = rows.withColumn("category", standardize_category("category", categories))
+    return count_prices(enrich_products(with_verdict(rows, product_rules(categories, run_date.year)).where("is_valid")))
+
+
+def update_price_counts(lake: Lake, categories: Sequence[str], run_date: dt.date) -> DataFrame:
+    """Bring the price counts to ``run_date`` and return its yearly pricing table with exact medians.
+
+    Needs :func:`sync_catalogue` to have run for that date.  The latest
+    earlier counts are changed by the products whose version or validity
+    differs between the two dates.  They only serve if the loads they were
+    made from still stand as they were and the categories are the same;
+    after a correction of an older load, the catalogue is counted anew.
+    """
+    merged = _merged(lake)
+
+    def basis(day: dt.date) -> str:
+        return _AND.join([*(merged[d] for d in sorted(merged) if d <= str(day)), *sorted(categories)])
+
+    versions, before = _catalogue(lake, _catalogue_buckets(lake)), None
+    if path_exists(lake.spark, lake.path(REFINED, PRICE_BASIS)):
+        earlier = lake.read(REFINED, PRICE_BASIS).select(run_date_col().alias("day"), "basis").where(F.col("day") < run_date)
+        before = max((r.day for r in earlier.collect() if r.basis == basis(r.day)), default=None)
+    if before is None:
+        counts = _valid_prices(versions.where(_standing(run_date)), categories, run_date)
+    else:
+        # Products announced for a later year become valid when that year comes.
+        changed = (_standing(before) != _standing(run_date)) | (F.col("release_year") > before.year)
+        counts = merge_counts(refined_table(lake, PRICE_COUNTS, before),
+                              entered=_valid_prices(versions.where(changed & _standing(run_date)), categories, run_date),
+                              left=_valid_prices(versions.where(changed & _standing(before)), categories, before))
+    lake.write_partition(counts, REFINED, PRICE_COUNTS, run_date)
+    # Written last, so counts that a stop left unfinished are never built upon.
+    lake.write_partition(lake.spark.createDataFrame([(basis(run_date),)], "basis string"), REFINED, PRICE_BASIS, run_date)
+    return pricing_from_counts(refined_table(lake, PRICE_COUNTS, run_date))
 
 
 # -- silver ------------------------------------------------------------------------------------------

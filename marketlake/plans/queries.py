@@ -117,6 +117,17 @@ def pricing_yearly_exact(spark: SparkSession, base_dir: str, run_date: RunDate =
     return study(spark, base_dir, run_date).pricing_yearly_exact
 
 
+def pricing_by_load(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
+    """The yearly pricing table with exact medians, brought up to date by each load's changed products alone."""
+    feeds, last = Feeds.load(spark, base_dir), as_date(run_date)
+    lake = Lake(spark, fresh_folder(spark, "marketlake-lake"))
+    layers.sync_catalogue(lake, feeds, last)
+    loads = feeds.products.select(P.run_date().alias("day")).distinct().where(F.col("day") < last).collect()
+    for day in sorted(r.day for r in loads):
+        layers.update_price_counts(lake, feeds.categories, day)
+    return layers.update_price_counts(lake, feeds.categories, last)
+
+
 def stock_monthly(spark: SparkSession, base_dir: str, run_date: RunDate = None) -> DataFrame:
     """Per tracked ticker and month: mean close, total volume, mean volatility."""
     return written(study(spark, base_dir, run_date), "stock_monthly")

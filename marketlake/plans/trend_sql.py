@@ -75,6 +75,7 @@ FROM m JOIN o USING (ticker) WHERE launches > 0
 TREND_SQL = {
     "suspicious_prices": SUSPICIOUS_PRICES_SQL,
     "product_page": PRODUCT_PAGE_SQL,
+    "pricing_by_load": PRICING_YEARLY_EXACT_SQL,
     "category_price_index": CATEGORY_PRICE_INDEX_SQL,
     "price_mix_effect": PRICE_MIX_EFFECT_SQL,
     "market_adjusted_returns": MARKET_ADJUSTED_RETURNS_SQL,
