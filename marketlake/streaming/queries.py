@@ -10,14 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.sources.feeds import PRODUCT_FEED, QUOTE_FEED, Feeds, read_table
+from marketlake.sources.feeds import PRODUCT_FEED, QUOTE_FEED, Feeds, read_table, table_path
 from marketlake.plans.layers import read_catalogue
-from marketlake.sources.lake import Lake, fresh_folder
+from marketlake.sources.lake import Lake, fresh_folder, hadoop_fs
 from marketlake.streaming import jobs
 
 
 def _stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """A table as a stream, be it a single file or a folder of them."""
     schema = read_table(spark, base_dir, table).schema
+    fs, path = hadoop_fs(spark, table_path(base_dir, table))
+    if fs.getFileStatus(path).isDirectory():
+        return jobs.table_stream(spark, table_path(base_dir, table), schema)
+    # A stream can't start from a single file, only from its folder.
     return jobs.table_stream(spark, base_dir, schema, glob=f"{table}.parquet")
 
 

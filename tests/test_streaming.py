@@ -11,7 +11,7 @@ from builders import CATEGORIES, feeds, product, products_df, quote, quotes_df
 from marketlake.plans.layers import read_catalogue
 from marketlake.plans.study import Study
 from marketlake.sources.lake import Lake
-from marketlake.streaming import jobs
+from marketlake.streaming import jobs, queries
 
 R = dt.date(2025, 1, 15)
 
@@ -96,3 +96,21 @@ def test_load_arrivals_count_late_rows(spark, scratch):
                        f"{scratch}/ckpt").awaitTermination()
     got = {r.feed: (r.rows_read, r.late_rows, r.files) for r in spark.read.parquet(out).collect()}
     assert got == {"products": (2, 1, 1), "quotes": (1, 0, 1)}
+
+
+def tables_of_several_files(spark, folder: str) -> Study:
+    """Write small feed tables, each a folder of several files; the batch results over the same rows."""
+    products = [product(f"P{i % 3}", price=str(100 + i), run_date=d) for i, d in enumerate(["2024-12-02", "2025-01-06"] * 3)]
+    quotes = [quote(f"2020-01-{d:02d}", close=str(100 + d)) for d in range(2, 12)]
+    tables = {"product_feed": products_df(spark, products), "quote_feed": quotes_df(spark, quotes),
+              "category_allowlist": spark.createDataFrame([(c,) for c in CATEGORIES], "category string"),
+              "tracked_tickers": spark.createDataFrame([("AAPL", True)], "ticker string, is_primary boolean")}
+    for name, rows in tables.items():
+        rows.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return Study(feeds(spark, products, quotes), R)
+
+
+def test_arrivals_of_tables_of_several_files(spark, scratch):
+    tables_of_several_files(spark, scratch)
+    got = {(r.feed, str(r.run_date)): r.rows_read for r in queries.stream_load_arrivals(spark, scratch).collect()}
+    assert got == {("products", "2024-12-02"): 3, ("products", "2025-01-06"): 3, ("quotes", "2025-01-15"): 10}
