@@ -114,3 +114,8 @@ def test_arrivals_of_tables_of_several_files(spark, scratch):
     tables_of_several_files(spark, scratch)
     got = {(r.feed, str(r.run_date)): r.rows_read for r in queries.stream_load_arrivals(spark, scratch).collect()}
     assert got == {("products", "2024-12-02"): 3, ("products", "2025-01-06"): 3, ("quotes", "2025-01-15"): 10}
+
+
+def test_catalogue_of_a_table_of_several_files(spark, scratch):
+    want = tables_of_several_files(spark, scratch).latest_product_snapshot
+    assert sorted(queries.stream_product_snapshot(spark, scratch).collect()) == sorted(want.collect())
