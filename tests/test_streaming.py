@@ -119,3 +119,8 @@ def test_arrivals_of_tables_of_several_files(spark, scratch):
 def test_catalogue_of_a_table_of_several_files(spark, scratch):
     want = tables_of_several_files(spark, scratch).latest_product_snapshot
     assert sorted(queries.stream_product_snapshot(spark, scratch).collect()) == sorted(want.collect())
+
+
+def test_refined_quotes_of_a_table_of_several_files(spark, scratch):
+    want = tables_of_several_files(spark, scratch).silver_quotes
+    assert sorted(queries.stream_quote_refine(spark, scratch).collect()) == sorted(want.collect())
