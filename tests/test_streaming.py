@@ -124,3 +124,8 @@ def test_catalogue_of_a_table_of_several_files(spark, scratch):
 def test_refined_quotes_of_a_table_of_several_files(spark, scratch):
     want = tables_of_several_files(spark, scratch).silver_quotes
     assert sorted(queries.stream_quote_refine(spark, scratch).collect()) == sorted(want.collect())
+
+
+def test_stock_months_of_a_table_of_several_files(spark, scratch):
+    want = tables_of_several_files(spark, scratch).stock_monthly
+    assert sorted(queries.stream_stock_monthly(spark, scratch).collect()) == sorted(want.collect())
