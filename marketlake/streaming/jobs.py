@@ -4,7 +4,7 @@ Every query keeps its progress in a checkpoint folder, so a restart resumes
 where it stopped: the file sources remember which files were processed, and
 stateful aggregations keep their state in the state store.
 
-* Landing (:func:`land_deliveries`) lands CSV files as they appear in a drop
+* Landing (:func:`land_deliveries`) lands CSV deliveries as they appear in a drop
   folder, one file per micro-batch, and replaces the file's own part of the raw
   table, so replaying a batch after a failure writes the same part again
   instead of appending.
@@ -34,7 +34,8 @@ from marketlake.operators.quotes import TYPED_QUOTE_COLUMNS, WINDOW_COLUMNS, sel
 from marketlake.operators.rollups import stock_monthly
 from marketlake.operators.validation import quote_rules, with_verdict
 from marketlake.plans.layers import RAW_TABLES, land_file, raw_table, upsert_catalogue
-from marketlake.sources.lake import Lake, path_exists
+from marketlake.sources.files import base_name
+from marketlake.sources.lake import Lake, hadoop_fs, list_files, path_exists
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -59,20 +60,29 @@ def _start(df: DataFrame, checkpoint: str, batch_fn, mode: str) -> StreamingQuer
 
 def land_deliveries(lake: Lake, feed: str, drop_folder: str, checkpoint: str, loaded_at: dt.datetime | None = None,
                     files_per_batch: int = 1) -> StreamingQuery:
-    """Land each CSV file that arrives in ``drop_folder`` into the feed's raw table.
+    """Land each CSV delivery that arrives in ``drop_folder`` into the feed's raw table.
 
-    The stream only tells which files are new; each is landed as the batch job
-    lands it, its columns found by header name and its run date in the file's
-    name.  Processes what is there and stops; run it again (same checkpoint)
-    to pick up newer files.
+    A delivery is a file or a folder of part files; either has to arrive whole,
+    for example by being moved there.  The stream only tells which files are
+    new; each delivery is landed as the batch job lands it, its columns found
+    by header name and its run date in its name.  Processes what is there and
+    stops; run it again (same checkpoint) to pick up newer deliveries.
     """
     arrived = (lake.spark.readStream.format("binaryFile")
                .schema("path string, modificationTime timestamp, length long, content binary")
-               .option("maxFilesPerTrigger", files_per_batch).load(drop_folder).select("path"))
+               .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
+               .load(drop_folder).select("path"))
+    fs, drop = hadoop_fs(lake.spark, drop_folder)
+    drop = fs.makeQualified(drop).toString()
 
     def land(batch: DataFrame, epoch: int) -> None:
         for (path,) in batch.collect():
-            land_file(lake, feed, path, loaded_at=loaded_at)
+            folder = path.rsplit("/", 1)[0]
+            if folder == drop:
+                land_file(lake, feed, path, loaded_at=loaded_at)
+            # The first part brings the whole folder, so that it is landed once.
+            elif path == next(p for p in list_files(lake.spark, folder) if base_name(p)[0] not in "._"):
+                land_file(lake, feed, folder, loaded_at=loaded_at)
 
     return _start(arrived, checkpoint, land, "append")
 

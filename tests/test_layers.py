@@ -490,3 +490,15 @@ def test_records_that_span_lines_are_parsed_by_many_tasks(spark, scratch, split_
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == {r[0]: tuple(v or None for v in r[1:]) for r in rows} | {"Q": ('6.1" screen', '5" x', "last")}
+
+
+def test_streaming_lands_a_folder_of_parts_once(spark, scratch):
+    # Made-up delivery in two parts, beside one that is a single file.
+    for part, row in (("part-0", "P1,1"), ("part-1", "P2,2")):
+        write_text(f"{scratch}/drop/catalog_export_20241202.csv/{part}.csv", f"product_id,price\n{row}\n")
+    write_text(f"{scratch}/drop/catalog_export_20241209.csv", "product_id,price\nP3,3\n")
+    lake = Lake(spark, f"{scratch}/lake", "stream_folder_test")
+    streams.land_deliveries(lake, "products", f"{scratch}/drop", f"{scratch}/ckpt", LOADED).awaitTermination()
+    got = {(r.product_id, r.day, r.source_file) for r in lake.read(layers.RAW, "raw_products").collect()}
+    first = "catalog_export_20241202.csv"
+    assert got == {("P1", 2, first), ("P2", 2, first), ("P3", 9, "catalog_export_20241209.csv")}
