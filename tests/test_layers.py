@@ -502,3 +502,15 @@ def test_streaming_lands_a_folder_of_parts_once(spark, scratch):
     got = {(r.product_id, r.day, r.source_file) for r in lake.read(layers.RAW, "raw_products").collect()}
     first = "catalog_export_20241202.csv"
     assert got == {("P1", 2, first), ("P2", 2, first), ("P3", 9, "catalog_export_20241209.csv")}
+
+
+def test_a_changed_part_lands_its_folder_again(spark, scratch):
+    folder, lake = f"{scratch}/p/catalog_20250106.csv", Lake(spark, f"{scratch}/lake", "changed_parts")
+    for i in range(2):
+        write_text(f"{folder}/part-{i}.csv", f"product_id,price\nP{i},1\n")
+    land = lambda: [files.base_name(p) for p in layers.land_changed(lake, {"products": f"{scratch}/p"}, R, LOADED)]
+    assert (land(), land()) == (["catalog_20250106.csv"], [])
+    # Writing over a part leaves the folder's own time and size as they were.
+    write_text(f"{folder}/part-1.csv", "product_id,price\nP1,250\n")
+    assert land() == ["catalog_20250106.csv"]
+    assert {(r.product_id, r.price) for r in lake.read(layers.RAW, "raw_products").collect()} == {("P0", "1"), ("P1", "250")}
