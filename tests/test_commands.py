@@ -41,3 +41,15 @@ def test_wrong_arguments_change_nothing(spark, scratch, files, change):
                "--hive-db": "commands_wrong"} | change
     assert commands.main(["ingest", *(x for k, v in options.items() if v is not None for x in (k, v))]) != 0
     assert not os.path.exists(f"{scratch}/r") and not spark.catalog.databaseExists("commands_wrong")
+
+
+def test_ingest_takes_a_folder_of_parts(spark, scratch, files):
+    folder = f"{scratch}/parts/catalog.csv"
+    os.makedirs(folder)
+    for i in range(2):
+        with open(f"{folder}/part-{i}.csv", "w") as f:
+            f.write(f"product_id,price\nP{i},{i}\n")
+    assert commands.main(["ingest", "--products-csv", folder, "--stocks-csv", files[1], "--raw-base", f"{scratch}/r",
+                          "--run-date", "2025-01-15", "--hive-db", "commands_parts"]) == 0
+    assert {(r.product_id, r.source_file) for r in spark.table("commands_parts.raw_products").collect()} == {
+        ("P0", "catalog.csv"), ("P1", "catalog.csv")}
