@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import feeds, product, quote
-from marketlake.plans import layers
+from marketlake.plans import jobs, layers
 from marketlake.sources import files, jdbc
 from marketlake.sources.lake import Lake
 from marketlake.streaming import jobs as streams
@@ -514,3 +514,17 @@ def test_a_changed_part_lands_its_folder_again(spark, scratch):
     write_text(f"{folder}/part-1.csv", "product_id,price\nP1,250\n")
     assert land() == ["catalog_20250106.csv"]
     assert {(r.product_id, r.price) for r in lake.read(layers.RAW, "raw_products").collect()} == {("P0", "1"), ("P1", "250")}
+
+
+def count_merges(monkeypatch) -> list:
+    merges, merge = [], layers.upsert_catalogue
+    monkeypatch.setattr(layers, "upsert_catalogue", lambda *a, **b: (merges.append(a[2]), merge(*a, **b))[1])
+    return merges
+
+
+def test_publications_of_all_dates_share_one_catalogue(spark, monkeypatch):
+    merges = count_merges(monkeypatch)
+    loads = [product("P1", price="100", run_date="2025-01-06"), product("P1", price="300", run_date="2025-01-15")]
+    monkeypatch.setattr(jobs.Feeds, "load", lambda *_: feeds(spark, loads, [quote(run_date="2025-01-06")]))
+    assert [(r.avg_price, r.day) for r in jobs.restore_publication(spark, "").collect()] == [(100.0, 6)]
+    assert len(merges) == 1
