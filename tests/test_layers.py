@@ -522,6 +522,14 @@ def count_merges(monkeypatch) -> list:
     return merges
 
 
+def test_backfill_merges_all_loads_at_once(spark, scratch, monkeypatch):
+    merges = count_merges(monkeypatch)
+    loads = [product("P1", run_date="2024-12-02"), product("P2", run_date="2025-01-06"), product("P1", run_date="2025-01-06")]
+    rows = layers.backfill_run_dates(Lake(spark, f"{scratch}/lake", "one_merge"), feeds(spark, loads, [quote(run_date="2024-12-02")]))
+    assert {(str(r.run_date), r.products_valid, r.catalogue_size) for r in rows.collect()} == {("2024-12-02", 1, 1), ("2025-01-06", 2, 2)}
+    assert len(merges) == 1
+
+
 def test_publications_of_all_dates_share_one_catalogue(spark, monkeypatch):
     merges = count_merges(monkeypatch)
     loads = [product("P1", price="100", run_date="2025-01-06"), product("P1", price="300", run_date="2025-01-15")]
