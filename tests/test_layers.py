@@ -340,6 +340,25 @@ def test_journal_adds_up_and_a_rerun_replaces_its_entries(spark, scratch):
     assert got["gold_publish", "dm_top_products"] == (1, 0, 0, 0, 1)
 
 
+def test_journaled_dates_share_one_merge_and_notice_a_load_landed_again(spark, scratch):
+    from builders import CATEGORIES
+    header = "product_id,category,model_name,release_year,release_month,price,rating,review_count\n"
+    write_text(f"{scratch}/p/catalog_20250106.csv", header + "P1,iPhone,A,2020,9,100,4,1\nP2,iPad,B,2020,9,50,4,1\n")
+    write_text(f"{scratch}/q/quotes_20250115.csv", "Date,Ticker,Open,High,Low,Close,Volume\n2020-01-02,AAPL,1,12,8,10,5\n")
+    lake, days = Lake(spark, f"{scratch}/lake", "journal_merge_test"), (dt.date(2025, 1, 6), R)
+    # The second delivery of the later load has as many rows and the same load time, but another price.
+    for price in (300, 0):
+        write_text(f"{scratch}/p/catalog_20250115.csv", header + f"P1,iPhone,A,2020,9,{price},4,1\n")
+        rows = layers.journaled_refresh(lake, {"products": f"{scratch}/p", "quotes": f"{scratch}/q"}, CATEGORIES, ("AAPL",),
+                                        ("AAPL",), LOADED).collect()
+        refined = {r.run_date: tuple(r)[3:8] for r in rows if (r.job, r.item) == ("silver_refine", "products")}
+        assert refined == {days[0]: (2, 0, 0, 0, 2), days[1]: (3, 0, 1, 0, 2) if price else (3, 0, 1, 1, 1)}
+        prices = [{r.product_id: r.price for r in layers.refined_table(lake, "silver_products", d).collect()} for d in days]
+        assert prices == [{"P1": 100, "P2": 50}, {"P1": 300, "P2": 50} if price else {"P2": 50}]
+    merges = spark.read.parquet(lake.path(layers.REFINED, "catalogue_merges")).where("state = 'done'")
+    assert merges.count() == 2
+
+
 def test_a_delivery_is_shared_by_tasks_unless_a_field_spans_lines(spark, scratch):
     rows = "".join(f'P{i},"6.1"" screen, black",{i}\n' for i in range(2000))
     for name, extra, broken in (("plain", "", False), ("broken", 'P,"two\nlines",1\n', True)):
