@@ -229,6 +229,18 @@ def test_catalogue_keeps_products_that_a_load_does_not_contain(spark, scratch, b
     assert prices == {f"P{i}": 90.0 if i < 5 else 100.0 if i < 40 else 80.0 for i in range(200)}
 
 
+def test_a_corrected_load_is_deduplicated_without_the_others(spark, scratch, monkeypatch):
+    seen, latest = [], layers.latest_versions
+    monkeypatch.setattr(layers, "latest_versions", lambda rows, *a: (seen.append(rows.count()), latest(rows, *a))[1])
+    lake, day = Lake(spark, f"{scratch}/lake", "catalogue_corrected"), dt.date(2024, 12, 9)
+    kept = [product(f"P{i}", price="100", run_date="2024-12-02") for i in range(20)]
+    wrong = [product(f"P{i}", price="90", run_date="2024-12-09") for i in range(3)]
+    layers.sync_catalogue(lake, feeds(spark, kept + wrong, []), day)
+    assert layers.sync_catalogue(lake, feeds(spark, kept + wrong[:2], []), day) == 20
+    assert {r.product_id: r.price for r in layers.read_catalogue(lake).collect()} == {f"P{i}": 90.0 if i < 2 else 100.0 for i in range(20)}
+    assert seen == [23, 2]
+
+
 def test_a_load_that_grew_is_merged_again(spark, scratch):
     lake, day = Lake(spark, f"{scratch}/lake", "catalogue_grows"), dt.date(2024, 12, 2)
     rows = [product("P1", run_date="2024-12-02")]
