Deduplicate the catalogue once for all revisions of a mart

Symptom: mart_revisions typed and deduplicated all earlier loads again for each run date, so its shuffle grew with the number of dates times the catalogue.
Evidence: at sf0.1, six run dates wrote 68 MB of shuffle for 118 thousand product rows; the slowest stages were the deduplications of the later dates.
Fix: the versions of each product are found once, with the date on which the next one follows, and kept with only the columns that validation and the mart read; each run date filters them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 606 s, shuffle 7.14 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.07 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4361 -> 1766 s, shuffle 43.48 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 6.44 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1112 -> 555 s, shuffle 7.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.07 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import parsing as P
@@ -116,8 +116,25 @@ def latest_product_snapshot(typed: DataFrame, as_of: dt.date | str) -> DataFrame
     return latest_versions(rows, ["product_id"], TYPED_PRODUCT_COLUMNS, "price")
 
 
+def dated_versions(typed: DataFrame) -> DataFrame:
+    """Every product's version after each load, with the date ``ended_on`` of the product's next load.
+
+    Takes the place of the typed rows in :func:`validation_input` if several
+    dates are asked for: one deduplication then serves them all.  Rows without
+    an id are each kept and never end.
+    """
+    versions = latest_versions(typed, ["product_id", "run_date"], TYPED_PRODUCT_COLUMNS, "price")
+    # A number of their own keeps the rows without an id from meeting in one task.
+    own = F.when(F.col("product_id").isNull(), F.monotonically_increasing_id())
+    following = F.lead("run_date").over(Window.partitionBy("product_id", "_own").orderBy("run_date"))
+    return versions.withColumn("_own", own).withColumn("ended_on", following).drop("_own")
+
+
 def validation_input(typed: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Rows that enter validation: the snapshot plus every NULL-id row, each kept."""
+    if "ended_on" in typed.columns:
+        ended = F.col("ended_on") <= F.lit(as_of).cast("date")
+        return loads_until(typed, as_of).where(F.col("ended_on").isNull() | ~ended).drop("ended_on")
     return latest_versions(loads_until(typed, as_of), ["product_id"], TYPED_PRODUCT_COLUMNS, "price")
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.products import dated_versions
 from marketlake.operators.serving import MARTS, filter_mart
 from marketlake.plans import layers
 from marketlake.plans.queries import ANALYSIS_COLUMNS, RunDate, study
@@ -100,8 +101,13 @@ def mart_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds, lake, name = Feeds.load(spark, base_dir), new_lake(spark), "dm_product_pricing_strategy"
     days = sorted(r.d for r in feeds.products.select(F.make_date("year", "month", "day").alias("d")).distinct().collect())
     key, shown = ["run_date", "year_event", "category"], None
+    # All dates share one deduplication, of which only what validation and the mart read is kept.
+    versions = checkpointed(dated_versions(Study(feeds, max(days)).typed_products_until)
+                            .select("product_id", "category", "release_year", "price", "rating", "run_date", "ended_on"))
     for day in days:
-        layers.publish(lake, {name: Study(feeds, day).pricing_yearly}, day)
+        dated = Study(feeds, day)
+        dated.typed_products_until = versions
+        layers.publish(lake, {name: dated.pricing_yearly}, day)
         # The next publication replaces the mart, so its figures are kept now.
         mart = checkpointed(lake.table(name).select(F.lit(day).alias("run_date"), *key[1:], "products_count", "avg_price"))
         shown = mart if shown is None else shown.unionByName(mart)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import feeds, product, quote
+from marketlake.operators import products
 from marketlake.plans import jobs, layers
 from marketlake.sources import files, jdbc
 from marketlake.sources.lake import Lake
@@ -561,6 +562,19 @@ def test_backfill_merges_all_loads_at_once(spark, scratch, monkeypatch):
     assert len(merges) == 1
 
 
+def test_revisions_of_a_mart_share_one_deduplication(spark, monkeypatch):
+    keys, latest = [], products.latest_versions
+    monkeypatch.setattr(products, "latest_versions", lambda *a: (keys.append(a[1]), latest(*a))[1])
+    loads = [product("P1", price="100", run_date="2024-12-02"), product("P2", price="200", run_date="2025-01-06"),
+             product("P1", price="300", run_date="2025-01-15"), product("P2", price="0", run_date="2025-01-15"),
+             product(None, run_date="2024-12-02")]
+    monkeypatch.setattr(jobs.Feeds, "load", lambda *_: feeds(spark, loads, []))
+    rows = jobs.mart_revisions(spark, "").orderBy("run_date").collect()
+    assert [(r.run_date.day, r.products_count, r.avg_price, r.previous_count, r.change) for r in rows] == [
+        (2, 1, 100.0, None, "added"), (6, 2, 150.0, 1, "kept"), (15, 1, 300.0, 2, "kept")]
+    assert len(keys) == 1
+
+
 def test_publications_of_all_dates_share_one_catalogue(spark, monkeypatch):
     merges = count_merges(monkeypatch)
     loads = [product("P1", price="100", run_date="2025-01-06"), product("P1", price="300", run_date="2025-01-15")]

@@ -105,6 +105,19 @@ def test_snapshot_aggregates_before_the_shuffle(spark):
     assert df.collect()[0].price == 119.0
 
 
+def test_dated_versions_show_the_rows_of_every_date(spark):
+    loads = [product("P1", price="5", run_date="2024-12-02"), product("P1", price="5", run_date="2024-12-02"),
+             product("P1", price="4", run_date="2024-12-02"), product("P1", price=None, run_date="2025-01-06"),
+             product("P2", category=None, run_date="2025-01-06"), product("", run_date="2024-12-02"),
+             product(None, run_date="2024-12-02"), product(None, run_date="2024-12-02"), product(None, run_date="2025-01-15")]
+    typed = ops.type_products(products_df(spark, loads), CATEGORIES)
+    versions = ops.dated_versions(typed).cache()
+    for day, rows in (("2024-12-01", 0), ("2024-12-02", 4), ("2025-01-06", 5), ("2025-01-15", 6)):
+        want, got = (ops.validation_input(df, day) for df in (typed, versions))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == rows
+    versions.unpersist()
+
+
 def test_catalogue_history_versions(spark):
     from marketlake.operators.audit import catalogue_history
     rows = [product("P1", price="100", run_date="2024-12-02"), product("P1", price="90", run_date="2024-12-02", hour=5),
