@@ -466,6 +466,24 @@ def test_changed_files_land_again_and_unchanged_ones_do_not(spark, scratch):
     assert [r.product_id for r in layers.read_catalogue(lake).collect()] == ["P1"]
 
 
+def test_a_refresh_searches_no_file_twice_and_counts_no_catalogue(spark, scratch, monkeypatch):
+    from builders import CATEGORIES
+    searched, read, search, read_catalogue = [], [], files.has_line_breaks, layers.read_catalogue
+    monkeypatch.setattr(files, "has_line_breaks", lambda s, path: (searched.append(os.path.basename(path)), search(s, path))[1])
+    monkeypatch.setattr(layers, "read_catalogue", lambda *a: (read.append(a[1:]), read_catalogue(*a))[1])
+    header = "product_id,category,model_name,release_year,price,rating,description\n"
+    write_text(f"{scratch}/p/catalog_20250106.csv", header + 'P1,iPhone,A,2020,100,4,"6.1"" screen"\n,iPhone,A,2020,100,4,\n')
+    write_text(f"{scratch}/p/catalog_20250115.csv", header + 'P2,iPhone,B,2020,300,4,"two\nlines"\n')
+    write_text(f"{scratch}/p/catalog_20250114.csv", "")
+    write_text(f"{scratch}/q/quotes_20250106.csv", "Date,Ticker,Open,High,Low,Close,Volume\n2020-01-02,AAPL,1,12,8,10,5\n")
+    lake = Lake(spark, f"{scratch}/lake", "one_search")
+    rows = layers.daily_refresh(lake, {"products": f"{scratch}/p", "quotes": f"{scratch}/q"}, R, CATEGORIES, ("AAPL",), ("AAPL",), LOADED)
+    assert [(r.products_count, r.avg_price) for r in rows.collect()] == [(2, 200.0)]
+    assert {r.description for r in layers.raw_table(lake, "products").collect()} == {'6.1" screen', "two\nlines", None}
+    # Only the file with an odd number of quotes in a line is looked at again.
+    assert searched == ["catalog_20250115.csv"] and read == [(R,)]
+
+
 def _marts(spark, figure):
     return {name: spark.createDataFrame([(figure,)], "figure int") for name in layers.MARTS}
 
