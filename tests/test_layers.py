@@ -372,6 +372,24 @@ def test_journaled_dates_share_one_merge_and_notice_a_load_landed_again(spark, s
     assert merges.count() == 2
 
 
+def test_journaled_dates_share_one_search_for_rows_without_an_id(spark, scratch, monkeypatch):
+    from builders import CATEGORIES
+    typed, audited, type_products, load_audit = [], [], layers.type_products, layers.load_audit
+    monkeypatch.setattr(layers, "type_products", lambda *a: (typed.append(1), type_products(*a))[1])
+    monkeypatch.setattr(layers, "load_audit", lambda *a, **b: (audited.append((a[1].count(), a[3].count())), load_audit(*a, **b))[1])
+    header = "product_id,category,model_name,release_year,release_month,price,rating,review_count\n"
+    write_text(f"{scratch}/p/catalog_20250106.csv", header + "P1,iPhone,A,2020,9,100,4,1\n,iPad,B,2020,9,50,4,1\n,iPad,B,2020,9,50,4,1\n")
+    write_text(f"{scratch}/p/catalog_20250115.csv", header + "P1,iPhone,A,2020,9,100,4,1\n,iPad,B,2020,9,50,4,1\nP2,iPad,B,2020,9,0,4,1\n")
+    write_text(f"{scratch}/q/quotes_20250106.csv", "Date,Ticker,Open,High,Low,Close,Volume\n2020-01-02,AAPL,1,12,8,10,5\n2020-01-03,AAPL,1,12,8,10,-5\n")
+    rows = layers.journaled_refresh(Lake(spark, f"{scratch}/lake", "journal_loose"), {"products": f"{scratch}/p", "quotes": f"{scratch}/q"},
+                                    CATEGORIES, ("AAPL",), ("AAPL",), LOADED).collect()
+    refined = {(r.run_date.day, r.item): tuple(r)[3:8] for r in rows if r.job == "silver_refine"}
+    assert refined == {(6, "products"): (3, 0, 0, 2, 1), (15, "products"): (6, 0, 1, 4, 1),
+                       (6, "quotes"): (2, 0, 0, 1, 1), (15, "quotes"): (2, 0, 0, 1, 1)}
+    # Typed for the merge and for the search, and no valid row read again to be counted.
+    assert len(typed) == 2 and audited == [(2, 1), (4, 1)]
+
+
 def test_a_delivery_is_shared_by_tasks_unless_a_field_spans_lines(spark, scratch):
     rows = "".join(f'P{i},"6.1"" screen, black",{i}\n' for i in range(2000))
     for name, extra, broken in (("plain", "", False), ("broken", 'P,"two\nlines",1\n', True)):
